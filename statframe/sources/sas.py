@@ -1,0 +1,52 @@
+"""SAS7BDAT files read in parallel, one file per task.
+
+Spark has no SAS reader, so the files are listed with the ``binaryFile``
+source (which spreads them over tasks) and each task decodes its own files
+with pandas, in chunks, yielding Arrow batches. Nothing passes through the
+driver; parallelism is per file.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+Decoder = Callable[[bytes], Iterator[pd.DataFrame]]
+
+
+def pandas_sas_decoder(chunksize: int = 100_000) -> Decoder:
+    def decode(content: bytes) -> Iterator[pd.DataFrame]:
+        reader = pd.read_sas(io.BytesIO(content), format="sas7bdat", chunksize=chunksize, encoding="utf-8")
+        with reader:
+            yield from reader
+
+    return decode
+
+
+def read_sas(
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str,
+    decoder: Decoder | None = None,
+    path_glob: str = "*.sas7bdat",
+) -> DataFrame:
+    """Read every SAS7BDAT file under ``location`` as one table of ``schema``."""
+    decode = decoder or pandas_sas_decoder()
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    names = struct.fieldNames()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", path_glob).option("recursiveFileLookup", "true").load(location)
+    n_files = files.rdd.getNumPartitions()
+
+    def per_file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                for chunk in decode(bytes(content)):
+                    chunk.columns = [str(c) for c in chunk.columns]
+                    yield chunk.reindex(columns=names)
+
+    one_per_task = files.select("path", "content").repartition(max(n_files, 1), "path")
+    return one_per_task.mapInPandas(per_file, struct)
