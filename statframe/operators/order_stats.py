@@ -7,6 +7,7 @@ consecutive slices that sort in parallel, equal (group, value) pairs always
 land in the same slice, and each slice learns how many rows of its group come
 before it from a small per-(slice, group) count table. Positions are then
 local position plus that offset, exactly as a global sort would give them.
+The sliced rows are checkpointed once so that every use sees the same slices.
 """
 
 from __future__ import annotations
@@ -38,6 +39,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*keep_left, *keep_right)
 
 
+def _materialize(df: DataFrame) -> DataFrame | None:
+    """Write ``df`` once to the cluster's checkpoint folder, or return None if there is none.
+
+    Range bounds are sampled anew each time a plan runs, so slice numbers are
+    only stable if the sliced rows are written once and read back by every
+    later use.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not conf_dir:
+            return None
+        sc.setCheckpointDir(conf_dir)
+    return df.checkpoint(eager=True)
+
+
 def positions(
     df: DataFrame,
     group: Sequence[str],
@@ -48,16 +65,32 @@ def positions(
     """Add ``_rank`` (1 + rows strictly before), ``_row`` (1..n) and ``_n`` (group size).
 
     Rows are ordered by ``value`` within each group; null values order last
-    and should usually be filtered out first.
+    and should usually be filtered out first. Without a checkpoint folder
+    the positions come from a plain window per group instead (same result,
+    but a group is then sorted by one task).
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     v = col(value)
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     keys = [col(g) for g in group]
+    out_cols = [col(c) for c in df.columns]
     sliced = df.repartitionByRange(n, *keys, order).withColumn("_slice", F.spark_partition_id())
     local_w = Window.partitionBy(F.col("_slice"), *keys).orderBy(order)
-    local = sliced.withColumn("_lrank", F.rank().over(local_w)).withColumn("_lrow", F.row_number().over(local_w))
-    counts = sliced.groupBy(F.col("_slice"), *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    local = sliced.select(
+        *out_cols, "_slice",
+        F.rank().over(local_w).alias("_lrank"),
+        F.row_number().over(local_w).alias("_lrow"),
+    )
+    local = _materialize(local)
+    if local is None:
+        w = Window.partitionBy(*keys).orderBy(order)
+        return df.select(
+            *out_cols,
+            F.rank().over(w).alias("_rank"),
+            F.row_number().over(w).alias("_row"),
+            F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
+        )
+    counts = local.groupBy(F.col("_slice"), *keys).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_slice",
@@ -67,7 +100,7 @@ def positions(
     )
     joined = null_safe_join(local, offsets, ["_slice", *group])
     return joined.select(
-        *[col(c) for c in df.columns],
+        *out_cols,
         (F.col("_off") + F.col("_lrank")).cast("int").alias("_rank"),
         (F.col("_off") + F.col("_lrow")).alias("_row"),
         F.col("_n"),

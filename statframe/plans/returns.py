@@ -297,7 +297,7 @@ def _days_after(period, received_at):
     return F.datediff(F.to_date(received_at), period_end(period, F.lit("Q")))
 
 
-def returns_reporter_workload(spark: SparkSession, base: str) -> DataFrame:
+def reporter_workload(spark: SparkSession, base: str) -> DataFrame:
     """Distinct returns, distinct units and the share filed late, per reporter."""
     d = distinct_returns(typed_from(spark, base))
     both = F.col("period").isNotNull() & F.col("received_at").isNotNull()
@@ -309,7 +309,7 @@ def returns_reporter_workload(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def returns_late_by_period(spark: SparkSession, base: str) -> DataFrame:
+def late_returns_by_period(spark: SparkSession, base: str) -> DataFrame:
     """Returns per quarter, how many came after the deadline, and the latest one's delay."""
     d = distinct_returns(typed_from(spark, base).where(F.col("period").isNotNull() & F.col("received_at").isNotNull()))
     days = _days_after(F.col("period"), F.col("received_at"))
