@@ -12,8 +12,8 @@ from statframe.plans.oracle import oracle_queries
 from .compare import assert_same, duck
 
 MODULES = (returns, observations, register, survey, quality)
-# results that depend on the run itself or are checked with tolerances elsewhere
-SKIP = {"register_age_today"}
+# plans checked another way
+SKIP: set[str] = set()
 
 
 def plan_functions() -> dict:
