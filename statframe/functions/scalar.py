@@ -18,6 +18,8 @@ DECIMAL2_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BOOLEAN_TRUE = ("true", "1")
 BOOLEAN_FALSE = ("false", "0")
+# Characters counted as white space when trimming: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _c(x: Column | str) -> Column:
@@ -25,8 +27,8 @@ def _c(x: Column | str) -> Column:
 
 
 def strip(x: Column | str) -> Column:
-    """Remove outer white space (any kind)."""
-    return F.regexp_replace(_c(x), r"^\s+|\s+$", "")
+    """Remove outer white space (any kind), without a regular expression."""
+    return F.trim(_c(x), F.lit(WHITE_SPACE))
 
 
 def null_if_empty(x: Column | str) -> Column:
@@ -55,7 +57,7 @@ def cast_boolean(x: Column | str) -> Column:
 def cast_timestamp(x: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' (space or 'T') to timestamp_ntz; impossible dates give null."""
     s = strip(x)
-    return F.when(s.rlike(TIMESTAMP_TEXT), F.regexp_replace(s, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(s.rlike(TIMESTAMP_TEXT), F.translate(s, "T", " ").try_cast("timestamp_ntz"))
 
 
 def cast_date(x: Column | str, mask: str = "yyyy-MM-dd") -> Column:
@@ -113,7 +115,7 @@ def instr(s: Column | str, pattern: str, start: int = 1, occurrence: int = 1) ->
     pos = F.call_function("locate", pat, c, F.lit(start))
     for _ in range(occurrence - 1):
         pos = F.when(pos > 0, F.call_function("locate", pat, c, pos + F.lit(len(pattern)))).otherwise(F.lit(0))
-    return pos
+    return F.when(c.isNotNull(), pos)
 
 
 def match_characters(s: Column | str, regex: str) -> Column:

@@ -20,7 +20,7 @@ from .order_stats import group_median
 _FUNCTIONS = {
     "count": lambda c: F.count(c),
     "sum": F.sum,
-    "avg": lambda c: F.avg(c).cast("double"),
+    "avg": lambda c: F.avg(c.cast("double")),
     "min": F.min,
     "max": F.max,
     "stddev_pop": lambda c: F.stddev_pop(c.cast("double")),

@@ -78,7 +78,7 @@ def latest_observations(obs: DataFrame) -> DataFrame:
 
 
 def latest_from(spark: SparkSession, base: str) -> DataFrame:
-    return latest_observations(load(spark, base, "series_obs"))
+    return latest_observations(load(spark, base, "series_obs", spread_on="series_key"))
 
 
 def indicator_dataset(latest: DataFrame, indicator: str, extra: Mapping[str, str] | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def type_returns(raw: DataFrame) -> DataFrame:
     (upper case, without '-' or spaces) and kept only if valid; decimals need
     a point and at most two places; integers are digits only.
     """
-    p = F.regexp_replace(F.upper(strip("period")), r"[-\s]", "")
+    p = F.translate(F.upper(strip("period")), "- \t", "")
     roles_ = {
         "return_id": (F.col("return_id"), IDENTIFIER),
         "unit_id": (cast_integer("unit_id", DIGITS_TEXT), ATTRIBUTE),
@@ -160,7 +160,7 @@ def register_left(latest: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def typed_from(spark: SparkSession, base: str) -> DataFrame:
-    return type_returns(load(spark, base, "unit_returns"))
+    return type_returns(load(spark, base, "unit_returns", spread_on="return_id"))
 
 
 def latest_from(spark: SparkSession, base: str) -> DataFrame:
@@ -168,7 +168,7 @@ def latest_from(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inner_from(spark: SparkSession, base: str) -> DataFrame:
-    return register_inner(latest_from(spark, base), load(spark, base, "business_register"))
+    return register_inner(latest_from(spark, base), load(spark, base, "business_register", spread_on="unit_id"))
 
 
 # --------------------------------------------------------------------------- queries

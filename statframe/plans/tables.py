@@ -9,6 +9,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base, name))
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan has fewer tasks than the cluster has cores.
+
+    A Parquet row group is never split, so a table written as a few large
+    row groups would otherwise be parsed and cast by a few tasks. On a table
+    of many files this is a no-op.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)
+
+
+def load(spark: SparkSession, base: str, name: str, spread_on: str | None = None) -> DataFrame:
+    """Read ``<base>/<name>.parquet``, spread over the cores by ``spread_on`` if given."""
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df, spread_on) if spread_on else df
