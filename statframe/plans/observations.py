@@ -58,27 +58,43 @@ LARGE_TURNOVER = 1_000_000_000
 USABLE_STATUS = ("A", "E")
 
 
-def latest_observations(obs: DataFrame) -> DataFrame:
+OBS_COLUMNS = ("dataflow", "freq", "ref_area", "activity", "indicator", "obs_value", "obs_status", "conf_status", "unit_mult")
+_ROLES = {
+    "series_key": ATTRIBUTE, "dataflow": IDENTIFIER, "freq": ATTRIBUTE, "ref_area": IDENTIFIER,
+    "activity": IDENTIFIER, "indicator": IDENTIFIER, "time_period": IDENTIFIER, "obs_value": MEASURE,
+    "obs_status": ATTRIBUTE, "conf_status": ATTRIBUTE, "unit_mult": ATTRIBUTE, "vintage": ATTRIBUTE,
+}
+
+
+def latest_observations(obs: DataFrame, columns=OBS_COLUMNS) -> DataFrame:
     """Latest vintage of every (series_key, time_period), other columns unchanged.
 
     One grouped ``max`` over a struct led by the vintage: reduced on the map
-    side, so repeated releases never gather in one task.
+    side, so repeated releases never gather in one task. ``columns`` lists
+    the components to carry, so a query reads only the columns it uses.
     """
-    rest = ("dataflow", "freq", "ref_area", "activity", "indicator", "obs_value", "obs_status", "conf_status", "unit_mult")
     best = obs.groupBy("series_key", "time_period").agg(
-        F.max(F.struct(F.col("vintage"), *[F.col(c) for c in rest])).alias("_b")
+        F.max(F.struct(F.col("vintage"), *[F.col(c) for c in columns])).alias("_b")
     )
-    roles_ = {
-        "series_key": ATTRIBUTE, "dataflow": IDENTIFIER, "freq": ATTRIBUTE, "ref_area": IDENTIFIER,
-        "activity": IDENTIFIER, "indicator": IDENTIFIER, "time_period": IDENTIFIER, "obs_value": MEASURE,
-        "obs_status": ATTRIBUTE, "conf_status": ATTRIBUTE, "unit_mult": ATTRIBUTE, "vintage": ATTRIBUTE,
-    }
+    out = ["series_key", *[c for c in OBS_COLUMNS if c in columns and c in ("dataflow", "freq", "ref_area", "activity", "indicator")],
+           "time_period", *[c for c in OBS_COLUMNS if c in columns and c not in ("dataflow", "freq", "ref_area", "activity", "indicator")],
+           "vintage"]
     src = {"series_key": F.col("series_key"), "time_period": F.col("time_period")}
-    return best.select(*[as_role(src.get(n, F.col(f"_b.{n}")), n, r) for n, r in roles_.items()])
+    return best.select(*[as_role(src.get(n, F.col(f"_b.{n}")), n, _ROLES[n]) for n in out])
+
 
+def latest_from(spark: SparkSession, base: str, columns=OBS_COLUMNS, where=None) -> DataFrame:
+    """Current observations of ``series_obs`` under ``base``.
 
-def latest_from(spark: SparkSession, base: str) -> DataFrame:
-    return latest_observations(load(spark, base, "series_obs", spread_on="series_key"))
+    ``where`` may only use columns that are fixed per series (dataflow, freq,
+    ref_area, activity, indicator): it is applied before the latest-vintage
+    reduction, where it reaches the Parquet scan, and gives the same rows as
+    filtering afterwards.
+    """
+    obs = load(spark, base, "series_obs", spread_on="series_key")
+    if where is not None:
+        obs = obs.where(where)
+    return latest_observations(obs, columns)
 
 
 def indicator_dataset(latest: DataFrame, indicator: str, extra: Mapping[str, str] | None = None) -> DataFrame:
@@ -92,6 +108,12 @@ def indicator_dataset(latest: DataFrame, indicator: str, extra: Mapping[str, str
     )
 
 
+def _cells(spark: SparkSession, base: str, indicators, extra=()) -> DataFrame:
+    """Current rows of the given indicators with the cell, indicator and ``obs_value``."""
+    cols = ("dataflow", "ref_area", "activity", "indicator", "obs_value", *extra)
+    return latest_from(spark, base, cols, F.col("indicator").isin(*indicators))
+
+
 def _series(latest: DataFrame, freqs=None) -> DataFrame:
     rows = latest if freqs is None else latest.where(F.col("freq").isin(*freqs))
     return rows.select(
@@ -101,6 +123,11 @@ def _series(latest: DataFrame, freqs=None) -> DataFrame:
     )
 
 
+def _series_from(spark: SparkSession, base: str, freqs=None) -> DataFrame:
+    where = None if freqs is None else F.col("freq").isin(*freqs)
+    return _series(latest_from(spark, base, ("obs_value",), where))
+
+
 # --------------------------------------------------------------------------- store
 
 
@@ -111,19 +138,22 @@ def obs_latest(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_membership(spark: SparkSession, base: str) -> DataFrame:
     """Identifiers of current observations plus the status as the only measure."""
-    return member(latest_from(spark, base), "obs_status").select(*OBS_IDENTIFIERS, "obs_status")
+    latest = latest_from(spark, base, ("dataflow", "ref_area", "activity", "indicator", "obs_value", "obs_status"))
+    return member(latest, "obs_status").select(*OBS_IDENTIFIERS, "obs_status")
 
 
 def obs_subspace(spark: SparkSession, base: str, ref_area: str = "NAT", indicator: str = "TURN") -> DataFrame:
     """National turnover: area and indicator fixed and removed."""
-    ds = latest_from(spark, base).select(*OBS_IDENTIFIERS, "obs_value")
+    where = (F.col("ref_area") == ref_area) & (F.col("indicator") == indicator)
+    ds = latest_from(spark, base, ("dataflow", "ref_area", "activity", "indicator", "obs_value"), where)
+    ds = ds.select(*OBS_IDENTIFIERS, "obs_value")
     ds = set_roles(ds, identifiers=OBS_IDENTIFIERS, measures=["obs_value"])
     return subspace(ds, ref_area=ref_area, indicator=indicator)
 
 
 def obs_pivot_indicators(spark: SparkSession, base: str) -> DataFrame:
     """Indicator codes as measure columns, one row per cell."""
-    ds = set_roles(latest_from(spark, base).select(*OBS_IDENTIFIERS, "obs_value"), identifiers=OBS_IDENTIFIERS,
+    ds = set_roles(_cells(spark, base, INDICATORS).select(*OBS_IDENTIFIERS, "obs_value"), identifiers=OBS_IDENTIFIERS,
                    measures=["obs_value"])
     return pivot(ds, "indicator", "obs_value", INDICATORS)
 
@@ -176,7 +206,8 @@ def obs_period_indicator(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_code_labels(spark: SparkSession, base: str) -> DataFrame:
     """Area and activity labels looked up from the code lists (a join using named components)."""
-    latest = latest_from(spark, base).select(*OBS_IDENTIFIERS, "obs_value")
+    latest = latest_from(spark, base, ("dataflow", "ref_area", "activity", "indicator", "obs_value")).select(
+        *OBS_IDENTIFIERS, "obs_value")
     codes = load(spark, base, "code_items")
 
     def labels(codelist: str, name: str, key: str) -> DataFrame:
@@ -197,7 +228,7 @@ def obs_code_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_export_share(spark: SparkSession, base: str) -> DataFrame:
     """EXP / TURN aligned on the cell identifiers."""
-    latest = latest_from(spark, base)
+    latest = _cells(spark, base, ["EXP", "TURN"])
     return divide(indicator_dataset(latest, "EXP"), indicator_dataset(latest, "TURN"))
 
 
@@ -207,7 +238,7 @@ def _in_units(ds: DataFrame) -> DataFrame:
 
 def obs_scale_units(spark: SparkSession, base: str) -> DataFrame:
     """Every current observation expressed in units (times ten to its multiplier)."""
-    latest = latest_from(spark, base)
+    latest = latest_from(spark, base, ("dataflow", "ref_area", "activity", "indicator", "obs_value", "unit_mult"))
     ds = latest.select(
         *[as_role(F.col(c), c, IDENTIFIER) for c in ("dataflow", "ref_area", "activity", "time_period", "indicator")],
         as_role(F.col("obs_value"), "obs_value", MEASURE),
@@ -218,7 +249,7 @@ def obs_scale_units(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_compare_threshold(spark: SparkSession, base: str, threshold: float = LARGE_TURNOVER) -> DataFrame:
     """Does turnover, in units, reach the threshold?"""
-    turn = _in_units(indicator_dataset(latest_from(spark, base), "TURN", {"unit_mult": ATTRIBUTE}))
+    turn = _in_units(indicator_dataset(_cells(spark, base, ["TURN"], ("unit_mult",)), "TURN", {"unit_mult": ATTRIBUTE}))
     return compare(turn.drop("unit_mult"), threshold, ">=")
 
 
@@ -228,7 +259,7 @@ def _gt(latest: DataFrame, a: str, b: str) -> DataFrame:
 
 def obs_boolean_combine(spark: SparkSession, base: str) -> DataFrame:
     """And, or and xor of (EXP > OTH) and (DOM > EXP), three-valued."""
-    latest = latest_from(spark, base)
+    latest = _cells(spark, base, ["EXP", "OTH", "DOM"])
     a, b = _gt(latest, "EXP", "OTH"), _gt(latest, "DOM", "EXP")
     both = a.alias("a").join(b.alias("b"), list(CELL))
     x, y = F.col("a.bool_var"), F.col("b.bool_var")
@@ -237,7 +268,7 @@ def obs_boolean_combine(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_if_turnover_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Reported turnover where its status is usable, else the sum of its components."""
-    latest = latest_from(spark, base)
+    latest = _cells(spark, base, ["TURN", "DOM", "EXP", "OTH"], ("obs_status",))
     turn = indicator_dataset(latest, "TURN", {"obs_status": ATTRIBUTE})
     cond = turn.select(
         *[as_role(F.col(c), c, IDENTIFIER) for c in CELL],
@@ -249,7 +280,7 @@ def obs_if_turnover_estimate(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_components_check(spark: SparkSession, base: str) -> DataFrame:
     """Turnover must equal domestic plus export plus other revenue (with imbalance)."""
-    latest = latest_from(spark, base)
+    latest = _cells(spark, base, ["TURN", "DOM", "EXP", "OTH"])
     parts = add(indicator_dataset(latest, "DOM"), indicator_dataset(latest, "EXP"), indicator_dataset(latest, "OTH"))
     imbalance = combine(indicator_dataset(latest, "TURN"), parts, lambda t, p: t - p)
     both = imbalance.select(
@@ -263,7 +294,7 @@ def obs_components_check(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_join_apply_outer(spark: SparkSession, base: str) -> DataFrame:
     """DOM + OTH over a full outer join, missing parts counted as zero."""
-    latest = latest_from(spark, base)
+    latest = _cells(spark, base, ["DOM", "OTH"])
     return combine(
         indicator_dataset(latest, "DOM"), indicator_dataset(latest, "OTH"),
         lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)), how="full",
@@ -272,7 +303,7 @@ def obs_join_apply_outer(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_flows_full_join(spark: SparkSession, base: str) -> DataFrame:
     """Turnover and employment side by side for every cell in either."""
-    latest = latest_from(spark, base)
+    latest = _cells(spark, base, ["TURN", "EMP"])
     turn = rename(indicator_dataset(latest, "TURN"), {"obs_value": "turn"})
     emp = rename(indicator_dataset(latest, "EMP"), {"obs_value": "emp"})
     return full_join(turn, emp).select(*CELL, "turn", "emp")
@@ -283,7 +314,8 @@ def obs_flows_full_join(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_growth_rate(spark: SparkSession, base: str) -> DataFrame:
     """Quarter-on-quarter growth of turnover: the dataset divided by itself shifted one quarter."""
-    latest = latest_from(spark, base).where(F.col("freq") == "Q")
+    latest = latest_from(spark, base, ("dataflow", "ref_area", "activity", "indicator", "obs_value"),
+                         (F.col("freq") == "Q") & (F.col("indicator") == "TURN"))
     turn = indicator_dataset(latest, "TURN")
     prev = timeshift(turn, "time_period", 1)
     growth = combine(turn, prev, lambda cur, before: F.lit(100.0) * (F.try_divide(cur, before) - 1))
@@ -308,7 +340,7 @@ def year_on_year(ds: DataFrame, time: str, lags: Mapping[str, int], freq: str =
 
 def obs_year_on_year(spark: SparkSession, base: str) -> DataFrame:
     """Year-on-year ratio of every indicator and frequency (lags 4 'Q', 12 'M', 1 'A')."""
-    latest = latest_from(spark, base)
+    latest = latest_from(spark, base, ("dataflow", "freq", "ref_area", "activity", "indicator", "obs_value"))
     ds = latest.select(
         *[as_role(F.col(c), c, IDENTIFIER) for c in ("dataflow", "ref_area", "activity", "time_period", "indicator")],
         as_role(F.col("obs_value"), "obs_value", MEASURE),
@@ -320,47 +352,47 @@ def obs_year_on_year(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_timeshift(spark: SparkSession, base: str) -> DataFrame:
     """Every observation moved forward one period of its own frequency."""
-    return timeshift(_series(latest_from(spark, base)), "time_period", 1)
+    return timeshift(_series_from(spark, base), "time_period", 1)
 
 
 def obs_fill_single(spark: SparkSession, base: str) -> DataFrame:
     """Null rows added for periods missing inside each series' own span."""
-    return fill_time_series(_series(latest_from(spark, base)), "time_period", "single")
+    return fill_time_series(_series_from(spark, base), "time_period", "single")
 
 
 def obs_fill_all(spark: SparkSession, base: str) -> DataFrame:
     """Every series filled over the whole span seen for its frequency."""
-    return fill_time_series(_series(latest_from(spark, base)), "time_period", "all")
+    return fill_time_series(_series_from(spark, base), "time_period", "all")
 
 
 def obs_time_agg_annual(spark: SparkSession, base: str) -> DataFrame:
     """Quarterly and monthly series summed to years."""
-    rows = latest_from(spark, base).where(F.col("freq").isin("Q", "M"))
+    rows = latest_from(spark, base, ("obs_value",), F.col("freq").isin("Q", "M"))
     return rows.groupBy("series_key", F.substring("time_period", 1, 4).cast("int").alias("year")).agg(
         F.sum("obs_value").alias("annual_value"), F.count("obs_value").alias("n_periods")
     )
 
 
-def _ordered(latest: DataFrame, freqs=None):
-    rows = _series(latest, freqs)
+def _ordered(spark: SparkSession, base: str, freqs=None):
+    rows = _series_from(spark, base, freqs)
     return rows, Window.partitionBy("series_key").orderBy(period_index(F.col("time_period")))
 
 
 def obs_moving_average(spark: SparkSession, base: str, points: int = 4) -> DataFrame:
     """Mean of each quarterly series over the current and three preceding observations."""
-    rows, w = _ordered(latest_from(spark, base), ["Q"])
+    rows, w = _ordered(spark, base, ["Q"])
     return rows.select("series_key", "time_period", F.avg("obs_value").over(w.rowsBetween(-(points - 1), 0)).alias("ma4"))
 
 
 def obs_range_window(spark: SparkSession, base: str, months: int = 3) -> DataFrame:
     """Rolling three-calendar-month sum of monthly series (a range frame, not rows)."""
-    rows, w = _ordered(latest_from(spark, base), ["M"])
+    rows, w = _ordered(spark, base, ["M"])
     return rows.select("series_key", "time_period", F.sum("obs_value").over(w.rangeBetween(-(months - 1), 0)).alias("sum3"))
 
 
 def obs_first_last(spark: SparkSession, base: str) -> DataFrame:
     """First and last value of each series on every observation."""
-    rows, w = _ordered(latest_from(spark, base))
+    rows, w = _ordered(spark, base)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
         "series_key", "time_period",
@@ -371,20 +403,20 @@ def obs_first_last(spark: SparkSession, base: str) -> DataFrame:
 
 def obs_lag_lead(spark: SparkSession, base: str) -> DataFrame:
     """Previous and next observation's value within each series."""
-    rows, w = _ordered(latest_from(spark, base))
+    rows, w = _ordered(spark, base)
     return rows.select("series_key", "time_period", F.lag("obs_value").over(w).alias("prev_value"),
                        F.lead("obs_value").over(w).alias("next_value"))
 
 
 def obs_flow_to_stock(spark: SparkSession, base: str) -> DataFrame:
     """Running total of every series."""
-    out = flow_to_stock(_series(latest_from(spark, base)), "time_period")
+    out = flow_to_stock(_series_from(spark, base), "time_period")
     return out.select("series_key", "time_period", F.col("obs_value").alias("stock"))
 
 
 def obs_stock_to_flow(spark: SparkSession, base: str) -> DataFrame:
     """Change from the previous observation; the first keeps its value."""
-    out = stock_to_flow(_series(latest_from(spark, base)), "time_period")
+    out = stock_to_flow(_series_from(spark, base), "time_period")
     return out.select("series_key", "time_period", F.col("obs_value").alias("flow"))
 
 
@@ -394,7 +426,8 @@ def obs_ratio_to_report(spark: SparkSession, base: str) -> DataFrame:
     A partition is one (dataflow, activity, indicator, period) cell over at
     most twelve regions, so a window is the cheapest plan.
     """
-    rows = latest_from(spark, base).where(F.col("ref_area").isin(*REGIONS)).select(*OBS_IDENTIFIERS, "obs_value")
+    cols = ("dataflow", "ref_area", "activity", "indicator", "obs_value")
+    rows = latest_from(spark, base, cols, F.col("ref_area").isin(*REGIONS)).select(*OBS_IDENTIFIERS, "obs_value")
     ds = set_roles(rows, identifiers=OBS_IDENTIFIERS, measures=["obs_value"])
     out = ratio_to_report(ds, ["dataflow", "activity", "indicator", "time_period"])
     return out.select(*OBS_IDENTIFIERS, F.col("obs_value").alias("share"))
@@ -403,6 +436,14 @@ def obs_ratio_to_report(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- hierarchies
 
 
+_HIER_COLUMNS = ("dataflow", "ref_area", "activity", "indicator", "obs_value")
+
+
+def _codes(rules) -> list[str]:
+    """Every code a ruleset mentions, as parent or child."""
+    return sorted({r.parent for r in rules} | {c for r in rules for c, _ in r.children})
+
+
 def _hier_input(latest: DataFrame) -> DataFrame:
     return set_roles(latest.select(*OBS_IDENTIFIERS, "obs_value"), identifiers=OBS_IDENTIFIERS, measures=["obs_value"])
 
@@ -410,7 +451,8 @@ def _hier_input(latest: DataFrame) -> DataFrame:
 def obs_area_hierarchy_check(spark: SparkSession, base: str) -> DataFrame:
     """Area hierarchy check, non_null mode, every evaluated rule with its outcome."""
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_AREA")
-    out = check_hierarchy(_hier_input(latest_from(spark, base)), rules, "ref_area", mode="non_null", output="all",
+    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("ref_area").isin(*_codes(rules)))
+    out = check_hierarchy(_hier_input(latest), rules, "ref_area", mode="non_null", output="all",
                           tolerance=BALANCE_TOLERANCE)
     return out.select("dataflow", "activity", "indicator", "time_period", "ruleid", "bool_var", "imbalance",
                       "errorcode", "errorlevel")
@@ -419,14 +461,15 @@ def obs_area_hierarchy_check(spark: SparkSession, base: str) -> DataFrame:
 def obs_activity_hierarchy_invalid(spark: SparkSession, base: str) -> DataFrame:
     """Activity hierarchy check, partial_zero mode, failing rules only."""
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_ACTIVITY")
-    out = check_hierarchy(_hier_input(latest_from(spark, base)), rules, "activity", mode="partial_zero",
+    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("activity").isin(*_codes(rules)))
+    out = check_hierarchy(_hier_input(latest), rules, "activity", mode="partial_zero",
                           output="invalid", tolerance=BALANCE_TOLERANCE)
     return out.select("dataflow", "ref_area", "indicator", "time_period", "ruleid", "imbalance", "errorcode", "errorlevel")
 
 
 def obs_area_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Macro-region, national and mainland totals computed level by level from regional data."""
-    latest = latest_from(spark, base).where(F.col("ref_area").isin(*REGIONS, EXTRA_REGIO))
+    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("ref_area").isin(*REGIONS, EXTRA_REGIO))
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_AREA")
     out = hierarchy(_hier_input(latest), rules, "ref_area", mode="non_null")
     return out.select("dataflow", "ref_area", "activity", "indicator", "time_period", "obs_value")

@@ -91,36 +91,37 @@ def type_returns(raw: DataFrame) -> DataFrame:
     return raw.select(*[as_role(e, n, r) for n, (e, r) in roles_.items()])
 
 
-def latest_returns(typed: DataFrame) -> DataFrame:
+PAYLOAD = ("turnover", "exports", "employees", "active")
+
+
+def latest_returns(typed: DataFrame, payload=PAYLOAD) -> DataFrame:
     """The current return of each (unit_id, period).
 
     Latest ``received_at`` wins (a null counts as earliest), then the greatest
     ``return_id``. Written as one grouped ``max`` over an ordering struct, so
     Spark reduces each key on the map side and a unit's resubmissions never
     need a sort of the whole group; repeated identical rows collapse for free.
+    ``payload`` lists the components carried along, so unused raw columns are
+    never parsed.
     """
+    payload = [c for c in PAYLOAD if c in payload]
     order = F.struct(
         F.col("received_at").isNotNull().alias("has_time"),
         F.col("received_at"),
         F.col("return_id"),
-        F.col("turnover"),
-        F.col("exports"),
-        F.col("employees"),
-        F.col("active"),
+        *[F.col(c) for c in payload],
     )
     best = (
         typed.where(F.col("unit_id").isNotNull() & F.col("period").isNotNull())
         .groupBy("unit_id", "period")
         .agg(F.max(order).alias("_b"))
     )
+    role = {"turnover": MEASURE, "exports": MEASURE, "employees": MEASURE, "active": ATTRIBUTE}
     out = {
         "return_id": (F.col("_b.return_id"), ATTRIBUTE),
         "unit_id": (F.col("unit_id"), IDENTIFIER),
         "period": (F.col("period"), IDENTIFIER),
-        "turnover": (F.col("_b.turnover"), MEASURE),
-        "exports": (F.col("_b.exports"), MEASURE),
-        "employees": (F.col("_b.employees"), MEASURE),
-        "active": (F.col("_b.active"), ATTRIBUTE),
+        **{c: (F.col(f"_b.{c}"), role[c]) for c in payload},
         "received_at": (F.col("_b.received_at"), ATTRIBUTE),
     }
     return best.select(*[as_role(e, n, r) for n, (e, r) in out.items()])
@@ -163,12 +164,13 @@ def typed_from(spark: SparkSession, base: str) -> DataFrame:
     return type_returns(load(spark, base, "unit_returns", spread_on="return_id"))
 
 
-def latest_from(spark: SparkSession, base: str) -> DataFrame:
-    return latest_returns(typed_from(spark, base))
+def latest_from(spark: SparkSession, base: str, payload=PAYLOAD) -> DataFrame:
+    return latest_returns(typed_from(spark, base), payload)
 
 
 def inner_from(spark: SparkSession, base: str) -> DataFrame:
-    return register_inner(latest_from(spark, base), load(spark, base, "business_register", spread_on="unit_id"))
+    latest = latest_from(spark, base, ("turnover", "employees"))
+    return register_inner(latest, load(spark, base, "business_register", spread_on="unit_id"))
 
 
 # --------------------------------------------------------------------------- queries
@@ -191,12 +193,12 @@ def returns_register_inner(spark: SparkSession, base: str) -> DataFrame:
 
 def returns_register_left(spark: SparkSession, base: str) -> DataFrame:
     """Every current return with register attributes where known."""
-    return register_left(latest_from(spark, base), load(spark, base, "business_register"))
+    return register_left(latest_from(spark, base, ("turnover", "employees")), load(spark, base, "business_register"))
 
 
 def returns_unit_exists(spark: SparkSession, base: str) -> DataFrame:
     """Flag every current return by whether its unit is in the register."""
-    latest = latest_from(spark, base).select("unit_id", "period")
+    latest = latest_from(spark, base, ()).select("unit_id", "period")
     reg = set_roles(load(spark, base, "business_register").select("unit_id"), identifiers=["unit_id"])
     return exists_in(latest, reg, retain="all", using=["unit_id"])
 
@@ -221,7 +223,7 @@ def returns_totals_by_stratum(spark: SparkSession, base: str) -> DataFrame:
 def returns_group_except_period(spark: SparkSession, base: str) -> DataFrame:
     """Each unit's totals over all quarters (group by every identifier but period)."""
     return aggr(
-        latest_from(spark, base),
+        latest_from(spark, base, ("turnover", "employees")),
         {
             "sum_turnover": F.sum("turnover").cast("decimal(38,2)"),
             "sum_employees": F.sum("employees").cast("bigint"),
@@ -234,7 +236,7 @@ def returns_group_except_period(spark: SparkSession, base: str) -> DataFrame:
 def returns_quarter_to_year(spark: SparkSession, base: str) -> DataFrame:
     """Each unit's turnover per year: the quarter identifier converted to its year."""
     return aggr(
-        latest_from(spark, base),
+        latest_from(spark, base, ("turnover",)),
         {"sum_turnover": F.sum("turnover").cast("decimal(38,2)"), "n_quarters": F.count(F.lit(1))},
         convert={"period": F.substring("period", 1, 4).cast("int")},
     ).withColumnRenamed("period", "year")
@@ -331,7 +333,8 @@ def returns_key_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def returns_unpivot_measures(spark: SparkSession, base: str) -> DataFrame:
     """The three measures of current returns as rows under a ``measure`` identifier."""
-    latest = latest_from(spark, base).select("unit_id", "period", "turnover", "exports", "employees")
+    latest = latest_from(spark, base, ("turnover", "exports", "employees"))
+    latest = latest.select("unit_id", "period", "turnover", "exports", "employees")
     cast = latest.select(
         "unit_id", "period", *[F.col(m).try_cast("decimal(20,2)").alias(m) for m in ("turnover", "exports", "employees")]
     )
@@ -345,7 +348,7 @@ def _panel(latest: DataFrame, period: str) -> DataFrame:
 
 
 def _panels(spark: SparkSession, base: str, first: str, second: str):
-    latest = latest_from(spark, base)
+    latest = latest_from(spark, base, ("turnover", "employees"))
     return _panel(latest, first), _panel(latest, second)
 
 
@@ -430,7 +433,7 @@ def returns_text_checks(spark: SparkSession, base: str) -> DataFrame:
 
 def returns_numeric_functions(spark: SparkSession, base: str) -> DataFrame:
     """Rounding, magnitude, power and logarithm functions on current returns."""
-    latest = latest_from(spark, base)
+    latest = latest_from(spark, base, ("turnover", "employees"))
     t = F.col("turnover") / F.lit(1000)
     e = F.col("employees")
     return latest.select(
@@ -495,7 +498,7 @@ def returns_ruleset() -> list[DatapointRule]:
 
 
 def _validation_input(spark: SparkSession, base: str) -> DataFrame:
-    latest = latest_from(spark, base)
+    latest = latest_from(spark, base, ("turnover", "exports", "employees", "active"))
     # 'active' is used by a rule, so it takes part as a measure
     return latest.select(
         as_role(F.col("unit_id"), "unit_id", IDENTIFIER),
@@ -539,7 +542,7 @@ def returns_year_to_date(spark: SparkSession, base: str) -> DataFrame:
 
     The window holds one unit's quarters of one year, at most four rows.
     """
-    latest = latest_from(spark, base)
+    latest = latest_from(spark, base, ("turnover",))
     w = (
         Window.partitionBy("unit_id", F.substring("period", 1, 4))
         .orderBy(period_index(F.col("period")))

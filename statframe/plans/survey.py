@@ -61,7 +61,7 @@ def survey_frame_units(spark: SparkSession, base: str) -> DataFrame:
 def survey_nonresponse(spark: SparkSession, base: str) -> DataFrame:
     """Frame units of a quarter with no current return for it."""
     frame = frame_units(load(spark, base, "business_register"), carry=("region_code", "size_class"))
-    latest = latest_from(spark, base).select("unit_id", "period")
+    latest = latest_from(spark, base, ()).select("unit_id", "period")
     return frame.join(latest, ["unit_id", "period"], "left_anti")
 
 
@@ -69,7 +69,7 @@ def response_rate_by_stratum(spark: SparkSession, base: str) -> DataFrame:
     """Responding frame units over all frame units per region, size class and quarter."""
     frame = frame_units(load(spark, base, "business_register"), carry=("region_code", "size_class"))
     responded = (
-        latest_from(spark, base).where(F.col("turnover").isNotNull()).select("unit_id", "period", F.lit(1).alias("_resp"))
+        latest_from(spark, base, ("turnover",)).where(F.col("turnover").isNotNull()).select("unit_id", "period", F.lit(1).alias("_resp"))
     )
     j = frame.join(responded, ["unit_id", "period"], "left")
     return j.groupBy("region_code", "size_class", "period").agg(
@@ -87,7 +87,7 @@ def carry_forward_imputation(spark: SparkSession, base: str) -> DataFrame:
     """
     frame = frame_units(load(spark, base, "business_register")).select("unit_id", "period", F.lit(True).alias("_frame"))
     reported = (
-        latest_from(spark, base)
+        latest_from(spark, base, ("turnover",))
         .where(F.col("turnover").isNotNull())
         .select("unit_id", "period", F.lit(False).alias("_frame"), "turnover")
     )
