@@ -17,9 +17,12 @@ from .scalar import (
     cast_date,
     cast_decimal,
     cast_integer,
+    cast_number,
+    cast_string,
     cast_timestamp,
     completed_years,
     divide,
+    exp,
     instr,
     ln,
     log,
@@ -42,9 +45,12 @@ __all__ = [
     "cast_date",
     "cast_decimal",
     "cast_integer",
+    "cast_number",
+    "cast_string",
     "cast_timestamp",
     "completed_years",
     "divide",
+    "exp",
     "format_period",
     "index_start",
     "instr",

@@ -48,6 +48,19 @@ def cast_decimal(x: Column | str, precision: int = 20, scale: int = 2, pattern:
     return F.when(s.rlike(pattern), s.try_cast(f"decimal({precision},{scale})"))
 
 
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def cast_number(x: Column | str) -> Column:
+    """Text to double when it is a plain or scientific decimal number, else null."""
+    s = strip(x)
+    return F.when(s.rlike(NUMBER_TEXT), s.try_cast("double"))
+
+
+def cast_string(x: Column | str) -> Column:
+    return _c(x).cast("string")
+
+
 def cast_boolean(x: Column | str) -> Column:
     """'true'/'1' to true and 'false'/'0' to false, any case; anything else null."""
     s = F.lower(strip(x))
@@ -99,6 +112,10 @@ def log(x: Column | str, base: float) -> Column:
     return F.when(c > 0, F.log(float(base), c.cast("double")))
 
 
+def exp(x: Column | str) -> Column:
+    return F.exp(_c(x).cast("double"))
+
+
 def sqrt(x: Column | str) -> Column:
     c = _c(x)
     return F.when(c >= 0, F.sqrt(c.cast("double")))

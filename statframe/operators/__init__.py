@@ -1,7 +1,19 @@
 """Role-aware operators over DataFrames; each returns a new DataFrame."""
 
 from .aggregates import aggr, aggregate
-from .algebra import add, boolean, combine, compare, concat, divide, if_then_else, map_measures, multiply, subtract
+from .algebra import (
+    add,
+    boolean,
+    combine,
+    compare,
+    concat,
+    divide,
+    if_then_else,
+    map_measures,
+    mod,
+    multiply,
+    subtract,
+)
 from .analytic import analytic, lag, lead, rank, ratio_to_report
 from .clauses import calc, drop, filter_rows, keep, keep_drop_rename, member, pivot, rename, subspace, unpivot
 from .joins import cross_join, exists_in, full_join, inner_join, left_join
@@ -55,6 +67,7 @@ __all__ = [
     "load_hierarchy",
     "map_measures",
     "member",
+    "mod",
     "multiply",
     "null_safe_join",
     "period_indicator",

@@ -111,6 +111,11 @@ def divide(left: DataFrame, right: DataFrame) -> DataFrame:
     return combine(left, right, lambda l, r: F.try_divide(l.cast("double"), r.cast("double")))
 
 
+def mod(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Remainder with the sign of the dividend; null for a zero divisor."""
+    return combine(left, right, lambda l, r: F.try_mod(l, r))
+
+
 def concat(left: DataFrame, right: DataFrame) -> DataFrame:
     return combine(left, right, lambda l, r: F.concat(l, r))
 
@@ -136,24 +141,22 @@ _COMPARISONS: dict[str, Callable[[Column, Column], Column]] = {
 }
 
 
+def _one_measure(ds: DataFrame, name: str) -> DataFrame:
+    ms = measures(ds)
+    if len(ms) != 1:
+        raise StructureError("comparison needs a one-measure dataset")
+    ids = [as_role(F.col(f"`{i}`"), i, IDENTIFIER) for i in identifiers(ds)]
+    return ds.select(*ids, as_role(F.col(f"`{ms[0]}`"), name, MEASURE))
+
+
 def compare(left: DataFrame, right, op: str, name: str = "bool_var") -> DataFrame:
     """Compare a one-measure dataset with a dataset or scalar, giving ``bool_var``."""
     fn = _COMPARISONS[op]
-    ms = measures(left)
-    if len(ms) != 1:
-        raise StructureError("comparison needs a one-measure dataset")
+    lhs = _one_measure(left, name)
     if isinstance(right, DataFrame):
-        if len(measures(right)) != 1:
-            raise StructureError("comparison needs a one-measure dataset")
-        r = right.select(*[F.col(f"`{i}`") for i in identifiers(right)], F.col(f"`{measures(right)[0]}`").alias(ms[0]))
-        r = r.select(*[as_role(F.col(f"`{i}`"), i, IDENTIFIER) for i in identifiers(right)], as_role(F.col(f"`{ms[0]}`"), ms[0], MEASURE))
-        out = combine(left.select(*[as_role(F.col(f"`{i}`"), i, IDENTIFIER) for i in identifiers(left)], as_role(F.col(f"`{ms[0]}`"), ms[0], MEASURE)), r, fn)
-        return out.select(*[as_role(F.col(f"`{i}`"), i, IDENTIFIER) for i in identifiers(out)], as_role(F.col(f"`{ms[0]}`"), name, MEASURE))
+        return combine(lhs, _one_measure(right, name), fn)
     scalar = right if isinstance(right, Column) else F.lit(right)
-    return left.select(
-        *[as_role(F.col(f"`{i}`"), i, IDENTIFIER) for i in identifiers(left)],
-        as_role(fn(F.col(f"`{ms[0]}`"), scalar), name, MEASURE),
-    )
+    return map_measures(lhs, lambda m: fn(m, scalar))
 
 
 def boolean(left: DataFrame, right: DataFrame, op: str) -> DataFrame:

@@ -292,21 +292,37 @@ def hierarchy(
 ) -> DataFrame:
     """Compute parent codes from their children, level by level.
 
-    Computed parents feed higher rules. ``non_null`` produces a parent only
-    when every child is present with a non-null value; ``non_zero`` when the
-    result is not zero (missing children count as 0); ``partial_null`` and
-    ``partial_zero`` when at least one child is present (missing as null or 0).
-    ``output="all"`` adds the input rows that were not recomputed.
+    Computed parents feed higher rules and take precedence over an input row
+    for the same code. ``non_null`` produces a parent only when every child
+    is present with a non-null value; ``non_zero`` when the result is not
+    zero (missing children count as 0); ``partial_null`` and
+    ``partial_zero`` when at least one child is present (missing as null or
+    0). ``output="all"`` adds the input rows that were not recomputed.
+
+    Input rows of codes no rule computes are used as they are; only input
+    rows of computed codes are checked against the computed ones, so the
+    bulk of the data is never joined twice.
     """
     value = value or measures(ds)[0]
     groups = [i for i in identifiers(ds) if i != component]
     spark = ds.sparkSession
     keyed = ds.select(*[col(g) for g in groups], col(component), col(value))
     value_type = keyed.schema[value].dataType.simpleString()
-    work = keyed
+    parent_codes = sorted({r.parent for r in rules})
+    is_parent = col(component).isin(*parent_codes)
+    leaves = keyed.where(~is_parent)
+    given_parents = keyed.where(is_parent)
     computed: DataFrame | None = None
+    keys = [*groups, component]
+
+    def current() -> DataFrame:
+        if computed is None:
+            return keyed
+        kept = given_parents.join(computed.select(*[col(k) for k in keys]), keys, "left_anti")
+        return leaves.unionByName(kept).unionByName(computed)
+
     for n, level in enumerate(rule_levels(rules)):
-        sums = _rule_sums(work, component, value, groups, _edges(spark, level))
+        sums = _rule_sums(current(), component, value, groups, _edges(spark, level))
         parent_of = F.create_map(*[x for r in level for x in (F.lit(r.ruleid), F.lit(r.parent))])[F.col("_rule")]
         n_kids = F.create_map(*[x for r in level for x in (F.lit(r.ruleid), F.lit(len(r.children)))])[F.col("_rule")]
         c_rows = F.col("_c_rows")
@@ -328,15 +344,15 @@ def hierarchy(
             *[col(g) for g in groups], parent_of.alias(component), v.cast(value_type).alias(value)
         )
         computed = new if computed is None else computed.unionByName(new)
-        work = work.join(new.select(*[col(g) for g in groups], col(component)), [*groups, component], "left_anti").unionByName(new)
         if checkpoint_every and (n + 1) % checkpoint_every == 0:
-            work = _checkpoint_if_possible(work)
+            computed = _checkpoint_if_possible(computed)
     if computed is None:
-        computed = keyed.limit(0)
-    result = computed
+        computed = keyed.where(F.lit(False))
     if output == "all":
-        result = work
-    elif output != "computed":
+        result = current()
+    elif output == "computed":
+        result = computed
+    else:
         raise ValueError("output must be 'computed' or 'all'")
     return result.select(
         *[as_role(col(g), g, IDENTIFIER) for g in groups],

@@ -56,10 +56,6 @@ EXTRA_REGIO = "XTR"
 
 QUARTER_TEXT = r"^[0-9]{4}Q[1-4]$"
 
-TYPED_COLUMNS = (
-    "return_id", "unit_id", "reporter_id", "period", "region_code", "activity_code",
-    "turnover", "exports", "employees", "active", "received_at", "comment",
-)
 LATEST_COLUMNS = ("return_id", "unit_id", "period", "turnover", "exports", "employees", "active", "received_at")
 
 

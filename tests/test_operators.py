@@ -333,3 +333,32 @@ def test_hierarchy_rejects_cycles(hier):
     cyclic = [HierarchyRule("R1", "A", (("B", 1),)), HierarchyRule("R2", "B", (("A", 1),))]
     with pytest.raises(StructureError):
         hierarchy(hier, cyclic, "code")
+
+
+def test_dataset_mod_concat_boolean(spark, a, b):
+    from statframe.operators import boolean, concat, mod
+
+    assert rows(mod(member(a, "m1"), member(b, "m1"))) == [("N", 2020, 0), ("N", 2021, None)]
+    s1 = set_roles(spark.createDataFrame([("k", "ab")], "id string, s string"), identifiers=["id"])
+    s2 = set_roles(spark.createDataFrame([("k", "cd")], "id string, s string"), identifiers=["id"])
+    assert rows(concat(s1, s2)) == [("k", "abcd")]
+    t = set_roles(spark.createDataFrame([("x", True), ("y", None), ("z", False)], "id string, v boolean"), identifiers=["id"])
+    f = set_roles(spark.createDataFrame([("x", None), ("y", False), ("z", False)], "id string, v boolean"), identifiers=["id"])
+    assert rows(boolean(t, f, "and")) == [("x", None), ("y", False), ("z", False)]
+    assert rows(boolean(t, f, "or")) == [("x", True), ("y", None), ("z", False)]
+    assert rows(boolean(t, f, "xor")) == [("x", None), ("y", None), ("z", False)]
+
+
+def test_key_violations(spark):
+    from statframe.roles import key_violations
+
+    df = set_roles(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v long"), identifiers=["k"])
+    assert rows(key_violations(df)) == [("a", 2), (None, 1)]
+
+
+def test_number_casts(spark):
+    from statframe.functions import cast_number, exp
+
+    df = spark.createDataFrame([(" 1.5 ",), ("1e3",), ("1,5",), ("x",), (None,)], "s string")
+    assert [r[0] for r in df.select(cast_number("s")).collect()] == [1.5, 1000.0, None, None, None]
+    assert df.select(exp(F.lit(0))).first()[0] == 1.0
