@@ -7,12 +7,14 @@ consecutive slices that sort in parallel, equal (group, value) pairs always
 land in the same slice, and each slice learns how many rows of its group come
 before it from a small per-(slice, group) count table. Positions are then
 local position plus that offset, exactly as a global sort would give them.
-The sliced rows are checkpointed once so that every use sees the same slices.
+The sliced rows are written once to the checkpoint folder so that every use
+sees the same slices.
 """
 
 from __future__ import annotations
 
 import operator
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -40,19 +42,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _materialize(df: DataFrame) -> DataFrame | None:
-    """Write ``df`` once to the cluster's checkpoint folder, or return None if there is none.
+    """Write ``df`` once as Parquet under the cluster's checkpoint folder and read it back.
 
     Range bounds are sampled anew each time a plan runs, so slice numbers are
-    only stable if the sliced rows are written once and read back by every
-    later use.
+    only stable if the sliced rows are written once and every later use reads
+    that copy. Returns None when no checkpoint folder is configured.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            return None
-        sc.setCheckpointDir(conf_dir)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        return None
+    location = f"{root.rstrip('/')}/order-stats-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def positions(
@@ -62,10 +64,11 @@ def positions(
     descending: bool = False,
     slices: int | None = None,
 ) -> DataFrame:
-    """Add ``_rank`` (1 + rows strictly before), ``_row`` (1..n) and ``_n`` (group size).
+    """Add ``_rank`` (1 + rows strictly before), ``_row`` (1..n), ``_n`` (group size)
+    and ``_nn`` (non-null values in the group).
 
-    Rows are ordered by ``value`` within each group; null values order last
-    and should usually be filtered out first. Without a checkpoint folder
+    Rows are ordered by ``value`` within each group; null values order last,
+    so the non-null values hold positions 1 to ``_nn``. Without a checkpoint folder
     the positions come from a plain window per group instead (same result,
     but a group is then sorted by one task).
     """
@@ -74,29 +77,33 @@ def positions(
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     keys = [col(g) for g in group]
     out_cols = [col(c) for c in df.columns]
-    sliced = df.repartitionByRange(n, *keys, order).withColumn("_slice", F.spark_partition_id())
-    local_w = Window.partitionBy(F.col("_slice"), *keys).orderBy(order)
-    local = sliced.select(
-        *out_cols, "_slice",
-        F.rank().over(local_w).alias("_lrank"),
-        F.row_number().over(local_w).alias("_lrow"),
-    )
-    local = _materialize(local)
-    if local is None:
+    # range partitioning samples its input in a separate pass: let that pass read a written copy
+    src = _materialize(df)
+    if src is None:
         w = Window.partitionBy(*keys).orderBy(order)
         return df.select(
             *out_cols,
             F.rank().over(w).alias("_rank"),
             F.row_number().over(w).alias("_row"),
             F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
+            F.count(v).over(Window.partitionBy(*keys)).alias("_nn"),
         )
-    counts = local.groupBy(F.col("_slice"), *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    sliced = src.repartitionByRange(n, *keys, order).withColumn("_slice", F.spark_partition_id())
+    local_w = Window.partitionBy(F.col("_slice"), *keys).orderBy(order)
+    local = sliced.select(
+        *out_cols, "_slice",
+        F.rank().over(local_w).alias("_lrank"),
+        F.row_number().over(local_w).alias("_lrow"),
+    )
+    local = _materialize(local)
+    counts = local.groupBy(F.col("_slice"), *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.count(v).alias("_cntv"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_slice",
         *keys,
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"),
+        F.sum("_cntv").over(Window.partitionBy(*keys)).alias("_nn"),
     )
     joined = null_safe_join(local, offsets, ["_slice", *group])
     return joined.select(
@@ -104,6 +111,7 @@ def positions(
         (F.col("_off") + F.col("_lrank")).cast("int").alias("_rank"),
         (F.col("_off") + F.col("_lrow")).alias("_row"),
         F.col("_n"),
+        F.col("_nn"),
     )
 
 
@@ -123,14 +131,17 @@ def group_median(
     """Exact median of non-null ``value`` per group; null for a group with none.
 
     The middle value, or the mean of the two middle values (computed in the
-    input's own type, then cast), for each group of ``ds``.
+    input's own type, then cast), for each group of ``ds``. Every group keeps
+    its first row through the final aggregation, so groups whose values are
+    all null still appear.
     """
     key_cols = list(keys) if keys is not None else [col(g) for g in group]
     base = ds.select(*[k.alias(g) if isinstance(k, Column) else col(k) for k, g in zip(key_cols, group)], col(value).alias("_v"))
-    groups = base.select(*[col(g) for g in group]).distinct()
-    ranked = positions(base.where(F.col("_v").isNotNull()), list(group), "_v")
-    middle = ranked.where(
-        (F.col("_row") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_row") == F.floor(F.col("_n") / 2) + 1)
+    ranked = positions(base, list(group), "_v")
+    lo = F.floor((F.col("_nn") + 1) / 2)
+    hi = F.floor(F.col("_nn") / 2) + 1
+    middle = (F.col("_row") == lo) | (F.col("_row") == hi)
+    picked = ranked.where(middle | (F.col("_row") == 1))
+    return picked.groupBy(*[col(g) for g in group]).agg(
+        F.avg(F.when(middle & (F.col("_nn") > 0), F.col("_v"))).cast(result_type).alias("median")
     )
-    med = middle.groupBy(*[col(g) for g in group]).agg(F.avg("_v").cast(result_type).alias("median"))
-    return null_safe_join(groups, med, list(group), "left")
