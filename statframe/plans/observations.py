@@ -41,6 +41,7 @@ from ..operators import (
     rename,
     stock_to_flow,
     subspace,
+    time_agg,
     timeshift,
 )
 from ..roles import ATTRIBUTE, IDENTIFIER, MEASURE, as_role, restore_roles, roles, set_roles
@@ -373,6 +374,13 @@ def obs_time_agg_annual(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def obs_half_year_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly and monthly series summed to half-years ('2021-S1'), for half-yearly releases."""
+    rows = _series_from(spark, base, ["Q", "M"])
+    out = time_agg(rows, "time_period", "S")
+    return out.select("series_key", "time_period", "obs_value")
+
+
 def _ordered(spark: SparkSession, base: str, freqs=None):
     rows = _series_from(spark, base, freqs)
     return rows, Window.partitionBy("series_key").orderBy(period_index(F.col("time_period")))

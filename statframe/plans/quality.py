@@ -52,7 +52,11 @@ def input_profile(spark: SparkSession, base: str) -> DataFrame:
 def classify_returns(typed: DataFrame, register: DataFrame) -> DataFrame:
     """Distinct typed returns with the first failing reason, or null when valid."""
     known = register.select("unit_id").distinct().select("unit_id", F.lit(True).alias("_known"))
-    rows = distinct_returns(typed).join(known, "unit_id", "left")
+    distinct = distinct_returns(typed)
+    # rows without a unit cannot match; keeping them out of the join keeps a null key from piling into one task
+    with_unit = distinct.where(F.col("unit_id").isNotNull()).join(known, "unit_id", "left")
+    without_unit = distinct.where(F.col("unit_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    rows = with_unit.unionByName(without_unit)
     reason = (
         F.when(F.col("unit_id").isNull(), F.lit(REASONS[0]))
         .when(F.col("period").isNull(), F.lit(REASONS[1]))
@@ -80,7 +84,7 @@ def validation_quarantine_job(
     returns_location: str, register_location: str, valid_location: str, quarantine_location: str, summary_location: str
 ) -> Job:
     """Job typing the returns and writing valid rows, quarantined rows and a summary."""
-    here = f"{__name__}"
+    here = __name__
     return Job(
         inputs=(
             Input("returns", "parquet", returns_location),

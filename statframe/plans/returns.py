@@ -199,6 +199,14 @@ def returns_unit_exists(spark: SparkSession, base: str) -> DataFrame:
     return exists_in(latest, reg, retain="all", using=["unit_id"])
 
 
+def returns_unregistered_units(spark: SparkSession, base: str) -> DataFrame:
+    """Current returns whose unit is not in the register snapshot (exists-in, false rows only)."""
+    latest = latest_from(spark, base, ("turnover",)).select("unit_id", "period", "turnover")
+    reg = set_roles(load(spark, base, "business_register").select("unit_id"), identifiers=["unit_id"])
+    flagged = exists_in(latest.select("unit_id", "period"), reg, retain="false", using=["unit_id"])
+    return latest.join(flagged.select("unit_id", "period"), ["unit_id", "period"], "left_semi")
+
+
 def returns_totals_by_stratum(spark: SparkSession, base: str) -> DataFrame:
     """Counts, sum, mean, minimum and maximum of turnover per region, activity and quarter."""
     t = F.col("turnover")
