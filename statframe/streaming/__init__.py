@@ -3,6 +3,7 @@
 from .register import CHANGES_SCHEMA, merge_register_changes, merge_touched
 from .returns import (
     RAW_RETURNS_SCHEMA,
+    StreamGroup,
     daily_return_counts,
     ingest_returns,
     merge_latest,
@@ -14,6 +15,7 @@ from .returns import (
 __all__ = [
     "CHANGES_SCHEMA",
     "RAW_RETURNS_SCHEMA",
+    "StreamGroup",
     "daily_return_counts",
     "ingest_returns",
     "merge_latest",

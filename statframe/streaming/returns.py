@@ -11,8 +11,8 @@ input. Outputs are written so that replaying a micro-batch is harmless:
   it can exceed memory).
 * ``upsert_latest_returns`` keeps the newest return per (unit_id, period) in
   the state store and merges each batch's changed keys into a versioned table.
-* ``daily_return_counts`` appends each batch's (day, return, unit) rows to a
-  store partitioned by day and recomputes the totals of the touched days only.
+* ``daily_return_counts`` counts distinct returns and distinct units per day
+  in the state store and republishes the small per-day result each trigger.
 """
 
 from __future__ import annotations
@@ -101,38 +101,63 @@ def upsert_latest_returns(
     return _start(writer, available_now).start()
 
 
+class StreamGroup:
+    """Several streaming queries that make up one pipeline, awaited and stopped together."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
 def daily_return_counts(
     spark: SparkSession, source: str, out_root: str, checkpoint: str, fmt: str = "parquet",
     files_per_batch: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
+) -> StreamGroup:
     """Returns and units received per calendar day, kept current as files arrive.
 
-    ``out_root/rows`` stores each batch's (day, return_id, unit_id) under its
-    batch number (rewritten whole on replay); ``out_root/totals`` holds one
-    partition per day, recomputed from the stored rows for the days a batch
-    touched. Late files simply touch older days again; nothing is dropped.
+    Two small stateful aggregations: distinct return ids per day, and
+    distinct (day, unit) pairs per day. The state store remembers what was
+    counted, so a replayed or late file adds nothing twice and nothing is
+    dropped for lateness; each trigger rewrites the (one row per day)
+    result tables whole, which is harmless to repeat.
     """
     typed = type_returns(read_raw_returns(spark, source, fmt, files_per_batch))
     rows = typed.where(F.col("received_at").isNotNull()).select(
         F.to_date("received_at").alias("received_date"), "return_id", "unit_id"
     )
-    store, totals = f"{out_root.rstrip('/')}/rows", f"{out_root.rstrip('/')}/totals"
+    per_return = rows.dropDuplicates(["return_id"]).groupBy("received_date").agg(F.count(F.lit(1)).alias("n_returns"))
+    per_unit = (
+        rows.where(F.col("unit_id").isNotNull())
+        .dropDuplicates(["received_date", "unit_id"])
+        .groupBy("received_date")
+        .agg(F.count(F.lit(1)).alias("n_units"))
+    )
+    root, ckpt = out_root.rstrip("/"), checkpoint.rstrip("/")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").partitionBy("received_date").parquet(f"{store}/batch={batch_id}")
-        days = batch.select("received_date").distinct()
-        stored = spark.read.parquet(store).join(F.broadcast(days), "received_date", "left_semi")
-        counts = stored.groupBy("received_date").agg(
-            F.count_distinct("return_id").alias("n_returns"), F.count_distinct("unit_id").alias("n_units")
-        )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_date").parquet(totals)
-
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
-    return _start(writer, available_now).start()
+    def publish(name: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
+
+        return write
+
+    queries = []
+    for name, agg in (("returns_per_day", per_return), ("units_per_day", per_unit)):
+        writer = agg.writeStream.outputMode("complete").option("checkpointLocation", f"{ckpt}/{name}")
+        queries.append(_start(writer.foreachBatch(publish(name)), available_now).start())
+    return StreamGroup(queries)
 
 
 def read_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    totals = spark.read.parquet(f"{out_root.rstrip('/')}/totals")
-    return totals.select("received_date", "n_returns", "n_units")
+    """The day totals: days with returns, with 0 units where none had a unit id."""
+    root = out_root.rstrip("/")
+    returns = spark.read.parquet(f"{root}/returns_per_day")
+    units = spark.read.parquet(f"{root}/units_per_day")
+    joined = returns.join(units, "received_date", "left")
+    return joined.select("received_date", "n_returns", F.coalesce(F.col("n_units"), F.lit(0)).cast("bigint").alias("n_units"))
