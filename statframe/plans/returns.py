@@ -5,9 +5,9 @@ into typed components once; ``latest_returns`` keeps the current return of
 each unit and quarter. Everything else is built on those two, and on their
 join with the business register.
 
-Each ``*_query(spark, base)`` function reads the tables under ``base`` and
-returns a lazy DataFrame; the building blocks take DataFrames, so they can be
-reused inside jobs and tested on small inputs.
+Each analysis is a function of ``(spark, base)`` that reads the tables under
+the folder ``base`` and returns a lazy DataFrame; the building blocks take
+DataFrames, so they can be reused inside jobs and tested on small inputs.
 """
 
 from __future__ import annotations
