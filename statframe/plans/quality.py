@@ -66,18 +66,22 @@ def classify_returns(typed: DataFrame, register: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_known")
 
 
-def valid_returns(raw: DataFrame, register: DataFrame) -> DataFrame:
-    c = classify_returns(type_returns(raw), register)
-    return c.where(F.col("reason").isNull()).select(*type_returns(raw).columns)
+def classify_raw_returns(raw: DataFrame, register: DataFrame) -> DataFrame:
+    """Type raw returns and give each distinct one its quarantine reason (null when valid)."""
+    return classify_returns(type_returns(raw), register)
 
 
-def quarantined_returns(raw: DataFrame, register: DataFrame) -> DataFrame:
-    return classify_returns(type_returns(raw), register).where(F.col("reason").isNotNull()).select("return_id", "reason")
+def valid_returns(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).drop("reason")
 
 
-def validation_summary(raw: DataFrame, register: DataFrame) -> DataFrame:
-    c = classify_returns(type_returns(raw), register)
-    return c.groupBy(F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome")).agg(F.count(F.lit(1)).alias("n_rows"))
+def quarantined_returns(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select("return_id", "reason")
+
+
+def validation_summary(classified: DataFrame) -> DataFrame:
+    outcome = F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome")
+    return classified.groupBy(outcome).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def validation_quarantine_job(
@@ -91,9 +95,10 @@ def validation_quarantine_job(
             Input("register", "parquet", register_location),
         ),
         steps=(
-            Step("valid", transform=f"{here}:valid_returns", inputs=("returns", "register")),
-            Step("quarantine", transform=f"{here}:quarantined_returns", inputs=("returns", "register")),
-            Step("summary", transform=f"{here}:validation_summary", inputs=("returns", "register")),
+            Step("classified", transform=f"{here}:classify_raw_returns", inputs=("returns", "register"), persist=True),
+            Step("valid", transform=f"{here}:valid_returns", inputs=("classified",)),
+            Step("quarantine", transform=f"{here}:quarantined_returns", inputs=("classified",)),
+            Step("summary", transform=f"{here}:validation_summary", inputs=("classified",)),
         ),
         outputs=(
             Output("valid", valid_location),
