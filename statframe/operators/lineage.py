@@ -1,0 +1,35 @@
+"""Cutting lineage by writing intermediate results to the cluster's checkpoint folder.
+
+Multi-step operators (level-by-level roll-ups, sliced order statistics) reuse
+intermediate results several times. Writing such a result once as Parquet
+under ``spark.checkpoint.dir`` (the shared folder the cluster names) and
+reading it back keeps later steps from recomputing, and re-sampling, the
+whole lineage, and survives the loss of executors.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+
+def checkpoint_folder(df: DataFrame) -> str | None:
+    spark = df.sparkSession
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def write_checkpoint(df: DataFrame, label: str = "step") -> DataFrame | None:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back; None without one."""
+    root = checkpoint_folder(df)
+    if not root:
+        return None
+    location = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
+def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
+    """``write_checkpoint`` where a checkpoint folder is configured, else ``df`` unchanged."""
+    written = write_checkpoint(df, label)
+    return df if written is None else written

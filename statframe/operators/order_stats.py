@@ -14,7 +14,6 @@ sees the same slices.
 from __future__ import annotations
 
 import operator
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..roles import col
+from .lineage import write_checkpoint
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,22 +41,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*keep_left, *keep_right)
 
 
-def _materialize(df: DataFrame) -> DataFrame | None:
-    """Write ``df`` once as Parquet under the cluster's checkpoint folder and read it back.
-
-    Range bounds are sampled anew each time a plan runs, so slice numbers are
-    only stable if the sliced rows are written once and every later use reads
-    that copy. Returns None when no checkpoint folder is configured.
-    """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        return None
-    location = f"{root.rstrip('/')}/order-stats-{uuid.uuid4().hex}"
-    df.write.parquet(location)
-    return spark.read.parquet(location)
-
-
 def positions(
     df: DataFrame,
     group: Sequence[str],
@@ -78,7 +62,7 @@ def positions(
     keys = [col(g) for g in group]
     out_cols = [col(c) for c in df.columns]
     # range partitioning samples its input in a separate pass: let that pass read a written copy
-    src = _materialize(df)
+    src = write_checkpoint(df, "order-stats-input")
     if src is None:
         w = Window.partitionBy(*keys).orderBy(order)
         return df.select(
@@ -95,7 +79,7 @@ def positions(
         F.rank().over(local_w).alias("_lrank"),
         F.row_number().over(local_w).alias("_lrow"),
     )
-    local = _materialize(local)
+    local = write_checkpoint(local, "order-stats-slices")
     counts = local.groupBy(F.col("_slice"), *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.count(v).alias("_cntv"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalar import when_then
 from ..roles import IDENTIFIER, MEASURE, StructureError, as_role, col, identifiers, measures
+from .lineage import cut_lineage
 
 MAX_RULE_EDGES = 100_000
 
@@ -270,17 +271,6 @@ def rule_levels(rules: Sequence[HierarchyRule]) -> list[list[HierarchyRule]]:
     return out
 
 
-def _checkpoint_if_possible(df: DataFrame) -> DataFrame:
-    """Cut lineage in the cluster's checkpoint folder when one is configured."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            return df
-        sc.setCheckpointDir(conf_dir)
-    return df.checkpoint(eager=True)
-
-
 def hierarchy(
     ds: DataFrame,
     rules: Sequence[HierarchyRule],
@@ -288,7 +278,6 @@ def hierarchy(
     mode: str = "non_null",
     output: str = "computed",
     value: str | None = None,
-    checkpoint_every: int = 4,
 ) -> DataFrame:
     """Compute parent codes from their children, level by level.
 
@@ -301,12 +290,14 @@ def hierarchy(
 
     Input rows of codes no rule computes are used as they are; only input
     rows of computed codes are checked against the computed ones, so the
-    bulk of the data is never joined twice.
+    bulk of the data is never joined twice. The prepared input and each
+    level's parents are written once to the checkpoint folder (when one is
+    configured), so no level recomputes the levels or the input before it.
     """
     value = value or measures(ds)[0]
     groups = [i for i in identifiers(ds) if i != component]
     spark = ds.sparkSession
-    keyed = ds.select(*[col(g) for g in groups], col(component), col(value))
+    keyed = cut_lineage(ds.select(*[col(g) for g in groups], col(component), col(value)), "hierarchy-input")
     value_type = keyed.schema[value].dataType.simpleString()
     parent_codes = sorted({r.parent for r in rules})
     is_parent = col(component).isin(*parent_codes)
@@ -321,7 +312,7 @@ def hierarchy(
         kept = given_parents.join(computed.select(*[col(k) for k in keys]), keys, "left_anti")
         return leaves.unionByName(kept).unionByName(computed)
 
-    for n, level in enumerate(rule_levels(rules)):
+    for level in rule_levels(rules):
         sums = _rule_sums(current(), component, value, groups, _edges(spark, level))
         parent_of = F.create_map(*[x for r in level for x in (F.lit(r.ruleid), F.lit(r.parent))])[F.col("_rule")]
         n_kids = F.create_map(*[x for r in level for x in (F.lit(r.ruleid), F.lit(len(r.children)))])[F.col("_rule")]
@@ -343,9 +334,8 @@ def hierarchy(
         new = sums.where(keep_row).select(
             *[col(g) for g in groups], parent_of.alias(component), v.cast(value_type).alias(value)
         )
+        new = cut_lineage(new, "hierarchy-level")
         computed = new if computed is None else computed.unionByName(new)
-        if checkpoint_every and (n + 1) % checkpoint_every == 0:
-            computed = _checkpoint_if_possible(computed)
     if computed is None:
         computed = keyed.where(F.lit(False))
     if output == "all":
