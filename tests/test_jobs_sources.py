@@ -142,3 +142,21 @@ def test_job_without_steps_converts(spark, scratch_dir):
 def test_profile(spark):
     out = profile({"a": spark.range(4), "b": spark.range(2).withColumn("y", F.lit(1))})
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1, 4), ("b", 2, 2)]
+
+
+def test_load_errors_name_the_input(spark, scratch_dir):
+    job = Job.from_dict({
+        "inputs": [{"name": "missing", "format": "parquet", "location": f"{scratch_dir}/nothing-here"}],
+        "outputs": [{"name": "missing", "location": f"{scratch_dir}/out"}],
+    })
+    with pytest.raises(JobError, match="missing") as err:
+        run_job(spark, job)
+    assert err.value.__cause__ is not None
+    assert not os.path.exists(f"{scratch_dir}/out")
+
+
+def test_empty_or_invalid_job_files_are_rejected():
+    with pytest.raises(JobError):
+        Job.from_json("")
+    with pytest.raises(JobError):
+        Job.from_json('{"inputs": [{"name": "a"}], "outputs": []}')

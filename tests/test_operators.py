@@ -362,3 +362,10 @@ def test_number_casts(spark):
     df = spark.createDataFrame([(" 1.5 ",), ("1e3",), ("1,5",), ("x",), (None,)], "s string")
     assert [r[0] for r in df.select(cast_number("s")).collect()] == [1.5, 1000.0, None, None, None]
     assert df.select(exp(F.lit(0))).first()[0] == 1.0
+
+
+def test_fill_keeps_compact_quarter_notation(spark):
+    q = set_roles(spark.createDataFrame([("x", "2021Q1", 1), ("x", "2021Q4", 4)], "k string, t string, v long"),
+                  identifiers=["k", "t"])
+    assert rows(fill_time_series(q, "t", "single")) == [("x", "2021Q1", 1), ("x", "2021Q2", None), ("x", "2021Q3", None),
+                                                        ("x", "2021Q4", 4)]
