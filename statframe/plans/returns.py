@@ -166,7 +166,7 @@ def latest_from(spark: SparkSession, base: str, payload=PAYLOAD) -> DataFrame:
 
 def inner_from(spark: SparkSession, base: str) -> DataFrame:
     latest = latest_from(spark, base, ("turnover", "employees"))
-    return register_inner(latest, load(spark, base, "business_register", spread_on="unit_id"))
+    return register_inner(latest, load(spark, base, "business_register"))
 
 
 # --------------------------------------------------------------------------- queries

@@ -12,7 +12,6 @@ replayed batch produces the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.register import REGISTER_COLUMNS, apply_changes
