@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import period_freq, period_index, shift_period
+from ..functions import MONTHS_PER_PERIOD, period_freq, period_index
 from ..operators import (
     add,
     check,
@@ -44,7 +44,7 @@ from ..operators import (
     time_agg,
     timeshift,
 )
-from ..roles import ATTRIBUTE, IDENTIFIER, MEASURE, as_role, restore_roles, roles, set_roles
+from ..roles import ATTRIBUTE, IDENTIFIER, MEASURE, as_role, identifiers, measures, set_roles
 from .returns import EXTRA_REGIO, REGIONS
 from .tables import load
 
@@ -314,29 +314,46 @@ def obs_flows_full_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def obs_growth_rate(spark: SparkSession, base: str) -> DataFrame:
-    """Quarter-on-quarter growth of turnover: the dataset divided by itself shifted one quarter."""
-    latest = latest_from(spark, base, ("dataflow", "ref_area", "activity", "indicator", "obs_value"),
+    """Quarter-on-quarter growth of turnover: each quarter against the previous calendar quarter."""
+    latest = latest_from(spark, base, ("dataflow", "freq", "ref_area", "activity", "indicator", "obs_value"),
                          (F.col("freq") == "Q") & (F.col("indicator") == "TURN"))
-    turn = indicator_dataset(latest, "TURN")
-    prev = timeshift(turn, "time_period", 1)
-    growth = combine(turn, prev, lambda cur, before: F.lit(100.0) * (F.try_divide(cur, before) - 1))
-    return growth.select(*CELL, F.col("obs_value").alias("growth_pct"))
+    turn = indicator_dataset(latest, "TURN", {"freq": ATTRIBUTE})
+    ratio = ratio_to_earlier(turn, "time_period", {"Q": 1})
+    return ratio.select(*CELL, (F.lit(100.0) * (F.col("obs_value") - 1)).alias("growth_pct"))
 
 
-def year_on_year(ds: DataFrame, time: str, lags: Mapping[str, int], freq: str = "freq") -> DataFrame:
-    """User-defined operator: ratio of each value to the value ``lag`` periods earlier.
+def ratio_to_earlier(ds: DataFrame, time: str, lags: Mapping[str, int], freq: str = "freq") -> DataFrame:
+    """User-defined operator: each measure divided by its value ``lag`` periods earlier.
 
     ``lags`` gives the lag in periods for each frequency code (read from the
-    ``freq`` component). The dataset is divided by itself shifted forward by
-    the lag, so rows whose earlier period is absent drop out of the aligned
-    division.
+    ``freq`` component). The earlier value is found with a range frame over
+    the month index of the series (the identifiers other than ``time``), so
+    a gap is never bridged and there is one shuffle, no self-join. Rows whose
+    earlier period is absent are dropped; a null value on either side, or a
+    zero divisor, gives null.
     """
-    lag = None
+    keys = [i for i in identifiers(ds) if i != time]
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(period_index(F.col(time)))
+    by_months: dict[int, list[str]] = {}
     for code, n in lags.items():
-        lag = F.when(F.col(freq) == code, F.lit(n)) if lag is None else lag.when(F.col(freq) == code, F.lit(n))
-    shifted = ds.withColumn(time, shift_period(F.col(time), lag, F.col(freq)))
-    shifted = restore_roles(shifted, roles(ds))
-    return divide(ds.drop(freq), shifted.drop(freq))
+        by_months.setdefault(n * MONTHS_PER_PERIOD[code], []).append(code)
+    f = F.col(freq)
+    present = None
+    earlier: dict[str, Column] = {}
+    for months, codes in by_months.items():
+        frame = w.rangeBetween(-months, -months)
+        hit = f.isin(*codes)
+        has = F.count(F.lit(1)).over(frame) > 0
+        present = F.when(hit, has) if present is None else present.when(hit, has)
+        for m in measures(ds):
+            value = F.first(F.col(m)).over(frame)
+            earlier[m] = F.when(hit, value) if m not in earlier else earlier[m].when(hit, value)
+    out = ds.select(
+        *[as_role(F.col(i), i, IDENTIFIER) for i in identifiers(ds)],
+        *[as_role(F.try_divide(F.col(m).cast("double"), earlier[m].cast("double")), m, MEASURE) for m in measures(ds)],
+        F.coalesce(present, F.lit(False)).alias("_present"),
+    )
+    return out.where(F.col("_present")).drop("_present")
 
 
 def obs_year_on_year(spark: SparkSession, base: str) -> DataFrame:
@@ -347,7 +364,7 @@ def obs_year_on_year(spark: SparkSession, base: str) -> DataFrame:
         as_role(F.col("obs_value"), "obs_value", MEASURE),
         F.col("freq"),
     )
-    out = ds.transform(lambda d: year_on_year(d, "time_period", {"Q": 4, "M": 12, "A": 1}))
+    out = ds.transform(lambda d: ratio_to_earlier(d, "time_period", {"Q": 4, "M": 12, "A": 1}))
     return out.select("dataflow", "ref_area", "activity", "time_period", "indicator", F.col("obs_value").alias("yoy"))
 
 
