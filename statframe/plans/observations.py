@@ -129,6 +129,22 @@ def _series_from(spark: SparkSession, base: str, freqs=None) -> DataFrame:
     return _series(latest_from(spark, base, ("obs_value",), where))
 
 
+def cell_table(spark: SparkSession, base: str, indicators, extra=()) -> DataFrame:
+    """One row per cell with each indicator's value, presence flag and ``extra`` attributes.
+
+    A single grouping by cell (reduced map-side) replaces a chain of joins
+    between per-indicator datasets when several of them are combined.
+    """
+    latest = _cells(spark, base, indicators, extra)
+    aggs = []
+    for ind in indicators:
+        hit = F.col("indicator") == ind
+        aggs.append(F.max(hit).alias(f"has_{ind}"))
+        aggs.append(F.max(F.when(hit, F.col("obs_value"))).alias(ind))
+        aggs += [F.max(F.when(hit, F.col(e))).alias(f"{ind}_{e}") for e in extra]
+    return latest.groupBy(*CELL).agg(*aggs)
+
+
 # --------------------------------------------------------------------------- store
 
 
@@ -254,40 +270,37 @@ def obs_compare_threshold(spark: SparkSession, base: str, threshold: float = LAR
     return compare(turn.drop("unit_mult"), threshold, ">=")
 
 
-def _gt(latest: DataFrame, a: str, b: str) -> DataFrame:
-    return compare(indicator_dataset(latest, a), indicator_dataset(latest, b), ">")
-
-
 def obs_boolean_combine(spark: SparkSession, base: str) -> DataFrame:
-    """And, or and xor of (EXP > OTH) and (DOM > EXP), three-valued."""
-    latest = _cells(spark, base, ["EXP", "OTH", "DOM"])
-    a, b = _gt(latest, "EXP", "OTH"), _gt(latest, "DOM", "EXP")
-    both = a.alias("a").join(b.alias("b"), list(CELL))
-    x, y = F.col("a.bool_var"), F.col("b.bool_var")
-    return both.select(*CELL, (x & y).alias("and_var"), (x | y).alias("or_var"), (x != y).alias("xor_var"))
+    """And, or and xor of (EXP > OTH) and (DOM > EXP), three-valued, on cells that have both."""
+    t = cell_table(spark, base, ["EXP", "OTH", "DOM"])
+    both = t.where(F.col("has_EXP") & F.col("has_OTH") & F.col("has_DOM"))
+    a = F.col("EXP") > F.col("OTH")
+    b = F.col("DOM") > F.col("EXP")
+    return both.select(*CELL, (a & b).alias("and_var"), (a | b).alias("or_var"), (a != b).alias("xor_var"))
 
 
 def obs_if_turnover_estimate(spark: SparkSession, base: str) -> DataFrame:
-    """Reported turnover where its status is usable, else the sum of its components."""
-    latest = _cells(spark, base, ["TURN", "DOM", "EXP", "OTH"], ("obs_status",))
-    turn = indicator_dataset(latest, "TURN", {"obs_status": ATTRIBUTE})
-    cond = turn.select(
-        *[as_role(F.col(c), c, IDENTIFIER) for c in CELL],
-        as_role(F.col("obs_status").isin(*USABLE_STATUS), "bool_var", MEASURE),
-    )
-    parts = add(indicator_dataset(latest, "DOM"), indicator_dataset(latest, "EXP"), indicator_dataset(latest, "OTH"))
-    return if_then_else(cond, turn.drop("obs_status"), parts)
+    """Reported turnover where its status is usable, else the sum of its components.
+
+    A null status takes the components; a cell whose chosen branch is
+    missing is left out.
+    """
+    t = cell_table(spark, base, ["TURN", "DOM", "EXP", "OTH"], ("obs_status",))
+    usable = F.coalesce(F.col("TURN_obs_status").isin(*USABLE_STATUS), F.lit(False))
+    parts = F.col("has_DOM") & F.col("has_EXP") & F.col("has_OTH")
+    chosen = t.where(F.col("has_TURN") & (usable | parts))
+    value = F.when(usable, F.col("TURN")).otherwise(F.col("DOM") + F.col("EXP") + F.col("OTH"))
+    return chosen.select(*CELL, value.alias("obs_value"))
 
 
 def obs_components_check(spark: SparkSession, base: str) -> DataFrame:
     """Turnover must equal domestic plus export plus other revenue (with imbalance)."""
-    latest = _cells(spark, base, ["TURN", "DOM", "EXP", "OTH"])
-    parts = add(indicator_dataset(latest, "DOM"), indicator_dataset(latest, "EXP"), indicator_dataset(latest, "OTH"))
-    imbalance = combine(indicator_dataset(latest, "TURN"), parts, lambda t, p: t - p)
-    both = imbalance.select(
+    t = cell_table(spark, base, ["TURN", "DOM", "EXP", "OTH"])
+    full = t.where(F.col("has_TURN") & F.col("has_DOM") & F.col("has_EXP") & F.col("has_OTH"))
+    both = full.select(
         *[as_role(F.col(c), c, IDENTIFIER) for c in CELL],
-        as_role(F.abs(F.col("obs_value")) <= BALANCE_TOLERANCE, "bool_var", MEASURE),
-        as_role(F.col("obs_value"), "imbalance", MEASURE),
+        as_role(F.abs(F.col("TURN") - (F.col("DOM") + F.col("EXP") + F.col("OTH"))) <= BALANCE_TOLERANCE, "bool_var", MEASURE),
+        as_role(F.col("TURN") - (F.col("DOM") + F.col("EXP") + F.col("OTH")), "imbalance", MEASURE),
     )
     out = check(both, errorcode="E_COMPONENTS", errorlevel=1, imbalance="imbalance", output="all")
     return out.select(*CELL, "bool_var", "imbalance", "errorcode", "errorlevel")
