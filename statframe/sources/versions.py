@@ -34,6 +34,20 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def committed_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of sub-folders ``<prefix><n>`` of ``root`` whose write completed."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version under ``root``; return its location."""
     spark = df.sparkSession

@@ -4,10 +4,12 @@ from .register import CHANGES_SCHEMA, merge_register_changes, merge_touched
 from .returns import (
     RAW_RETURNS_SCHEMA,
     StreamGroup,
+    compact_latest_returns,
     daily_return_counts,
     ingest_returns,
     merge_latest,
     read_daily_counts,
+    read_latest_returns,
     read_raw_returns,
     upsert_latest_returns,
 )
@@ -16,12 +18,14 @@ __all__ = [
     "CHANGES_SCHEMA",
     "RAW_RETURNS_SCHEMA",
     "StreamGroup",
+    "compact_latest_returns",
     "daily_return_counts",
     "ingest_returns",
     "merge_latest",
     "merge_register_changes",
     "merge_touched",
     "read_daily_counts",
+    "read_latest_returns",
     "read_raw_returns",
     "upsert_latest_returns",
 ]

@@ -10,7 +10,8 @@ input. Outputs are written so that replaying a micro-batch is harmless:
   written lives in the state store (use the RocksDB provider on clusters so
   it can exceed memory).
 * ``upsert_latest_returns`` keeps the newest return per (unit_id, period) in
-  the state store and merges each batch's changed keys into a versioned table.
+  the state store and writes each batch's changed keys; readers take the
+  newest row per key over a periodic compaction and the batches after it.
 * ``daily_return_counts`` counts distinct returns and distinct units per day
   in the state store and republishes the small per-day result each trigger.
 """
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.returns import LATEST_COLUMNS, type_returns
-from ..sources.versions import committed_versions, read_version, write_version
+from ..sources.versions import committed_children
 
+LATEST_SCHEMA = (
+    "return_id string, unit_id bigint, period string, turnover decimal(20,2), exports decimal(20,2), "
+    "employees bigint, active boolean, received_at timestamp_ntz"
+)
 RAW_RETURNS_SCHEMA = (
     "return_id string, unit_id string, reporter_id string, period string, region_code string, "
     "activity_code string, turnover string, exports string, employees string, active_flag string, "
@@ -70,37 +75,73 @@ def _unpack(best: DataFrame) -> DataFrame:
 
 def merge_latest(current: DataFrame | None, changed: DataFrame) -> DataFrame:
     """Merge changed rows into a current-returns table by (unit_id, period), newest wins."""
-    if current is None:
-        return changed.select(*LATEST_COLUMNS)
-    both = current.select(*LATEST_COLUMNS).unionByName(changed.select(*LATEST_COLUMNS))
-    return _unpack(_newest(both))
+    rows = changed.select(*LATEST_COLUMNS)
+    if current is not None:
+        rows = current.select(*LATEST_COLUMNS).unionByName(rows)
+    return _unpack(_newest(rows))
 
 
 def upsert_latest_returns(
     spark: SparkSession, source: str, table_root: str, checkpoint: str, fmt: str = "parquet",
-    files_per_batch: int | None = None, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
-    """Keep a versioned table holding the current return of each (unit_id, period).
-
-    The state store keeps the newest row per key, so each micro-batch carries
-    only keys whose current return changed. Each batch publishes a new table
-    version; merging again after a replay gives the same table, because the
-    newest row per key is the same however often it is applied.
+    """Keep a table holding the current return of each (unit_id, period).
+
+    The state store keeps the newest row per key, so each micro-batch emits
+    only keys whose current return changed; the batch writes just those rows
+    under its number (rewritten whole if the batch is replayed). Because the
+    newest row per key does not depend on the order rows arrive in, the
+    table is the newest row per key over the latest compaction plus the
+    batches after it, and every ``compact_every`` batches a compaction folds
+    them into one copy. A micro-batch therefore costs its own size, not the
+    table's.
     """
     typed = type_returns(read_raw_returns(spark, source, fmt, files_per_batch))
     keyed = typed.where(F.col("unit_id").isNotNull() & F.col("period").isNotNull())
     newest = _unpack(_newest(keyed))
+    root = table_root.rstrip("/")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        current = read_version(spark, table_root) if committed_versions(spark, table_root) else None
-        write_version(merge_latest(current, batch), table_root)
+        batch.write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest_returns(spark, root, batch_id)
 
     writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now).start()
 
 
+def _current(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    """Newest row per key over the latest compaction and the committed batches after it."""
+    compactions = committed_children(spark, root, "compacted_through=")
+    if through is not None:
+        compactions = [c for c in compactions if c <= through]
+    last = compactions[-1] if compactions else -1
+    base = spark.read.parquet(f"{root}/compacted_through={last}") if compactions else None
+    batches = [
+        b for b in committed_children(spark, f"{root}/batches", "batch=")
+        if b > last and (through is None or b <= through)
+    ]
+    if not batches:
+        return base.select(*LATEST_COLUMNS) if base is not None else spark.createDataFrame([], LATEST_SCHEMA)
+    rows = (
+        spark.read.schema(LATEST_SCHEMA + ", batch int").parquet(f"{root}/batches")
+        .where(F.col("batch").isin(*batches))
+        .drop("batch")
+    )
+    return merge_latest(base, rows)
+
+
+def read_latest_returns(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current returns table kept by ``upsert_latest_returns``."""
+    return _current(spark, table_root.rstrip("/"))
+
+
+def compact_latest_returns(spark: SparkSession, table_root: str, through: int) -> None:
+    """Fold the latest compaction and the batches up to ``through`` into one copy."""
+    root = table_root.rstrip("/")
+    _current(spark, root, through).write.mode("overwrite").parquet(f"{root}/compacted_through={through}")
+
+
 class StreamGroup:
     """Several streaming queries that make up one pipeline, awaited and stopped together."""
 

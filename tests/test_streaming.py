@@ -13,6 +13,7 @@ from statframe.streaming import (
     ingest_returns,
     merge_register_changes,
     read_daily_counts,
+    read_latest_returns,
     upsert_latest_returns,
 )
 
@@ -54,10 +55,13 @@ def test_ingest_writes_each_return_once(spark, scratch_dir):
 
 def test_upsert_keeps_newest_return(spark, scratch_dir):
     def start():
-        return upsert_latest_returns(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/latest", f"{scratch_dir}/ckpt")
+        return upsert_latest_returns(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/latest", f"{scratch_dir}/ckpt",
+                                     compact_every=2)
 
-    run_rounds(spark, scratch_dir, start, [ROUND_1, ROUND_2])
-    got = sorted((r.unit_id, r.return_id) for r in read_version(spark, f"{scratch_dir}/latest").collect())
+    # a third round of one late, older return, so batches land both in and after a compaction
+    late = [("R00", "2", "x", "2021Q1", "M1A", "A1", "4.00", "0", "1", "true", "2021-04-01 08:00:00", None)]
+    run_rounds(spark, scratch_dir, start, [ROUND_1, ROUND_2, late])
+    got = sorted((r.unit_id, r.return_id) for r in read_latest_returns(spark, f"{scratch_dir}/latest").collect())
     assert got == [(1, "R3"), (2, "R2")]
 
 
