@@ -3,14 +3,14 @@
 ``apply_changes`` merges the register's change feed into a snapshot without
 replaying changes one by one: the outcome of an ordered sequence of
 "set non-null fields" changes is, per field, the value of the last applied
-change that carries one. So the merge is a handful of grouped aggregations
-keyed by unit (each reduced on the map side, so a unit with very many changes
-is never gathered into one task), plus one outer join with the snapshot.
+change that carries one. So the merge is one grouped aggregation keyed by
+unit (reduced on the map side, so a unit with very many changes is never
+gathered into one task) and one outer join with the snapshot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import completed_years
@@ -46,41 +46,70 @@ def register_age_today(spark: SparkSession, base: str) -> DataFrame:
     return open_units_on(load(spark, base, "business_register"), F.current_date())
 
 
-def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a change feed into a register snapshot.
+def _order() -> Column:
+    return F.struct(F.col("changed_at"), F.col("change_id"))
 
-    Changes take effect per unit in ``(changed_at, change_id)`` order; a
-    repeated change is harmless because every step below is idempotent. An
-    'I' creates the unit if absent and then behaves as an update; 'U' and 'D'
-    of a unit that does not exist yet are ignored. Since nothing removes a
-    unit, a change applies when the unit is in the snapshot or an 'I' for it
-    comes no later than the change itself.
+
+def change_summary(changes: DataFrame) -> DataFrame:
+    """Per unit: the first insert, the last change time, and per field the latest change carrying a value.
+
+    Every column is a minimum or a maximum, so summaries of any split of the
+    feed (micro-batches, repeated deliveries) fold into the summary of the
+    whole feed with ``fold_summaries``, in any order.
     """
-    order = F.struct(F.col("changed_at"), F.col("change_id"))
-    first_insert = (
-        changes.where(F.col("op") == "I").groupBy("unit_id").agg(F.min(order).alias("_first_insert"))
+    return changes.groupBy("unit_id").agg(
+        F.min(F.when(F.col("op") == "I", _order())).alias("_first_insert"),
+        F.max("changed_at").alias("_last_change"),
+        *[F.max(F.when(F.col(f).isNotNull(), F.struct(F.col("changed_at"), F.col("change_id"), F.col(f).alias("v")))).alias(f)
+          for f in CHANGE_FIELDS],
     )
-    in_snapshot = register.select("unit_id", F.lit(True).alias("_in_snapshot"))
-    gate = in_snapshot.join(first_insert, "unit_id", "full")
-    applied = (
-        changes.join(gate, "unit_id", "inner")
-        .where(F.coalesce(F.col("_in_snapshot"), F.lit(False)) | (order >= F.col("_first_insert")))
+
+
+def fold_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine change summaries of parts of the feed into one per unit."""
+    return summaries.groupBy("unit_id").agg(
+        F.min("_first_insert").alias("_first_insert"),
+        F.max("_last_change").alias("_last_change"),
+        *[F.max(f).alias(f) for f in CHANGE_FIELDS],
     )
-    latest_field = [
-        F.max(F.when(F.col(f).isNotNull(), F.struct(F.col("changed_at"), F.col("change_id"), F.col(f).alias("v")))).alias(f)
-        for f in CHANGE_FIELDS
-    ]
-    per_unit = applied.groupBy("unit_id").agg(F.max("changed_at").alias("_last_change"), *latest_field)
-    merged = register.alias("r").join(per_unit.alias("c"), "unit_id", "full")
-
-    def pick(f: str):
+
+
+def apply_summary(register: DataFrame, summary: DataFrame) -> DataFrame:
+    """The register with a change summary applied (see ``apply_changes``)."""
+    marked = register.select(*REGISTER_COLUMNS, F.lit(True).alias("_in_snapshot"))
+    merged = marked.alias("r").join(summary.alias("c"), "unit_id", "full")
+    in_snapshot = F.coalesce(F.col("r._in_snapshot"), F.lit(False))
+    inserted = F.col("c._first_insert").isNotNull()
+
+    def applied(f: str) -> Column:
+        change = F.col(f"c.{f}")
+        at = F.struct(change.getField("changed_at"), change.getField("change_id"))
+        return change.isNotNull() & (in_snapshot | (at >= F.col("c._first_insert")))
+
+    def pick(f: str) -> Column:
         if f in CHANGE_FIELDS:
-            return F.coalesce(F.col(f"c.{f}.v"), F.col(f"r.{f}")).alias(f)
+            return F.when(applied(f), F.col(f"c.{f}.v")).otherwise(F.col(f"r.{f}")).alias(f)
         if f == "updated_at":
-            return F.coalesce(F.col("c._last_change"), F.col("r.updated_at")).alias(f)
+            return F.coalesce(F.when(in_snapshot | inserted, F.col("c._last_change")), F.col("r.updated_at")).alias(f)
         return F.col(f"r.{f}").alias(f)
 
-    return merged.select(F.col("unit_id"), *[pick(f) for f in REGISTER_COLUMNS if f != "unit_id"])
+    kept = merged.where(in_snapshot | inserted)
+    return kept.select(F.col("unit_id"), *[pick(f) for f in REGISTER_COLUMNS if f != "unit_id"])
+
+
+def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge a change feed into a register snapshot.
+
+    Changes take effect per unit in ``(changed_at, change_id)`` order; a
+    repeated change is harmless. An 'I' creates the unit if absent and then
+    behaves as an update; 'U' and 'D' of a unit that does not exist yet are
+    ignored. Nothing removes a unit, so a change applies when the unit is in
+    the snapshot or an 'I' for it comes no later than the change. Hence for
+    each field the latest change carrying a value is applied exactly when
+    that condition holds for it, and earlier changes never matter: one
+    grouping per unit (reduced map-side) and one join with the snapshot.
+    """
+    return apply_summary(register, change_summary(changes))
 
 
 def register_apply_changes(spark: SparkSession, base: str) -> DataFrame:

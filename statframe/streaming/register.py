@@ -1,21 +1,23 @@
-"""Streaming merge of the register change feed into a versioned register table.
+"""Streaming merge of the register change feed into the register.
 
 Changes arrive as files in any order, possibly repeated. Each micro-batch
-appends its changes to a change store (under its batch number, rewritten
-whole on replay) and republishes the register with only the units it touched
-recomputed from their snapshot row and *all* their stored changes. Because
-the merge of a unit depends only on its full set of changes, ordered by
-``(changed_at, change_id)``, arrival order and repeats do not matter, and a
-replayed batch produces the same table.
+writes only the change summary of its own rows (per unit: the first insert,
+the last change time and, per field, the latest change carrying a value),
+under its batch number and rewritten whole on replay. Summaries fold by
+minimum and maximum, so they combine correctly whatever order the changes
+arrived in; the register is the snapshot with the folded summary applied,
+and every few batches the summaries are folded into one compacted copy. A
+micro-batch therefore costs its own size, not the register's.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.register import REGISTER_COLUMNS, apply_changes
-from ..sources.versions import committed_versions, read_version, write_version
+from ..plans.register import apply_summary, change_summary, fold_summaries
+from ..sources.versions import committed_children
 
 CHANGES_SCHEMA = (
     "change_id bigint, unit_id bigint, op string, changed_at timestamp_ntz, unit_name string, "
@@ -23,36 +25,56 @@ CHANGES_SCHEMA = (
 )
 
 
-def merge_touched(snapshot: DataFrame, current: DataFrame, changes: DataFrame, touched: DataFrame) -> DataFrame:
-    """The register with the ``touched`` units recomputed from the snapshot and all their changes."""
-    keys = touched.select("unit_id").distinct()
-    base = snapshot.join(keys, "unit_id", "left_semi")
-    their_changes = changes.join(keys, "unit_id", "left_semi")
-    recomputed = apply_changes(base, their_changes)
-    untouched = current.join(keys, "unit_id", "left_anti")
-    return untouched.select(*REGISTER_COLUMNS).unionByName(recomputed.select(*REGISTER_COLUMNS))
-
-
 def merge_register_changes(
-    spark: SparkSession, snapshot_location: str, source: str, table_root: str, checkpoint: str,
-    fmt: str = "parquet", files_per_batch: int | None = None, available_now: bool = True,
+    spark: SparkSession, source: str, table_root: str, checkpoint: str, fmt: str = "parquet",
+    files_per_batch: int | None = None, available_now: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
-    """Keep ``table_root`` equal to the snapshot merged with every change received so far."""
+    """Keep the change summaries under ``table_root`` current as change files arrive."""
     stream = spark.readStream.format(fmt).schema(CHANGES_SCHEMA)
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
     changes = stream.load(source)
-    store = f"{table_root.rstrip('/')}_changes"
+    root = table_root.rstrip("/")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        snapshot = spark.read.parquet(snapshot_location)
-        current = read_version(spark, table_root) if committed_versions(spark, table_root) else snapshot
-        all_changes = spark.read.schema(CHANGES_SCHEMA + ", batch int").parquet(store).drop("batch")
-        write_version(merge_touched(snapshot, current, all_changes, batch), table_root)
+        change_summary(batch).write.mode("overwrite").parquet(f"{root}/summaries/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_register_summaries(spark, root, batch_id)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def _folded(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    compactions = committed_children(spark, root, "summary_through=")
+    if through is not None:
+        compactions = [c for c in compactions if c <= through]
+    last = compactions[-1] if compactions else -1
+    parts = []
+    if compactions:
+        parts.append(spark.read.parquet(f"{root}/summary_through={last}"))
+    batches = [
+        b for b in committed_children(spark, f"{root}/summaries", "batch=")
+        if b > last and (through is None or b <= through)
+    ]
+    if batches:
+        rows = spark.read.parquet(f"{root}/summaries").where(F.col("batch").isin(*batches)).drop("batch")
+        parts.append(rows)
+    if not parts:
+        return change_summary(spark.createDataFrame([], CHANGES_SCHEMA))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return fold_summaries(out)
+
+
+def read_register(spark: SparkSession, snapshot_location: str, table_root: str) -> DataFrame:
+    """The register snapshot with every change received so far applied."""
+    return apply_summary(spark.read.parquet(snapshot_location), _folded(spark, table_root.rstrip("/")))
+
+
+def compact_register_summaries(spark: SparkSession, table_root: str, through: int) -> None:
+    """Fold the latest compaction and the batch summaries up to ``through`` into one copy."""
+    root = table_root.rstrip("/")
+    _folded(spark, root, through).write.mode("overwrite").parquet(f"{root}/summary_through={through}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from statframe.sources import read_version
 from statframe.streaming import (
     RAW_RETURNS_SCHEMA,
     CHANGES_SCHEMA,
@@ -14,6 +13,7 @@ from statframe.streaming import (
     merge_register_changes,
     read_daily_counts,
     read_latest_returns,
+    read_register,
     upsert_latest_returns,
 )
 
@@ -87,8 +87,9 @@ def test_register_merge_is_order_free(spark, scratch_dir):
                (2, 1, "U", t(2025, 3, 1), "New", None, None, None, None, None)]
 
     def start():
-        return merge_register_changes(spark, snapshot, f"{scratch_dir}/inbox", f"{scratch_dir}/register", f"{scratch_dir}/ckpt")
+        return merge_register_changes(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/register", f"{scratch_dir}/ckpt",
+                                      compact_every=1)
 
     run_rounds(spark, scratch_dir, start, [later, earlier], CHANGES_SCHEMA)
-    row = read_version(spark, f"{scratch_dir}/register").collect()[0]
+    row = read_register(spark, snapshot, f"{scratch_dir}/register").collect()[0]
     assert (row.unit_name, row.region_code, row.updated_at) == ("New", "M2A", t(2025, 3, 1))
