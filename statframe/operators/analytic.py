@@ -20,10 +20,16 @@ from .aggregates import aggregate_function
 from .order_stats import rank_within
 
 
-def window(partition_by: Sequence[str], order_by: Sequence[Column | str] = (), rows=None, range_=None):
+def _tie_breakers(ds: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> list[Column]:
+    """Identifiers not already partitioning or ordering, so row frames are deterministic under ties."""
+    used = set(partition_by) | {o for o in order_by if isinstance(o, str)}
+    return [col(i) for i in identifiers(ds) if i not in used]
+
+
+def window(partition_by: Sequence[str], order_by: Sequence[Column | str] = (), rows=None, range_=None, ties=()):
     w = Window.partitionBy(*[col(p) for p in partition_by])
     if order_by:
-        w = w.orderBy(*[col(o) if isinstance(o, str) else o for o in order_by])
+        w = w.orderBy(*[col(o) if isinstance(o, str) else o for o in order_by], *(ties if range_ is None else ()))
     if rows is not None:
         lo, hi = rows
         w = w.rowsBetween(Window.unboundedPreceding if lo is None else lo, Window.unboundedFollowing if hi is None else hi)
@@ -54,8 +60,11 @@ def analytic(
     rows: tuple | None = None,
     range_: tuple | None = None,
 ) -> DataFrame:
-    """Apply an aggregate (or ``first_value``/``last_value``) over a frame to every measure."""
-    w = window(partition_by, order_by, rows, range_)
+    """Apply an aggregate (or ``first_value``/``last_value``) over a frame to every measure.
+
+    With a row frame, the remaining identifiers break ties in the ordering.
+    """
+    w = window(partition_by, order_by, rows, range_, _tie_breakers(ds, partition_by, order_by))
     exprs = {}
     for m in measures(ds):
         c = col(m)
@@ -71,13 +80,18 @@ def analytic(
     return _apply(ds, exprs)
 
 
+def _ordered_window(ds: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]):
+    order = [col(o) if isinstance(o, str) else o for o in order_by]
+    return Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*order, *_tie_breakers(ds, partition_by, order_by))
+
+
 def lag(ds: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], n: int = 1, default=None) -> DataFrame:
-    w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*[col(o) if isinstance(o, str) else o for o in order_by])
+    w = _ordered_window(ds, partition_by, order_by)
     return _apply(ds, {m: F.lag(col(m), n, default).over(w) for m in measures(ds)})
 
 
 def lead(ds: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], n: int = 1, default=None) -> DataFrame:
-    w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*[col(o) if isinstance(o, str) else o for o in order_by])
+    w = _ordered_window(ds, partition_by, order_by)
     return _apply(ds, {m: F.lead(col(m), n, default).over(w) for m in measures(ds)})
 
 

@@ -369,3 +369,13 @@ def test_fill_keeps_compact_quarter_notation(spark):
                   identifiers=["k", "t"])
     assert rows(fill_time_series(q, "t", "single")) == [("x", "2021Q1", 1), ("x", "2021Q2", None), ("x", "2021Q3", None),
                                                         ("x", "2021Q4", 4)]
+
+
+def test_row_frames_break_ties_by_identifiers(spark):
+    df = set_roles(spark.createDataFrame([("g", 3, 1.0, 30), ("g", 1, 1.0, 10), ("g", 2, 1.0, 20)],
+                                         "grp string, id long, o double, v long"),
+                   identifiers=["grp", "id"], attributes=["o"])
+    prev = lag(df, ["grp"], ["o"])
+    assert rows(prev, ["id", "v"]) == [(1, None), (2, 10), (3, 20)]
+    running = analytic(df, "sum", ["grp"], ["o"], rows=(None, 0))
+    assert rows(running, ["id", "v"]) == [(1, 10), (2, 30), (3, 60)]
