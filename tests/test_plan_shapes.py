@@ -56,3 +56,9 @@ def test_columns_are_pruned(spark, tables):
     df = observations.obs_flow_to_stock(spark, os.path.join(tables, "sf0.01"))
     schema = df._jdf.queryExecution().executedPlan().toString()
     assert "obs_status" not in schema and "unit_mult" not in schema
+
+
+@pytest.mark.parametrize("name", ["returns_latest", "obs_latest", "register_apply_changes", "returns_key_violations"])
+def test_hot_keys_are_reduced_before_the_shuffle(spark, tables, name):
+    text = plan_text(PLANS[name](spark, os.path.join(tables, "sf0.01")))
+    assert "partial_" in text, name

@@ -158,3 +158,18 @@ def test_instr_and_age(spark):
         [(dt.date(2000, 2, 29), dt.date(2021, 2, 28)), (dt.date(2000, 2, 29), dt.date(2021, 3, 1)),
          (dt.date(2000, 5, 5), dt.date(2021, 5, 5))], "b date, d date")
     assert [r[0] for r in ages.select(completed_years("b", "d")).collect()] == [20, 21, 21]
+
+
+def test_latest_with_one_hot_unit_quarter(spark):
+    # made-up resubmissions: one unit-quarter filed 500 times, plus copies of each row
+    rows = []
+    for i in range(500):
+        stamp = f"2021-04-{1 + i % 28:02d} {i % 24:02d}:00:00"
+        rows.append((f"R{i:05d}", "7", "x", "2021Q1", "M1A", "A1", f"{i}.00", "0", "1", "true", stamp, None))
+    rows += rows[:50]
+    rows.append(("S1", "8", "x", "2021Q1", "M1A", "A1", "1.00", "0", "1", "true", "2021-04-01 00:00:00", None))
+    latest = latest_returns(type_returns(raw_rows(spark, rows)))
+    got = {(r.unit_id, r.period): r.return_id for r in latest.collect()}
+    hot = [r for r in rows if r[1] == "7"]
+    newest = max(hot, key=lambda r: (r[10], r[0]))
+    assert got == {(7, "2021Q1"): newest[0], (8, "2021Q1"): "S1"}
