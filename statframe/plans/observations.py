@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import MONTHS_PER_PERIOD, period_freq, period_index
+from ..functions import MONTHS_PER_PERIOD, period_index
 from ..operators import (
     add,
     check,
@@ -213,10 +213,17 @@ def obs_release_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Period notations of published series: a year, a dashed quarter or a month.
+PUBLISHED_PERIOD_TEXT = {"A": r"^[0-9]{4}$", "Q": r"^[0-9]{4}-Q[1-4]$", "M": r"^[0-9]{4}-(0[1-9]|1[0-2])$"}
+
+
 def obs_period_indicator(spark: SparkSession, base: str) -> DataFrame:
     """Frequency read from each period string, checked against the declared frequency."""
     obs = load(spark, base, "series_obs").select("series_key", "time_period", "freq").dropDuplicates(["series_key", "time_period"])
-    pf = period_freq(F.col("time_period"))
+    tp = F.col("time_period")
+    pf = None
+    for code, pattern in PUBLISHED_PERIOD_TEXT.items():
+        pf = F.when(tp.rlike(pattern), F.lit(code)) if pf is None else pf.when(tp.rlike(pattern), F.lit(code))
     return obs.select("series_key", "time_period", "freq", pf.alias("period_freq"),
                       F.coalesce(pf == F.col("freq"), F.lit(False)).alias("freq_ok"))
 
