@@ -503,6 +503,16 @@ def obs_area_hierarchy_check(spark: SparkSession, base: str) -> DataFrame:
                       "errorcode", "errorlevel")
 
 
+def obs_area_hierarchy_always_zero(spark: SparkSession, base: str) -> DataFrame:
+    """Area hierarchy check in always_zero mode: every rule for every group, missing codes counted as 0."""
+    rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_AREA")
+    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("ref_area").isin(*_codes(rules)))
+    out = check_hierarchy(_hier_input(latest), rules, "ref_area", mode="always_zero", output="all",
+                          tolerance=BALANCE_TOLERANCE)
+    return out.select("dataflow", "activity", "indicator", "time_period", "ruleid", "bool_var", "imbalance",
+                      "errorcode", "errorlevel")
+
+
 def obs_activity_hierarchy_invalid(spark: SparkSession, base: str) -> DataFrame:
     """Activity hierarchy check, partial_zero mode, failing rules only."""
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_ACTIVITY")

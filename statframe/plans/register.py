@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import completed_years
 from ..operators import keep, rename
-from ..roles import set_roles
+from ..roles import key_violations, set_roles
 from .tables import load
 
 REGISTER_COLUMNS = (
@@ -112,6 +112,12 @@ def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_summary(register, change_summary(changes))
 
 
+def register_changes_key_check(spark: SparkSession, base: str) -> DataFrame:
+    """Change ids delivered more than once (or null): the feed's identifier checked as a key."""
+    changes = set_roles(load(spark, base, "register_changes").select("change_id"), identifiers=["change_id"])
+    return key_violations(changes)
+
+
 def register_apply_changes(spark: SparkSession, base: str) -> DataFrame:
     """The register after merging its change feed."""
     return apply_changes(load(spark, base, "business_register"), load(spark, base, "register_changes"))
