@@ -36,3 +36,13 @@ def test_plan_matches_sql(spark, tables, name, folder):
     base = os.path.join(tables, folder)
     con = duck(base)
     assert_same(PLANS[name](spark, base), con, oracle_queries()[name], f"{name}@{folder}")
+
+
+# only the largest tables hold monthly series
+MONTHLY = ["obs_range_window", "obs_half_year_totals", "obs_year_on_year", "obs_fill_all"]
+
+
+@pytest.mark.parametrize("name", MONTHLY)
+def test_monthly_plans_match_sql(spark, tables, name):
+    base = os.path.join(tables, "sf0.1")
+    assert_same(PLANS[name](spark, base), duck(base), oracle_queries()[name], f"{name}@sf0.1")
