@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..roles import IDENTIFIER, MEASURE, as_role, col, identifiers, measures, roles
 from .aggregates import aggregate_function
-from .order_stats import rank_within
+from .order_stats import null_safe_join, rank_within
 
 
 def _tie_breakers(ds: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> list[Column]:
@@ -103,9 +103,23 @@ def rank(ds: DataFrame, partition_by: Sequence[str], value: str, name: str = "ra
 
 
 def ratio_to_report(ds: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Each measure's share of its partition's total; null for a zero or null total."""
-    w = Window.partitionBy(*[col(p) for p in partition_by])
-    exprs = {m: F.try_divide(col(m).cast("double"), F.sum(col(m).cast("double")).over(w)) for m in measures(ds)}
-    out = _apply(ds, exprs)
-    keep = [as_role(col(i), i, IDENTIFIER) for i in identifiers(ds)] + [as_role(col(m), m, MEASURE) for m in measures(ds)]
-    return out.select(*keep)
+    """Each measure's share of its partition's total; null for a zero or null total.
+
+    Totals come from a grouping (reduced map-side) joined back on the
+    partition keys, null keys matching null keys, so a very large partition
+    is never gathered into one task; adaptive execution broadcasts the totals
+    when they are small and splits skewed join partitions when they are not.
+    """
+    ms = measures(ds)
+    totals = [F.sum(col(m).cast("double")).alias(f"_total{i}") for i, m in enumerate(ms)]
+    if partition_by:
+        sums = ds.groupBy(*[col(p) for p in partition_by]).agg(*totals)
+        joined = null_safe_join(ds, sums, list(partition_by))
+    else:
+        # a single grand total: one row, joined on a constant key
+        sums = ds.agg(*totals).withColumn("_all", F.lit(0))
+        joined = ds.withColumn("_all", F.lit(0)).join(F.broadcast(sums), "_all")
+    return joined.select(
+        *[as_role(col(i), i, IDENTIFIER) for i in identifiers(ds)],
+        *[as_role(F.try_divide(col(m).cast("double"), F.col(f"_total{i}")), m, MEASURE) for i, m in enumerate(ms)],
+    )

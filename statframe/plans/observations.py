@@ -466,11 +466,7 @@ def obs_stock_to_flow(spark: SparkSession, base: str) -> DataFrame:
 
 
 def obs_ratio_to_report(spark: SparkSession, base: str) -> DataFrame:
-    """Each region's share of the sum over the twelve lowest-level regions.
-
-    A partition is one (dataflow, activity, indicator, period) cell over at
-    most twelve regions, so a window is the cheapest plan.
-    """
+    """Each region's share of the sum over the twelve lowest-level regions."""
     cols = ("dataflow", "ref_area", "activity", "indicator", "obs_value")
     rows = latest_from(spark, base, cols, F.col("ref_area").isin(*REGIONS)).select(*OBS_IDENTIFIERS, "obs_value")
     ds = set_roles(rows, identifiers=OBS_IDENTIFIERS, measures=["obs_value"])
