@@ -192,6 +192,9 @@ def check_hierarchy(
     value = value or measures(ds)[0]
     groups = [i for i in identifiers(ds) if i != component]
     spark = ds.sparkSession
+    if mode.startswith("always"):
+        # the input feeds both the sums and the list of groups: write it once
+        ds = cut_lineage(ds.select(*[col(g) for g in groups], col(component), col(value)), "hierarchy-check-input")
     sums = _rule_sums(ds, component, value, groups, _edges(spark, rules))
     if mode.startswith("always"):
         all_rules = F.array(*[F.lit(r.ruleid) for r in rules])
