@@ -160,3 +160,12 @@ def test_empty_or_invalid_job_files_are_rejected():
         Job.from_json("")
     with pytest.raises(JobError):
         Job.from_json('{"inputs": [{"name": "a"}], "outputs": []}')
+
+
+def test_csv_round_trip_of_a_dirty_table(spark, tables, scratch_dir):
+    src = spark.read.parquet(os.path.join(tables, "odd", "unit_returns.parquet"))
+    write_csv(src, f"{scratch_dir}/returns_csv")
+    back = read_csv(spark, f"{scratch_dir}/returns_csv")
+    assert back.columns == src.columns
+    expected = src.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in src.columns])
+    assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
