@@ -1,7 +1,17 @@
 """Batch jobs: a job file names inputs, steps and outputs; a run writes an audit trail."""
 
 from .model import FORMATS, Input, Job, JobError, Output, Step, validate
-from .runner import AUDIT_SCHEMA, RunResult, append_audit, apply_step, load_input, profile, run_job
+from .runner import (
+    AUDIT_SCHEMA,
+    RunResult,
+    append_audit,
+    apply_step,
+    load_input,
+    profile,
+    read_job_file,
+    run_job,
+    run_job_file,
+)
 
 __all__ = [
     "AUDIT_SCHEMA",
@@ -16,6 +26,8 @@ __all__ = [
     "apply_step",
     "load_input",
     "profile",
+    "read_job_file",
     "run_job",
+    "run_job_file",
     "validate",
 ]

@@ -169,3 +169,15 @@ def test_csv_round_trip_of_a_dirty_table(spark, tables, scratch_dir):
     assert back.columns == src.columns
     expected = src.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in src.columns])
     assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
+
+
+def test_job_file_from_the_command_line(spark, scratch_dir, capsys):
+    from statframe.jobs.__main__ import main
+
+    csv = write_text(f"{scratch_dir}/in/parts.csv", "id;label;size\n1;a;3\n2;b;12\n")
+    job_file = write_text(f"{scratch_dir}/job.json", json.dumps(_job(scratch_dir, csv)))
+    assert main([job_file, "--audit", f"{scratch_dir}/audit"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
+    assert "write" in capsys.readouterr().out
+    with pytest.raises(JobError):
+        main([write_text(f"{scratch_dir}/empty.json", "")])
