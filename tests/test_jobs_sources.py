@@ -181,3 +181,9 @@ def test_job_file_from_the_command_line(spark, scratch_dir, capsys):
     assert "write" in capsys.readouterr().out
     with pytest.raises(JobError):
         main([write_text(f"{scratch_dir}/empty.json", "")])
+
+
+def test_scripts_are_refused_rather_than_ignored(scratch_dir):
+    job = _job(scratch_dir, f"{scratch_dir}/in.csv", script="ds_out := ds1;")
+    with pytest.raises(JobError, match="steps"):
+        Job.from_dict(job)
