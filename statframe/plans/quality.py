@@ -54,7 +54,7 @@ def classify_returns(typed: DataFrame, register: DataFrame) -> DataFrame:
     known = register.select("unit_id").distinct().select("unit_id", F.lit(True).alias("_known"))
     distinct = distinct_returns(typed)
     # rows without a unit cannot match; keeping them out of the join keeps a null key from piling into one task
-    with_unit = distinct.where(F.col("unit_id").isNotNull()).join(known, "unit_id", "left")
+    with_unit = distinct.where(F.col("unit_id").isNotNull()).join(known, "unit_id", "left").select(*distinct.columns, "_known")
     without_unit = distinct.where(F.col("unit_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
     rows = with_unit.unionByName(without_unit)
     reason = (

@@ -173,3 +173,13 @@ def test_latest_with_one_hot_unit_quarter(spark):
     hot = [r for r in rows if r[1] == "7"]
     newest = max(hot, key=lambda r: (r[10], r[0]))
     assert got == {(7, "2021Q1"): newest[0], (8, "2021Q1"): "S1"}
+
+
+def test_valid_returns_keep_the_typed_layout(spark):
+    rows = [("R1", "1", "x", "2021Q1", None, None, "1", None, None, None, "2021-04-01 00:00:00", None)]
+    typed = type_returns(raw_rows(spark, rows))
+    register = spark.createDataFrame([(1,)], "unit_id long")
+    from statframe.plans.quality import classify_raw_returns, valid_returns
+
+    valid = valid_returns(classify_raw_returns(raw_rows(spark, rows), register))
+    assert valid.columns == typed.columns and valid.count() == 1
