@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import period_index
 from ..operators import hierarchy, load_hierarchy
 from ..roles import set_roles
 from .returns import EXTRA_REGIO, REGIONS, inner_from, latest_from
@@ -34,6 +33,11 @@ def _quarter_of_text(q: str) -> int:
     return int(q[:4]) * 4 + int(q[-1]) - 1
 
 
+def _quarter_of_code(period: Column) -> Column:
+    """Quarter number of a normalised 'yyyyQn' code, without pattern matching."""
+    return _quarter_number(F.substring(period, 1, 4).cast("int"), F.substring(period, 6, 1).cast("int"))
+
+
 def _quarter_of_date(d: Column) -> Column:
     return _quarter_number(F.year(d), F.quarter(d))
 
@@ -92,7 +96,7 @@ def carry_forward_imputation(spark: SparkSession, base: str) -> DataFrame:
         .select("unit_id", "period", F.lit(False).alias("_frame"), "turnover")
     )
     stacked = frame.withColumn("turnover", F.lit(None).cast("decimal(20,2)")).unionByName(reported)
-    q = period_index(F.col("period"))
+    q = _quarter_of_code(F.col("period"))
     by_unit = Window.partitionBy("unit_id").orderBy(q)
     same = by_unit.rangeBetween(0, 0)
     before = by_unit.rangeBetween(Window.unboundedPreceding, -1)
