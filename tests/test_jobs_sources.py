@@ -187,3 +187,13 @@ def test_scripts_are_refused_rather_than_ignored(scratch_dir):
     job = _job(scratch_dir, f"{scratch_dir}/in.csv", script="ds_out := ds1;")
     with pytest.raises(JobError, match="steps"):
         Job.from_dict(job)
+
+
+def test_analysis_from_the_command_line(spark, tables, scratch_dir, capsys):
+    from statframe.plans.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "returns_latest:" in listed and "obs_latest:" in listed
+    assert main(["register_projection", os.path.join(tables, "odd"), f"{scratch_dir}/proj"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/proj").columns == ["unit_id", "name", "activity_code", "region_code", "employees"]

@@ -2,36 +2,21 @@
 
 from __future__ import annotations
 
-import inspect
 import os
 
 import pytest
 
-from statframe.plans import observations, quality, register, returns, survey
+from statframe.plans import observations, returns
+from statframe.plans.catalog import analyses
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-MODULES = (returns, observations, register, survey, quality)
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def library_plans():
-    out = {}
-    for m in MODULES:
-        for name in dir(m):
-            fn = getattr(m, name)
-            if not inspect.isfunction(fn) or fn.__module__ != m.__name__ or name.startswith("_"):
-                continue
-            params = inspect.signature(fn).parameters.values()
-            required = [p.name for p in params if p.default is inspect.Parameter.empty]
-            if required == ["spark", "base"] and name not in ("latest_from", "typed_from", "inner_from"):
-                out[name] = fn
-    return out
-
-
-PLANS = library_plans()
+PLANS = analyses()
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))
