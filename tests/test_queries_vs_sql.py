@@ -6,28 +6,16 @@ import os
 
 import pytest
 
-from statframe.plans import observations, quality, register, returns, survey
+from statframe.plans.catalog import analyses
 from statframe.plans.oracle import oracle_queries
 
 from .compare import assert_same, duck
 
-MODULES = (returns, observations, register, survey, quality)
-# plans checked another way
-SKIP: set[str] = set()
+PLANS = {name: fn for name, fn in analyses().items() if name in oracle_queries()}
 
 
-def plan_functions() -> dict:
-    out = {}
-    sql = oracle_queries()
-    for m in MODULES:
-        for name in sql:
-            fn = getattr(m, name, None)
-            if callable(fn) and name not in SKIP:
-                out[name] = fn
-    return out
-
-
-PLANS = plan_functions()
+def test_every_sql_file_belongs_to_an_analysis():
+    assert set(oracle_queries()) == set(PLANS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
