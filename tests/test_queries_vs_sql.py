@@ -18,7 +18,8 @@ def test_every_sql_file_belongs_to_an_analysis():
     assert set(oracle_queries()) == set(PLANS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+# sf0.001 holds only annual series, so it also covers analyses with empty inputs
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PLANS))
 def test_plan_matches_sql(spark, tables, name, folder):
     base = os.path.join(tables, folder)
