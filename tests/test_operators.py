@@ -386,3 +386,28 @@ def test_ratio_to_report_with_null_keys_and_grand_total(spark):
                                          "g string, id long, v double"), identifiers=["g", "id"])
     assert rows(ratio_to_report(df, ["g"])) == [("a", 1, 0.25), ("a", 2, 0.75), (None, 3, 1.0), (None, 4, 0.0)]
     assert rows(ratio_to_report(df, []), ["id", "v"]) == [(1, 1 / 6), (2, 0.5), (3, 1 / 3), (4, 0.0)]
+
+
+def test_cross_join_with_condition_and_combined_projection(spark, a):
+    from statframe.operators import cross_join, keep_drop_rename
+
+    limits = set_roles(spark.createDataFrame([("lo", 15), ("hi", 25)], "band string, cap long"), identifiers=["band"])
+    under = cross_join(keep(a, "m1"), limits, F.col("m1") < F.col("cap"))
+    assert rows(under, ["area", "year", "band"]) == [("N", 2020, "hi"), ("N", 2020, "lo"), ("N", 2021, "hi")]
+    assert identifiers(under) == ["area", "year", "band"]
+    out = keep_drop_rename(a, keep_=["m1", "m2"], drop_=["m2"], rename_={"m1": "value"})
+    assert out.columns == ["area", "year", "value"] and roles(out)["value"] == MEASURE
+
+
+def test_annual_aggregation_and_period_indicator(spark, monthly):
+    from statframe.operators import period_indicator
+
+    assert rows(time_agg(monthly, "t", "A")) == [("A", "2020", 4), ("B", "2020", 4)]
+    flagged = period_indicator(monthly, "t")
+    assert {r.period_freq for r in flagged.collect()} == {"M"}
+
+
+def test_check_returns_failing_rows_only(a):
+    cond = compare(member(a, "m1"), 25, "<")
+    out = check(cond, errorcode="TOO_BIG", errorlevel=2, output="invalid")
+    assert rows(out) == [("S", 2020, "TOO_BIG", 2)]
