@@ -411,3 +411,13 @@ def test_check_returns_failing_rows_only(a):
     cond = compare(member(a, "m1"), 25, "<")
     out = check(cond, errorcode="TOO_BIG", errorlevel=2, output="invalid")
     assert rows(out) == [("S", 2020, "TOO_BIG", 2)]
+
+
+def test_exists_in_retains_and_range_frames(spark, a, b, monthly):
+    assert rows(exists_in(a, b, retain="true")) == [("N", 2020, True), ("N", 2021, True)]
+    assert rows(exists_in(a, b, retain="false")) == [("S", 2020, False)]
+    idx = F.expr("cast(substr(t, 1, 4) as int) * 12 + cast(substr(t, 6, 2) as int)")
+    within_two_months = analytic(monthly, "sum", ["k"], [idx], range_=(-1, 0))
+    assert rows(within_two_months) == [("A", "2020-01", 2), ("A", "2020-02", 7), ("A", "2020-04", -3), ("B", "2020-02", 4)]
+    med = analytic(monthly, "median", ["k"])
+    assert rows(med) == [("A", "2020-01", 2.0), ("A", "2020-02", 2.0), ("A", "2020-04", 2.0), ("B", "2020-02", 4.0)]
