@@ -421,3 +421,12 @@ def test_exists_in_retains_and_range_frames(spark, a, b, monthly):
     assert rows(within_two_months) == [("A", "2020-01", 2), ("A", "2020-02", 7), ("A", "2020-04", -3), ("B", "2020-02", 4)]
     med = analytic(monthly, "median", ["k"])
     assert rows(med) == [("A", "2020-01", 2.0), ("A", "2020-02", 2.0), ("A", "2020-04", 2.0), ("B", "2020-02", 4.0)]
+
+
+def test_hierarchy_all_output_prefers_computed_parents(hier):
+    out = hierarchy(hier, RULES, "code", mode="non_null", output="all")
+    got = {(r.year, r.code): r.v for r in out.collect()}
+    assert got[(2020, "ALL")] == 45 and got[(2020, "MAIN")] == 40
+    assert got[(2021, "MAIN")] == 20 and got[(2021, "N")] == 20
+    full = check_hierarchy(hier, RULES, "code", mode="non_null", output="all_measures")
+    assert rows(full, ["year", "ruleid", "v", "bool_var"]) == [(2020, "R_ALL", 50, False), (2020, "R_MAIN", 40, True)]
