@@ -197,3 +197,21 @@ def test_analysis_from_the_command_line(spark, tables, scratch_dir, capsys):
     assert "returns_latest:" in listed and "obs_latest:" in listed
     assert main(["register_projection", os.path.join(tables, "odd"), f"{scratch_dir}/proj"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/proj").columns == ["unit_id", "name", "activity_code", "region_code", "employees"]
+
+
+def test_persisted_step_feeds_two_outputs_and_is_released(spark, scratch_dir):
+    csv = write_text(f"{scratch_dir}/in/parts.csv", "id;label;size\n1;a;3\n2;b;12\n3;c;7\n")
+    job = Job.from_dict({
+        "inputs": [{"name": "ds1", "format": "csv", "location": csv}],
+        "steps": [
+            {"name": "typed", "sql": "SELECT id, label, CAST(size AS INT) AS size FROM ds1", "persist": True},
+            {"name": "small", "sql": "SELECT * FROM typed WHERE size < 10"},
+            {"name": "large", "sql": "SELECT * FROM typed WHERE size >= 10"},
+        ],
+        "outputs": [{"name": "small", "location": f"{scratch_dir}/small"},
+                    {"name": "large", "location": f"{scratch_dir}/large"}],
+    })
+    result = run_job(spark, job)
+    assert spark.read.parquet(f"{scratch_dir}/small").count() == 2
+    assert spark.read.parquet(f"{scratch_dir}/large").count() == 1
+    assert not result.bindings["typed"].storageLevel.useMemory
