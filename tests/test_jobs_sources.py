@@ -215,3 +215,13 @@ def test_persisted_step_feeds_two_outputs_and_is_released(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/small").count() == 2
     assert spark.read.parquet(f"{scratch_dir}/large").count() == 1
     assert not result.bindings["typed"].storageLevel.useMemory
+
+
+def test_partitioned_jdbc_read_of_a_query(spark):
+    url = "jdbc:derby:memory:jdbc_parts;create=true"
+    df = spark.createDataFrame([(i, f"c{i % 3}") for i in range(1, 101)], "id long, code string")
+    df.write.format("jdbc").option("url", url).option("dbtable", "t").option("driver", DERBY).mode("overwrite").save()
+    out = read_jdbc(spark, url, None, 'SELECT "id", "code" FROM t WHERE "id" > 10', driver=DERBY,
+                    partitionColumn="id", lowerBound=1, upperBound=100, numPartitions=4)
+    assert out.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in out.collect()) == list(range(11, 101))
