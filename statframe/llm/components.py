@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from .storage import save
 
 
+def _root(parent: dict, x):
+    while parent.setdefault(x, x) != x:
+        parent[x] = parent[parent[x]]
+        x = parent[x]
+    return x
+
+
+def joined(parent: dict, a, b) -> bool:
+    """Whether the union-find dictionary has ``a`` and ``b`` in one set."""
+    return _root(parent, a) == _root(parent, b)
+
+
 def local_union(parent: dict, a, b) -> bool:
-    """Union-find step on a dictionary; True if ``a`` and ``b`` weren't joined yet."""
-    roots = []
-    for x in (a, b):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        roots.append(x)
-    low, high = min(roots), max(roots)
-    parent[high] = low
-    return low != high
+    """Join the sets of ``a`` and ``b``; True if they were apart."""
+    a, b = _root(parent, a), _root(parent, b)
+    parent[max(a, b)] = min(a, b)
+    return a != b
 
 
 def connected_components(links: DataFrame) -> DataFrame:

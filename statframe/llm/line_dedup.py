@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, joined, local_union
 from .storage import save
 
 SHINGLE, THRESHOLD = 5, 0.8
@@ -35,22 +35,26 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def signatures(lines: list[str], shingle: int = SHINGLE) -> np.ndarray:
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of all lines, and how many each line has. A line shorter than a shingle is one."""
+    counts = np.array([max(1, len(line) - SHINGLE + 1) for line in lines], dtype=np.int64)
+    text = np.frombuffer("".join(line.ljust(SHINGLE, "\0") for line in lines).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    code = np.zeros(max(0, len(text) - SHINGLE + 1), dtype=np.uint64)
+    for k in range(SHINGLE):
+        code = code * PRIME + text[k : len(text) - SHINGLE + 1 + k]
+    # leave out the shingles that run over into the next line
+    skipped = np.repeat(np.arange(len(lines)) * (SHINGLE - 1), counts)
+    return _mixed(code[np.arange(counts.sum()) + skipped]), counts
+
+
+def signatures(lines: list[str]) -> np.ndarray:
     """MinHash signatures, one row of ``BINS`` values per line.
 
     One hash per shingle is dealt to a bin, and the bin keeps the smallest. A
     bin without shingles borrows from another, in an order that is the same
-    for every line, so places agree as often as the lines' shingles do. A line
-    shorter than a shingle is one shingle.
+    for every line, so places agree as often as the lines' shingles do.
     """
-    counts = np.array([max(1, len(line) - shingle + 1) for line in lines])
-    text = np.frombuffer("".join(line.ljust(shingle, "\0") for line in lines).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
-    code = np.zeros(len(text) - shingle + 1, dtype=np.uint64)
-    for k in range(shingle):
-        code = code * PRIME + text[k : len(text) - shingle + 1 + k]
-    # leave out the shingles that run over into the next line
-    skipped = np.repeat(np.arange(len(lines)) * (shingle - 1), counts)
-    hashes = _mixed(code[np.arange(counts.sum()) + skipped])
+    hashes, counts = shingle_hashes(lines)
     place = np.repeat(np.arange(len(lines)) * BINS, counts) + (hashes >> np.uint64(40)).astype(np.int64) % BINS
     table = np.full(len(lines) * BINS, EMPTY, dtype=np.uint32)
     np.minimum.at(table, place, hashes.astype(np.uint32))
@@ -64,6 +68,43 @@ def signatures(lines: list[str], shingle: int = SHINGLE) -> np.ndarray:
     return table
 
 
+class Lines:
+    """Texts of lines, ready for exact comparison.
+
+    Each line has a bitmap of its hashed shingles. Two bitmaps differ in no
+    more bits than the shingle sets differ in members, so most pairs below the
+    threshold are ruled out without looking at the sets.
+    """
+
+    def __init__(self, texts: list[str]):
+        self.texts, self.sets = texts, {}
+        self.counts = np.empty(len(texts), dtype=np.int64)
+        self.bits = np.empty((len(texts), 16), dtype=np.uint64)
+        for start in range(0, len(texts), 1024):
+            hashes, counts = shingle_hashes(texts[start : start + 1024])
+            flags = np.zeros((len(counts), 1024), dtype=bool)
+            flags[np.repeat(np.arange(len(counts)), counts), (hashes >> np.uint64(50)).astype(np.int64) % 1024] = True
+            self.counts[start : start + 1024] = counts
+            self.bits[start : start + 1024] = np.packbits(flags, axis=1).view(np.uint64)
+
+    def likely(self, i, j) -> np.ndarray:
+        """Whether lines ``i`` and ``j`` can reach the threshold at all."""
+        differing = np.bitwise_count(self.bits[i] ^ self.bits[j]).sum(axis=-1, dtype=np.int64)
+        return differing * (1 + THRESHOLD) <= (1 - THRESHOLD) * (self.counts[i] + self.counts[j]) + 1e-6
+
+    def _set(self, i: int) -> set[str]:
+        if i not in self.sets:
+            x = self.texts[i]
+            self.sets[i] = {x[k : k + SHINGLE] for k in range(max(1, len(x) - SHINGLE + 1))}
+        return self.sets[i]
+
+    def similar(self, i: int, j: int) -> bool:
+        """Whether the Jaccard similarity of the shingle sets reaches the threshold."""
+        a, b = self._set(i), self._set(j)
+        common = len(a & b)
+        return common >= THRESHOLD * (len(a) + len(b) - common)
+
+
 def band_keys(table: np.ndarray) -> np.ndarray:
     """A 64-bit key for each band of each signature."""
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(table), 1))
@@ -93,16 +134,53 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"band": pa.array(bands.ravel()), "line": pa.array(np.repeat(keys[start : start + 1024], BANDS))})
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of the sets of character shingles of two texts."""
+def similar_column(a: Column, b: Column) -> Column:
+    """Whether two lines are similar."""
 
-    @F.arrow_udf("double")
-    def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-        sets = lambda x: {x[i : i + SHINGLE] for i in range(max(1, len(x) - SHINGLE + 1))}
-        pairs = ((sets(a), sets(b)) for a, b in zip(left.to_pylist(), right.to_pylist()))
-        return pa.array([len(a & b) / len(a | b) for a, b in pairs], pa.float64())
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        n = len(left)
+        lines = Lines([*left.to_pylist(), *right.to_pylist()])
+        out = lines.likely(np.arange(n), np.arange(n, 2 * n))
+        for i in np.flatnonzero(out).tolist():
+            out[i] = lines.similar(i, i + n)
+        return pa.array(out)
 
-    return jaccard(a, b)
+    return similar(a, b)
+
+
+def _link_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that join the classes in each tile; rows come sorted by tile.
+
+    All lines of different classes in a tile are compared, except where links
+    found before have joined their classes already.
+    """
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        tiles, keys, classes = (table[c].to_numpy() for c in ("tile", "line", "class"))
+        lines, found = Lines(table["content"].to_pylist()), []
+        edges = [0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]
+        for start, end in zip(edges, edges[1:]):
+            parent: dict[int, int] = {}
+            for i in range(start + 1, end):
+                others = np.flatnonzero((classes[start:i] != classes[i]) & lines.likely(slice(start, i), i)) + start
+                for j in others.tolist():
+                    if not joined(parent, int(classes[i]), int(classes[j])) and lines.similar(i, j):
+                        local_union(parent, int(classes[i]), int(classes[j]))
+                        found.append((int(keys[i]), int(keys[j])))
+        a, b = zip(*found) if found else ((), ())
+        return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        tiles = held["tile"].to_numpy()
+        whole = int(np.argmax(tiles == tiles[-1])) if len(tiles) else 0
+        if whole:
+            yield compare(held.slice(0, whole))
+            held = held.slice(whole)
+    if held is not None and len(held):
+        yield compare(held)
 
 
 def line_table(documents: DataFrame) -> DataFrame:
@@ -112,13 +190,13 @@ def line_table(documents: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.xxhash64("content"))
 
 
-def similar_lines(documents: DataFrame) -> DataFrame:
+def similar_lines(documents: DataFrame, tile_rows: int = 4096) -> DataFrame:
     """(node, component) for all lines that have a near-duplicate of other wording.
 
     Each line is first held against the smallest one of each of its buckets,
-    which joins most of them. Lines that a bucket still holds outside that
-    component are then held against all others in the bucket, so no link
-    between components is lost.
+    which joins most of them. Where a bucket still holds several classes, their
+    lines are compared with each other, in tiles of a bounded size. Only links
+    that join classes are returned from there, so a large bucket gives few rows.
     """
     whole_bucket = Window.partitionBy("band")
     bands = documents.select("text").mapInArrow(_banded, "band long, line long")
@@ -128,19 +206,20 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     texts = line_table(documents).select("line", "content").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
     texts = save(texts, "line-texts")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        left, right = (texts.select(F.col("line").alias(c), F.col("content").alias(f"text_{c}")) for c in ("a", "b"))
-        joined = pairs.where("a <> b").distinct().join(left, "a").join(right, "b")
-        return save(joined.where(similarity(F.col("text_a"), F.col("text_b")) >= THRESHOLD).select("a", "b"), "similar-lines")
-
-    links = verified(buckets.select(F.col("line").alias("a"), F.col("first").alias("b")))
+    left, right = (texts.select(F.col("line").alias(c), F.col("content").alias(f"text_{c}")) for c in ("a", "b"))
+    pairs = buckets.where("line <> first").select(F.col("line").alias("a"), F.col("first").alias("b")).distinct()
+    links = save(pairs.join(left, "a").join(right, "b").where(similar_column(F.col("text_a"), F.col("text_b"))).select("a", "b"), "similar-lines")
     classes = connected_components(links)
-    known = buckets.join(classes.withColumnRenamed("node", "line"), "line", "left").select("band", "line", "first", F.coalesce("component", "line").alias("class"))
-    main = known.where("line = first").select("band", F.col("class").alias("main")).distinct()
-    known = save(known.join(main, "band"), "line-classes")
-    others = known.where("class <> main").select("band", F.col("line").alias("a"), F.col("class").alias("class_a"))
-    rest = others.join(known, "band").where("class <> class_a and line <> first and (class = main or line < a)").select("a", F.col("line").alias("b"))
-    more = verified(rest)
+
+    # a bucket of two lines, or of one class, has been compared in full
+    known = buckets.join(classes.withColumnRenamed("node", "line"), "line", "left").select("band", "line", F.coalesce("component", "line").alias("class")).distinct()
+    sizes = known.groupBy("band").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("n > 2 and low <> high")
+    mixed = known.join(sizes.select("band", F.ceil(F.col("n") / tile_rows).alias("tiles")), "band")
+    own, other = F.expr("pmod(xxhash64(line), tiles)"), F.explode(F.expr("sequence(0L, tiles - 1)")).alias("other")
+    mixed = mixed.select("band", "line", "class", own.alias("own"), other)
+    mixed = mixed.select("line", "class", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
+    rows = mixed.join(texts, "line").repartition("tile").sortWithinPartitions("tile")
+    more = save(rows.mapInArrow(_link_classes, "a long, b long"), "similar-lines")
     return classes if more.isEmpty() else connected_components(links.unionByName(more))
 
 

@@ -13,6 +13,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ class WordTokens(dict):
     are those of its chunks. At most ``limit`` chunks are remembered.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 500_000):
+    def __init__(self, tokenizer_file: str, limit: int = 800_000):
         with open(tokenizer_file, encoding="utf-8") as f:
             self.tokenizer, self.limit = Tokenizer.from_str(f.read()), limit
 
@@ -45,11 +46,17 @@ class WordTokens(dict):
         return ids
 
 
+@cache
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """One memory of chunks per worker process, kept from task to task."""
+    return WordTokens(tokenizer_file)
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """One row per piece of a document of ``capacity`` tokens at most, numbered within its task and length."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, task = WordTokens(tokenizer_file), defaultdict(int), TaskContext.get().partitionId()
+        words, seen, task = word_tokens(tokenizer_file), defaultdict(int), TaskContext.get().partitionId()
         end = np.uint32(end_id).astype("<u4").tobytes()
         for batch in batches:
             rows = []

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from statframe.llm.line_dedup import SHINGLE, THRESHOLD, line_key, remove_repeated_lines, signatures
+from statframe.llm.line_dedup import SHINGLE, THRESHOLD, line_key, remove_repeated_lines, signatures, similar_lines
 
 from .rows import documents, sentence, texts
 
@@ -36,6 +36,17 @@ def test_same_lines_go_as_by_comparing_all(spark):
     assert [r.text for r in result.orderBy("doc_id").collect()] == expected(given)
 
 
+def test_large_group_of_variants_in_small_tiles(spark):
+    """Variants of one line, many of them linked only through others."""
+    rng = random.Random(9)
+    base = sentence(rng, 30).split()
+    given = ["\n".join(" ".join("zz" if rng.random() < 0.06 else w for w in base) for _ in range(3)) for _ in range(60)]
+    group = {r.component for r in similar_lines(documents(spark, given), tile_rows=16).collect()}
+    left = [x for t in expected(given) for x in t.split("\n") if x]
+    assert len(left) < 20 and len(group) <= len(left)
+    assert [r.text for r in remove_repeated_lines(documents(spark, given)).orderBy("doc_id").collect()] == expected(given)
+
+
 def test_signatures_agree_as_often_as_shingles():
     rng = random.Random(2)
     errors = []
