@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 # Months per period of each frequency code: annual, half-year, quarter, month.
 MONTHS_PER_PERIOD = {"A": 12, "S": 6, "Q": 3, "M": 1}
 
-ANNUAL_TEXT = r"^[0-9]{4}$"
-HALF_TEXT = r"^[0-9]{4}-?S[1-2]$"
-QUARTER_TEXT = r"^[0-9]{4}-?Q[1-4]$"
-MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+ANNUAL_TEXT = r"^[0-9]{4}\z"
+HALF_TEXT = r"^[0-9]{4}-?S[1-2]\z"
+QUARTER_TEXT = r"^[0-9]{4}-?Q[1-4]\z"
+MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def _c(x: Column | str) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Patterns for the text forms accepted by the casts below.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-DECIMAL2_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+DECIMAL2_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 BOOLEAN_TRUE = ("true", "1")
 BOOLEAN_FALSE = ("false", "0")
 # Characters counted as white space when trimming: space, tab, line feed, carriage return, form feed, vertical tab.
@@ -48,7 +48,7 @@ def cast_decimal(x: Column | str, precision: int = 20, scale: int = 2, pattern:
     return F.when(s.rlike(pattern), s.try_cast(f"decimal({precision},{scale})"))
 
 
-NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def cast_number(x: Column | str) -> Column:
@@ -74,7 +74,8 @@ def cast_timestamp(x: Column | str) -> Column:
 
 
 def cast_date(x: Column | str, mask: str = "yyyy-MM-dd") -> Column:
-    return F.try_to_date(_c(x), F.lit(mask)) if hasattr(F, "try_to_date") else F.to_date(_c(x), mask)
+    """Text to date by a mask such as 'dd/MM/yyyy'; text that doesn't fit gives null."""
+    return F.try_to_timestamp(_c(x), F.lit(mask)).cast("date")
 
 
 def nvl(x: Column | str, default) -> Column:

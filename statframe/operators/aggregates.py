@@ -10,12 +10,13 @@ not algebraic and is computed through order statistics instead.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..roles import IDENTIFIER, MEASURE, StructureError, as_role, col, identifiers, measures
-from .order_stats import group_median
+from .order_stats import group_median, null_safe_join
 
 _FUNCTIONS = {
     "count": lambda c: F.count(c),
@@ -73,9 +74,11 @@ def aggregate(
     ms = measures(ds)
     if fn == "median":
         parts = [group_median(ds, names, m, keys=keys).withColumnRenamed("median", m) for m in ms]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.join(p, names, "full")
+        if having is not None:
+            passing = ds.groupBy(*keys).agg(having.alias("_having")).where("_having").drop("_having")
+            parts = [passing, *parts]
+        # every part has one row per group, so an inner join loses none but those that having drops
+        out = reduce(lambda a, b: null_safe_join(a, b, names), parts)
         return out.select(*[as_role(col(n), n, IDENTIFIER) for n in names], *[as_role(col(m), m, MEASURE) for m in ms])
     if fn == "count":
         aggs = [F.count(F.lit(1)).alias("int_var")]

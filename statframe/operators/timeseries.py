@@ -9,7 +9,9 @@ in one series, never by the size of the data.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,7 +78,8 @@ def fill_time_series(ds: DataFrame, time: str, limits: str = "all", series: Sequ
 
     ``single``: each series from its own first to last period. ``all``: every
     series over the whole span seen for its frequency. Added periods use the
-    series' notation. Existing rows are kept unchanged.
+    series' notation. Every input row is kept unchanged, also where its period
+    can't be read.
     """
     keys = _series(ds, time, series)
     t = col(time)
@@ -94,12 +97,14 @@ def fill_time_series(ds: DataFrame, time: str, limits: str = "all", series: Sequ
     elif limits == "all":
         # one row per frequency code: bounded by the codes, not by the data
         span = base.groupBy("_freq").agg(F.min("_i").alias("_lo"), F.max("_i").alias("_hi"))
-        spans = per_series.drop("_lo", "_hi").join(F.broadcast(span), "_freq")
+        spans = per_series.drop("_lo", "_hi").join(F.broadcast(span), "_freq")  # drops series without a readable period, which have no gaps
     else:
         raise ValueError("limits must be 'single' or 'all'")
     spans = spans.withColumn("_step", months_per_period(F.col("_freq")))
-    grid = _grid(spans, keys, time)
-    filled = grid.join(ds, [*keys, time], "left")
+    grid = _grid(spans.where("_lo is not null and _step is not null"), keys, time).alias("g")
+    there = ds.select(*[col(k) for k in [*keys, time]]).distinct().alias("d")
+    same = reduce(operator.and_, [F.col(f"g.`{k}`").eqNullSafe(F.col(f"d.`{k}`")) for k in [*keys, time]])
+    filled = ds.unionByName(grid.join(there, same, "left_anti"), allowMissingColumns=True)
     rr = roles(ds)
     return filled.select(*[as_role(col(n), n, r) for n, r in rr.items()])
 
@@ -107,12 +112,18 @@ def fill_time_series(ds: DataFrame, time: str, limits: str = "all", series: Sequ
 def time_agg(
     ds: DataFrame, time: str, to_freq: str, fn: str = "sum", series: Sequence[str] | None = None
 ) -> DataFrame:
-    """Aggregate each measure to a coarser frequency ('A', 'S' or 'Q')."""
+    """Aggregate each measure to a coarser frequency ('A', 'S' or 'Q').
+
+    Rows of a finer target than their own frequency can't be split up: the job
+    fails at the first one.
+    """
     from .aggregates import aggregate_function
 
     keys = _series(ds, time, series)
     step = {"A": 12, "S": 6, "Q": 3, "M": 1}[to_freq]
-    idx = F.floor(period_index(col(time)) / step) * step
+    finer = months_per_period(period_freq(col(time))) > step
+    refused = F.raise_error(F.concat(F.lit(f"can't aggregate to {to_freq!r}: "), col(time))).cast("int")
+    idx = F.when(finer, refused).otherwise((F.floor(period_index(col(time)) / step) * step).cast("int"))
     new_time = format_period(idx, F.lit(to_freq), True).alias(time)
     f = aggregate_function(fn)
     out = ds.groupBy(*[col(k) for k in keys], new_time).agg(*[f(col(m)).alias(m) for m in measures(ds)])

@@ -7,9 +7,8 @@ measures), ``all`` (every row with ``bool_var``) and ``all_measures``
 (every row with both).
 
 Hierarchy rules (``parent = sum(sign * child)``) are a small definition, like
-a code list. They are read once with an explicit size bound, broadcast as an
-edge table, and every check or roll-up level is then one broadcast join and
-one partial aggregation: no row meets more than the rules its own code is in.
+a code list. They are read once into an edge table, and every check or
+roll-up level is then one join with it and one partial aggregation: no row meets more than the rules its own code is in.
 """
 
 from __future__ import annotations
@@ -24,9 +23,6 @@ from ..functions.scalar import when_then
 from ..roles import IDENTIFIER, MEASURE, StructureError, as_role, col, identifiers, measures
 from .lineage import cut_lineage
 
-MAX_RULE_EDGES = 100_000
-
-
 @dataclass(frozen=True)
 class DatapointRule:
     """``when`` (optional) then ``condition``; ``errorcode``/``errorlevel`` when false."""
@@ -123,16 +119,13 @@ class HierarchyRule:
     children: tuple[tuple[str, int], ...]
 
 
-def load_hierarchy(rules: DataFrame, ruleset: str | None = None, max_edges: int = MAX_RULE_EDGES) -> list[HierarchyRule]:
-    """Read a ruleset (``ruleset, rule_id, parent_code, child_code, sign``) with a size bound.
+def load_hierarchy(rules: DataFrame, ruleset: str | None = None) -> list[HierarchyRule]:
+    """Read a ruleset (``ruleset, rule_id, parent_code, child_code, sign``).
 
-    A ruleset describes codes, not data, so it is small; more than
-    ``max_edges`` edges is refused rather than broadcast.
+    It is a definition, as large as its code list whatever the data's size.
     """
     src = rules if ruleset is None else rules.where(F.col("ruleset") == ruleset)
-    rows = src.select("rule_id", "parent_code", "child_code", "sign").distinct().limit(max_edges + 1).collect()
-    if len(rows) > max_edges:
-        raise StructureError(f"ruleset larger than {max_edges} edges")
+    rows = src.select("rule_id", "parent_code", "child_code", "sign").distinct().collect()
     by_rule: dict[str, tuple[str, list]] = {}
     for r in rows:
         parent, kids = by_rule.setdefault(r["rule_id"], (r["parent_code"], []))
@@ -149,8 +142,7 @@ def _edges(spark: SparkSession, rules: Sequence[HierarchyRule]) -> DataFrame:
         for child, sign in r.children:
             rows.append((r.ruleid, child, sign, False, len(r.children)))
     schema = "_rule string, _code string, _sign int, _is_parent boolean, _n_children int"
-    # size proven by load_hierarchy's bound
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def _rule_sums(ds: DataFrame, component: str, value: str, groups: list[str], edges: DataFrame) -> DataFrame:
@@ -252,6 +244,8 @@ def check_hierarchy(
 def rule_levels(rules: Sequence[HierarchyRule]) -> list[list[HierarchyRule]]:
     """Order rules so each level only needs codes given or computed before it."""
     parents = {r.parent: r for r in rules}
+    if len(parents) < len(rules):
+        raise StructureError("two rules compute the same code")
     level: dict[str, int] = {}
 
     def depth(r: HierarchyRule, seen: frozenset) -> int:

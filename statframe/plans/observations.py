@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ..functions import MONTHS_PER_PERIOD, period_index
 from ..operators import (
-    add,
     check,
     check_hierarchy,
     combine,
@@ -32,7 +31,6 @@ from ..operators import (
     flow_to_stock,
     full_join,
     hierarchy,
-    if_then_else,
     load_hierarchy,
     map_measures,
     member,
@@ -92,7 +90,7 @@ def latest_from(spark: SparkSession, base: str, columns=OBS_COLUMNS, where=None)
     reduction, where it reaches the Parquet scan, and gives the same rows as
     filtering afterwards.
     """
-    obs = load(spark, base, "series_obs", spread_on="series_key")
+    obs = load(spark, base, "series_obs")
     if where is not None:
         obs = obs.where(where)
     return latest_observations(obs, columns)
@@ -214,7 +212,7 @@ def obs_release_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Period notations of published series: a year, a dashed quarter or a month.
-PUBLISHED_PERIOD_TEXT = {"A": r"^[0-9]{4}$", "Q": r"^[0-9]{4}-Q[1-4]$", "M": r"^[0-9]{4}-(0[1-9]|1[0-2])$"}
+PUBLISHED_PERIOD_TEXT = {"A": r"^[0-9]{4}\z", "Q": r"^[0-9]{4}-Q[1-4]\z", "M": r"^[0-9]{4}-(0[1-9]|1[0-2])\z"}
 
 
 def obs_period_indicator(spark: SparkSession, base: str) -> DataFrame:
@@ -330,6 +328,15 @@ def obs_flows_full_join(spark: SparkSession, base: str) -> DataFrame:
     return full_join(turn, emp).select(*CELL, "turn", "emp")
 
 
+def obs_three_way_inner_join(spark: SparkSession, base: str) -> DataFrame:
+    """Turnover, domestic sales and employment side by side, for cells that have all three.
+
+    One grouping by cell takes the place of two joins.
+    """
+    cells = cell_table(spark, base, ("TURN", "DOM", "EMP")).where("has_TURN and has_DOM and has_EMP")
+    return cells.select(*CELL, F.col("TURN").alias("turn"), F.col("DOM").alias("dom"), F.col("EMP").alias("emp"))
+
+
 # --------------------------------------------------------------------------- time
 
 
@@ -353,7 +360,8 @@ def ratio_to_earlier(ds: DataFrame, time: str, lags: Mapping[str, int], freq: st
     zero divisor, gives null.
     """
     keys = [i for i in identifiers(ds) if i != time]
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(period_index(F.col(time)))
+    # series of several frequencies share the month index, so each frequency has its own window
+    w = Window.partitionBy(*[F.col(k) for k in dict.fromkeys([*keys, freq])]).orderBy(period_index(F.col(time)))
     by_months: dict[int, list[str]] = {}
     for code, n in lags.items():
         by_months.setdefault(n * MONTHS_PER_PERIOD[code], []).append(code)
@@ -502,7 +510,7 @@ def obs_area_hierarchy_check(spark: SparkSession, base: str) -> DataFrame:
 def obs_area_hierarchy_always_zero(spark: SparkSession, base: str) -> DataFrame:
     """Area hierarchy check in always_zero mode: every rule for every group, missing codes counted as 0."""
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_AREA")
-    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("ref_area").isin(*_codes(rules)))
+    latest = latest_from(spark, base, _HIER_COLUMNS)  # groups without any code of the ruleset are checked as well
     out = check_hierarchy(_hier_input(latest), rules, "ref_area", mode="always_zero", output="all",
                           tolerance=BALANCE_TOLERANCE)
     return out.select("dataflow", "activity", "indicator", "time_period", "ruleid", "bool_var", "imbalance",
@@ -525,7 +533,3 @@ def obs_area_rollup(spark: SparkSession, base: str) -> DataFrame:
     out = hierarchy(_hier_input(latest), rules, "ref_area", mode="non_null")
     return out.select("dataflow", "ref_area", "activity", "indicator", "time_period", "obs_value")
 
-
-def sum_of_datasets(*datasets: DataFrame) -> DataFrame:
-    """``ds1 + ds2 + ...`` for datasets read from any source."""
-    return add(*datasets)

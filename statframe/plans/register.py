@@ -60,11 +60,16 @@ def change_summary(changes: DataFrame) -> DataFrame:
     return changes.groupBy("unit_id").agg(
         F.min(F.when(F.col("op") == "I", _order())).alias("_first_insert"),
         F.max("changed_at").alias("_last_change"),
-        *[F.max(F.when(F.col(f).isNotNull(), F.struct(F.col("changed_at"), F.col("change_id"), F.col(f).alias("v")))).alias(f)
+        *[F.max(F.when(F.col(f).isNotNull() & _may_set(f), F.struct(F.col("changed_at"), F.col("change_id"), F.col(f).alias("v")))).alias(f)
           for f in CHANGE_FIELDS],
     )
 
 
+def _may_set(field: str) -> Column:
+    """A closure ('D') sets the death date only, whatever else its row carries."""
+    return F.lit(True) if field == "death_date" else F.col("op") != "D"
+
+
 def fold_summaries(summaries: DataFrame) -> DataFrame:
     """Combine change summaries of parts of the feed into one per unit."""
     return summaries.groupBy("unit_id").agg(

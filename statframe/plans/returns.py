@@ -22,6 +22,8 @@ from ..functions import (
     cast_timestamp,
     instr,
     ln,
+    match_characters,
+    mod,
     null_if_empty,
     period_end,
     period_index,
@@ -54,7 +56,7 @@ LATE_AFTER_DAYS = 30
 REGIONS = ("M1A", "M1B", "M1C", "M2A", "M2B", "M2C", "M3A", "M3B", "M3C", "M4A", "M4B", "M4C")
 EXTRA_REGIO = "XTR"
 
-QUARTER_TEXT = r"^[0-9]{4}Q[1-4]$"
+QUARTER_TEXT = r"^[0-9]{4}Q[1-4]\z"
 
 LATEST_COLUMNS = ("return_id", "unit_id", "period", "turnover", "exports", "employees", "active", "received_at")
 
@@ -157,7 +159,7 @@ def register_left(latest: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def typed_from(spark: SparkSession, base: str) -> DataFrame:
-    return type_returns(load(spark, base, "unit_returns", spread_on="return_id"))
+    return type_returns(load(spark, base, "unit_returns"))
 
 
 def latest_from(spark: SparkSession, base: str, payload=PAYLOAD) -> DataFrame:
@@ -428,8 +430,8 @@ def returns_text_checks(spark: SparkSession, base: str) -> DataFrame:
     c = F.col("comment")
     return raw.select(
         "return_id",
-        F.trim("unit_id").rlike(r"^[0-9]{12}$").alias("unit_id_ok"),
-        F.col("period").rlike(r"^[0-9]{4}Q[1-4]$").alias("period_ok"),
+        match_characters(F.trim("unit_id"), "[0-9]{12}").alias("unit_id_ok"),
+        match_characters("period", "[0-9]{4}Q[1-4]").alias("period_ok"),
         F.length(c).cast("int").alias("comment_chars"),
         F.when(c.isNotNull(), instr(c, ";", 1, 2)).cast("int").alias("second_semicolon"),
     )
@@ -525,20 +527,29 @@ def returns_datapoint_all(spark: SparkSession, base: str) -> DataFrame:
     return check_datapoint(_validation_input(spark, base), returns_ruleset(), output="all")
 
 
-def _ranked(spark: SparkSession, base: str) -> DataFrame:
+def _rankable(spark: SparkSession, base: str) -> DataFrame:
     inner = inner_from(spark, base).where(F.col("turnover").isNotNull() & F.col("region_code").isNotNull())
-    rows = inner.select("unit_id", "period", "region_code", "turnover")
-    return rank_within(rows, ["region_code", "period"], "turnover", "rank", descending=True)
+    return inner.select("unit_id", "period", "region_code", "turnover")
 
 
 def returns_rank_units(spark: SparkSession, base: str) -> DataFrame:
     """Units ranked by turnover within region and quarter, with gaps after ties."""
-    return _ranked(spark, base)
+    return rank_within(_rankable(spark, base), ["region_code", "period"], "turnover", "rank", descending=True)
 
 
 def returns_top_units(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """The ``k`` largest units by turnover per region and quarter, keeping boundary ties."""
-    return _ranked(spark, base).where(F.col("rank") <= k)
+    """The ``k`` largest units by turnover per region and quarter, keeping boundary ties.
+
+    With a limit on the rank, Spark cuts each group before the shuffle.
+    """
+    order = Window.partitionBy("region_code", "period").orderBy(F.col("turnover").desc())
+    return _rankable(spark, base).withColumn("rank", F.rank().over(order)).where(F.col("rank") <= k)
+
+
+def returns_dataset_mod(spark: SparkSession, base: str) -> DataFrame:
+    """Employees of current returns modulo 12, and modulo 0, which gives null."""
+    latest = latest_from(spark, base, ("employees",))
+    return latest.select("unit_id", "period", mod("employees", F.lit(12).cast("bigint")).alias("mod_12"), mod("employees", F.lit(0).cast("bigint")).alias("mod_0"))
 
 
 def returns_year_to_date(spark: SparkSession, base: str) -> DataFrame:

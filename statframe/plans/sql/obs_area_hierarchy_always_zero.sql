@@ -2,7 +2,7 @@
 WITH rules AS (SELECT DISTINCT rule_id, parent_code, child_code, sign FROM hierarchy_rules WHERE ruleset = 'HR_AREA'),
 codes AS (SELECT parent_code AS code FROM rules UNION SELECT child_code FROM rules),
 o AS (SELECT * FROM obs_latest WHERE ref_area IN (SELECT code FROM codes)),
-groups AS (SELECT DISTINCT dataflow, activity, indicator, time_period FROM o),
+groups AS (SELECT DISTINCT dataflow, activity, indicator, time_period FROM obs_latest),
 parents AS (SELECT DISTINCT rule_id, parent_code FROM rules),
 m AS (SELECT o.dataflow, o.activity, o.indicator, o.time_period, r.rule_id, FALSE AS is_parent, r.sign, o.obs_value
       FROM o JOIN rules r ON o.ref_area = r.child_code
