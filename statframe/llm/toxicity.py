@@ -57,14 +57,15 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, rank: int = 4, steps: int = 300, rate: float = 0.03, decay: float = 1e-4, least_z: float = 3.0) -> FactorizationMachine:
-    """Fit by Adam on all rows at once.
+def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, rank: int = 4, steps: int = 500, batch: int = 1000, rate: float = 0.03, decay: float = 1e-4, least_z: float = 3.0) -> FactorizationMachine:
+    """Fit by Adam, ``batch`` rows a step.
 
     Terms whose share among toxic rows differs from the others by under
     ``least_z`` standard errors get no weight: they would only add noise to
     long texts. With one class only, every score is that class's share.
     """
-    y = np.asarray(toxic, dtype=np.float64)
+    order = np.random.default_rng(0).permutation(len(rows))
+    rows, y = [rows[i] for i in order], np.asarray(toxic, dtype=np.float64)[order]
     n, n1 = len(y), y.sum()
     bias = float(np.log((n1 + 0.5) / (n - n1 + 0.5)))
     doc = np.repeat(np.arange(n), [len(r) for r in rows])
@@ -83,15 +84,17 @@ def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, rank: i
     theta[:, 0] = 0
     theta[0] = 0
     m, s = np.zeros_like(theta), np.zeros_like(theta)
-    by_doc = lambda x: np.stack([np.bincount(doc, weights=c, minlength=n) for c in x.T], axis=1)
     for step in range(1, steps + 1 if size > 1 else 1):
-        x = theta[at]
-        sums = by_doc(x)
-        squares = by_doc(x[:, 1:] ** 2)
+        first = (step - 1) * batch % n
+        start, end = np.searchsorted(doc, [first, first + batch])  # rows are shuffled, and their terms lie in order
+        own, used, target = doc[start:end] - first, at[start:end], y[first : first + batch]
+        by_doc = lambda x: np.stack([np.bincount(own, weights=c, minlength=len(target)) for c in x.T], axis=1)
+        x = theta[used]
+        sums, squares = by_doc(x), by_doc(x[:, 1:] ** 2)
         z = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares).sum(axis=1)
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
-        pull = np.concatenate([np.ones((len(at), 1)), sums[doc, 1:] - x[:, 1:]], axis=1) * error[doc, None]
-        gradient = np.stack([np.bincount(at, weights=c, minlength=size) for c in pull.T], axis=1) + decay * theta
+        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - target) / len(target)
+        pull = np.concatenate([np.ones((len(used), 1)), sums[own, 1:] - x[:, 1:]], axis=1) * error[own, None]
+        gradient = np.stack([np.bincount(used, weights=c, minlength=size) for c in pull.T], axis=1) + decay * theta
         m, s = 0.9 * m + 0.1 * gradient, 0.999 * s + 0.001 * gradient**2
         theta -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
         bias -= rate * float(error.sum())
