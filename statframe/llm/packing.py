@@ -13,7 +13,6 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,40 +27,46 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task
 PLACES = "length long, first long, last long, copies long, sequence long, offset long"
 
 
-class WordTokens(dict):
-    """Token ids of a chunk of text between blanks, as little-endian bytes.
+class WordTokens:
+    """Token ids of texts, by a memory of the chunks between blanks.
 
     For tokenizers that never join text across white space, the ids of a text
-    are those of its chunks. At most ``limit`` chunks are remembered.
+    are those of its chunks. The chunks of a text that are new go through the
+    tokenizer in one call. A memory of over ``limit`` chunks starts anew.
     """
 
     def __init__(self, tokenizer_file: str, limit: int = 800_000):
         with open(tokenizer_file, encoding="utf-8") as f:
-            self.tokenizer, self.limit = Tokenizer.from_str(f.read()), limit
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) < self.limit:
-            self[chunk] = ids
-        return ids
-
-
-@cache
-def word_tokens(tokenizer_file: str) -> WordTokens:
-    """One memory of chunks per worker process, kept from task to task."""
-    return WordTokens(tokenizer_file)
+            self.tokenizer, self.limit, self.known = Tokenizer.from_str(f.read()), limit, {}
+
+    def learn(self, chunks: list[str]) -> None:
+        found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
+        begins = np.array(found.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
+        ends = np.cumsum([len(chunk) + 1 for chunk in chunks])
+        cuts = [0, *(4 * np.searchsorted(begins, ends)).tolist()]
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        self.known.update((chunk, ids[start:end]) for chunk, start, end in zip(chunks, cuts, cuts[1:]))
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        if len(self.known) > self.limit:
+            self.known = {}
+        chunks = text.replace("\n", " ").split(" ")
+        if new := list(set(chunks).difference(self.known)):
+            self.learn(new)
+        return b"".join(map(self.known.__getitem__, chunks))
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """One row per piece of a document of ``capacity`` tokens at most, numbered within its task and length."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, task = word_tokens(tokenizer_file), defaultdict(int), TaskContext.get().partitionId()
+        words, seen, task = WordTokens(tokenizer_file), defaultdict(int), TaskContext.get().partitionId()
         end = np.uint32(end_id).astype("<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = b"".join(map(words.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
+                ids = words.ids(text or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     length = len(part) // 4
