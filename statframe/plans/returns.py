@@ -328,6 +328,42 @@ def late_returns_by_period(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def returns_weekly_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Returns received per region and ISO week, without gaps, beside the week before and 52 weeks earlier.
+
+    Each region's weeks are held as one map, bounded by the calendar, so gaps
+    and earlier weeks are looked up without joins.
+    """
+    received = distinct_returns(typed_from(spark, base).where(F.col("received_at").isNotNull()))
+    day = F.to_date("received_at")
+    monday = F.date_sub(day, F.weekday(day)).alias("monday")
+    weekly = received.groupBy("region_code", monday).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(day).cast("int").alias("days")
+    )
+    regions = weekly.groupBy("region_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("monday", F.struct("n", "days")))).alias("weeks"),
+        F.min("monday").alias("low"),
+        F.max("monday").alias("high"),
+    )
+    everywhere = Window.partitionBy()  # one row per region
+    spans = regions.select("region_code", "weeks", F.min("low").over(everywhere).alias("low"), F.max("high").over(everywhere).alias("high"))
+    grid = spans.select("region_code", "weeks", "low", F.explode(F.expr("sequence(low, high, interval 7 days)")).alias("monday"))
+
+    def received_in(weeks_ago: int, field: str = "n"):
+        at = F.date_sub("monday", 7 * weeks_ago)
+        return F.when(at >= F.col("low"), F.coalesce(F.try_element_at("weeks", at)[field], F.lit(0)))
+
+    iso_year = F.year(F.date_add("monday", 3)).cast("string")
+    return grid.select(
+        "region_code",
+        F.concat(iso_year, F.lit("-W"), F.lpad(F.weekofyear("monday").cast("string"), 2, "0")).alias("week"),
+        received_in(0).alias("n_returns"),
+        (7 - received_in(0, "days")).alias("n_empty_days"),
+        received_in(1).alias("prev_week"),
+        received_in(52).alias("year_ago"),
+    )
+
+
 def returns_key_violations(spark: SparkSession, base: str) -> DataFrame:
     """(unit_id, period) values that are null or carried by two or more returns."""
     typed = typed_from(spark, base)
