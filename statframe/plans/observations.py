@@ -24,12 +24,9 @@ from ..functions import MONTHS_PER_PERIOD, period_index
 from ..operators import (
     check,
     check_hierarchy,
-    combine,
     compare,
-    divide,
     fill_time_series,
     flow_to_stock,
-    full_join,
     hierarchy,
     load_hierarchy,
     map_measures,
@@ -249,9 +246,9 @@ def obs_code_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def obs_export_share(spark: SparkSession, base: str) -> DataFrame:
-    """EXP / TURN aligned on the cell identifiers."""
-    latest = _cells(spark, base, ["EXP", "TURN"])
-    return divide(indicator_dataset(latest, "EXP"), indicator_dataset(latest, "TURN"))
+    """EXP / TURN of every cell that has both; null for a zero turnover."""
+    cells = cell_table(spark, base, ("EXP", "TURN")).where("has_EXP and has_TURN")
+    return cells.select(*CELL, F.try_divide("EXP", "TURN").alias("obs_value"))
 
 
 def _in_units(ds: DataFrame) -> DataFrame:
@@ -312,20 +309,15 @@ def obs_components_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def obs_join_apply_outer(spark: SparkSession, base: str) -> DataFrame:
-    """DOM + OTH over a full outer join, missing parts counted as zero."""
-    latest = _cells(spark, base, ["DOM", "OTH"])
-    return combine(
-        indicator_dataset(latest, "DOM"), indicator_dataset(latest, "OTH"),
-        lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)), how="full",
-    )
+    """DOM + OTH of every cell that has either, missing parts counted as zero."""
+    cells = cell_table(spark, base, ("DOM", "OTH"))
+    return cells.select(*CELL, (F.coalesce("DOM", F.lit(0.0)) + F.coalesce("OTH", F.lit(0.0))).alias("obs_value"))
 
 
 def obs_flows_full_join(spark: SparkSession, base: str) -> DataFrame:
     """Turnover and employment side by side for every cell in either."""
-    latest = _cells(spark, base, ["TURN", "EMP"])
-    turn = rename(indicator_dataset(latest, "TURN"), {"obs_value": "turn"})
-    emp = rename(indicator_dataset(latest, "EMP"), {"obs_value": "emp"})
-    return full_join(turn, emp).select(*CELL, "turn", "emp")
+    cells = cell_table(spark, base, ("TURN", "EMP"))
+    return cells.select(*CELL, F.col("TURN").alias("turn"), F.col("EMP").alias("emp"))
 
 
 def obs_three_way_inner_join(spark: SparkSession, base: str) -> DataFrame:
