@@ -9,7 +9,9 @@ not by the corpus), and Spark deals the actual documents to the planned places.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -25,21 +27,48 @@ from .storage import save
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task long, nth long"
 PLACES = "length long, first long, last long, copies long, sequence long, offset long"
+#: Latin letters that stay one letter in lower case, and a mark at their end.
+LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([,.;:!?]?)")
+#: Byte-level tokenizers write bytes that don't print as the letters from U+0100 on.
+UNPRINTED = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(UNPRINTED)}
 
 
 class WordTokens:
     """Token ids of texts, by a memory of the chunks between blanks.
 
-    For tokenizers that never join text across white space, the ids of a text
-    are those of its chunks. The chunks of a text that are new go through the
+    For byte-level tokenizers that lower-case text and split at white space,
+    and letters from punctuation: the ids of a text are those of its chunks,
+    and the ids of "word," those of "word" and ",". Latin words go straight to
+    the tokenizer's model, and all else that is new in a text through the whole
     tokenizer in one call. A memory of over ``limit`` chunks starts anew.
     """
 
     def __init__(self, tokenizer_file: str, limit: int = 800_000):
         with open(tokenizer_file, encoding="utf-8") as f:
             self.tokenizer, self.limit, self.known = Tokenizer.from_str(f.read()), limit, {}
-
-    def learn(self, chunks: list[str]) -> None:
+        self.model = self.tokenizer.model
+
+    def learn(self, chunks: set[str]) -> None:
+        rest = []
+        for chunk in chunks:
+            if found := LATIN_WORD.fullmatch(chunk):
+                word, mark = found.groups()
+                ids = self.part(word.lower())
+                self.known[chunk] = ids + self.part(mark) if mark else ids
+            else:
+                rest.append(chunk)
+        if rest:
+            self.tokenize(rest)
+
+    def part(self, text: str) -> bytes:
+        """The ids of a lower-case Latin word or of one mark."""
+        if text not in self.known:
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LETTERS)
+            self.known[text] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return self.known[text]
+
+    def tokenize(self, chunks: list[str]) -> None:
         found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
         begins = np.array(found.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
         ends = np.cumsum([len(chunk) + 1 for chunk in chunks])
@@ -52,7 +81,7 @@ class WordTokens:
         if len(self.known) > self.limit:
             self.known = {}
         chunks = text.replace("\n", " ").split(" ")
-        if new := list(set(chunks).difference(self.known)):
+        if new := set(chunks).difference(self.known):
             self.learn(new)
         return b"".join(map(self.known.__getitem__, chunks))
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from statframe.llm.packing import pack_documents, plan
+from statframe.llm.packing import WordTokens, pack_documents, plan
 
 from .rows import documents, texts
 
@@ -42,7 +42,7 @@ def test_plan_holds_every_piece_in_few_sequences(lengths):
 @pytest.mark.parametrize("capacity", [64, 2048])
 def test_pieces_match_whole_text_tokenization_and_fill_sequences(spark, capacity):
     # made-up texts with control strings of the tokenizer, odd blanks and joined accents
-    given = [*texts(), "a<|endoftext|>b  c\u00a0d\u2003e\x0bf", "e\u0301 \u0301x ΑΣ ΑΣ's don't", "x" * 5000]
+    given = [*texts(), "a<|endoftext|>b  c\u00a0d\u2003e\x0bf", "e\u0301 \u0301x ΑΣ ΑΣ's don't", "word, word. word., İ, क़, ΑΣ. don't! 7, e\u0301; , . x:\u0301", "x" * 5000]
     rows = pack_documents(documents(spark, given), FILE, capacity).collect()
     tokenizer, pieces = Tokenizer.from_file(FILE), defaultdict(dict)
     for r in rows:
@@ -63,6 +63,13 @@ def test_pieces_match_whole_text_tokenization_and_fill_sequences(spark, capacity
     assert len(sequences) <= 1.06 * best_fit_decreasing([r.length for r in rows], capacity) + 1
 
 
+def test_all_latin_letters_tokenize_as_in_the_whole_tokenizer():
+    tokenizer, words = Tokenizer.from_file(FILE), WordTokens(FILE)
+    for code in range(33, 0x260):
+        text = f"{chr(code)} a{chr(code)}b, {chr(code)}{chr(code)}. {chr(code)}\u0301!"
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_repeated_rows_and_empty_table(spark):
     twice = documents(spark, ["a b", None]).unionByName(documents(spark, ["a b"]))
     assert sorted((r.doc_id, r.offset, r.sequence_id) for r in pack_documents(twice, FILE, 8).collect())[0][0] == 0
