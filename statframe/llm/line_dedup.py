@@ -92,17 +92,27 @@ class Lines:
         differing = np.bitwise_count(self.bits[i] ^ self.bits[j]).sum(axis=-1, dtype=np.int64)
         return differing * (1 + THRESHOLD) <= (1 - THRESHOLD) * (self.counts[i] + self.counts[j]) + 1e-6
 
-    def _set(self, i: int) -> set[str]:
+    def prepare(self, wanted: list[int]) -> None:
+        """Build the shingle sets of lines, as sorted hashes; several lines at once are cheaper than each alone."""
+        for start in range(0, len(wanted), 256):
+            some = wanted[start : start + 256]
+            hashes, counts = shingle_hashes([self.texts[i] for i in some])
+            for i, own in zip(some, np.split(hashes, np.cumsum(counts)[:-1])):
+                own.sort()
+                self.sets[i] = own[np.diff(own, append=~own[-1:]) != 0]
+
+    def _set(self, i: int) -> np.ndarray:
         if i not in self.sets:
-            x = self.texts[i]
-            self.sets[i] = {x[k : k + SHINGLE] for k in range(max(1, len(x) - SHINGLE + 1))}
+            self.prepare([i])
         return self.sets[i]
 
     def similar(self, i: int, j: int) -> bool:
-        """Whether the Jaccard similarity of the shingle sets reaches the threshold."""
+        """Whether the Jaccard similarity of the shingle sets, held as 64-bit hashes, reaches the threshold."""
         a, b = self._set(i), self._set(j)
-        common = len(a & b)
-        return common >= THRESHOLD * (len(a) + len(b) - common)
+        if min(len(a), len(b)) < THRESHOLD * max(len(a), len(b)):
+            return False  # too unlike in size
+        common = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+        return bool(common >= THRESHOLD * (len(a) + len(b) - common))
 
 
 def band_keys(table: np.ndarray) -> np.ndarray:
@@ -139,11 +149,13 @@ def similar_column(a: Column, b: Column) -> Column:
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        n = len(left)
-        lines = Lines([*left.to_pylist(), *right.to_pylist()])
-        out = lines.likely(np.arange(n), np.arange(n, 2 * n))
+        both = pa.concat_arrays([left, right]).dictionary_encode()  # many pairs share a line
+        lines, at = Lines(both.dictionary.to_pylist()), both.indices.to_numpy()
+        a, b = at[: len(left)], at[len(left) :]
+        out = lines.likely(a, b)
+        lines.prepare(np.union1d(a[out], b[out]).tolist())
         for i in np.flatnonzero(out).tolist():
-            out[i] = lines.similar(i, i + n)
+            out[i] = lines.similar(int(a[i]), int(b[i]))
         return pa.array(out)
 
     return similar(a, b)
