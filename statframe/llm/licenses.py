@@ -28,6 +28,8 @@ SENTENCES = {
     "you may obtain a copy of the license at": "apache-copy",
     "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
     "this work is licensed under the gnu general public license version 2": "gpl-2-notice",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3": "gpl-3-notice",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2": "gpl-2-notice",
     "this program is free software": "gnu-free",
     "this library is free software": "gnu-free",
     "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
@@ -76,7 +78,8 @@ RULES = [
 HINTS = re.compile(r"licen[sc]|permission|copyright|free software|redistribut|public domain|without warranty|creative commons", re.I)
 STOP = re.compile(r"[.;:!?]+(?=\s|$)")
 MARKS = re.compile(r"[^\w.]+|(?<!\d)\.|\.(?!\d)|_+")
-MAX_LINES = max(len(s) for s in SENTENCES) // 20
+#: The first words of every known sentence, for each number of words.
+STARTS = {" ".join(words[:n]) for words in map(str.split, SENTENCES) for n in range(1, len(words) + 1)}
 
 
 def normalised(sentence: str) -> str:
@@ -87,22 +90,26 @@ def normalised(sentence: str) -> str:
 def sentence_identifiers(text: str) -> tuple[list[str], int]:
     """Identifiers of the known sentences in order, and how many others mention a licence.
 
-    A sentence ends at a stop or with its line; one that runs on over line
-    breaks is put together again as far as a known sentence can reach.
+    The text is cut at stops and line ends. Pieces are put together again as
+    long as a known sentence begins with them, since notices run on over line
+    breaks and have stops inside ("Foundation; either version 2", "v. 2.0").
     """
     found, unknown = [], 0
-    for block in STOP.split(text):
-        lines = [line for line in map(normalised, block.split("\n")) if line]
-        at = 0
-        while at < len(lines):
-            for end in range(min(len(lines), at + MAX_LINES), at, -1):
-                if (name := SENTENCES.get(" ".join(lines[at:end]))) is not None:
-                    found.append(name)
-                    at = end
-                    break
-            else:
-                unknown += "license" in lines[at] or "licence" in lines[at]
-                at += 1
+    pieces = [piece for block in STOP.split(text) for piece in map(normalised, block.split("\n")) if piece]
+    at = 0
+    while at < len(pieces):
+        joined, end, name, after = pieces[at], at + 1, None, at + 1
+        while joined in STARTS:
+            if joined in SENTENCES:
+                name, after = SENTENCES[joined], end
+            if end == len(pieces):
+                break
+            joined, end = f"{joined} {pieces[end]}", end + 1
+        if name is not None:
+            found.append(name)
+        else:
+            unknown += "license" in pieces[at] or "licence" in pieces[at]
+        at = after
     return found, unknown
 
 
