@@ -27,10 +27,7 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, base: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate component."""
-    kept = simhash.near_duplicates(documents, shingle_words=3, radius=2).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept")).distinct()
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    one = rows.join(kept, F.expr("id <=> kept"), "left_semi").groupBy("id").agg(F.min("row").alias("row"))
-    return one.select("row.*")
+    return simhash.keep_one_per_component(documents, shingle_words=3, radius=2)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, base: str) -> DataFrame:

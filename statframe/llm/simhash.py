@@ -107,6 +107,23 @@ def near_fingerprints(prints: DataFrame, radius: int = 2, tile_rows: int = 32_76
     return rows.repartition("tile").sortWithinPartitions("tile", "visits").mapInArrow(lambda batches: _compare_tiles(batches, radius), "a long, b long")
 
 
+def with_components(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """Every row of ``documents`` (doc_id, text and others) without its text, with ``fp``, ``component`` and ``component_id``.
+
+    ``component`` is the smallest fingerprint reachable over links between
+    fingerprints that differ in at most ``radius`` bits, the row's own
+    included, and ``component_id`` the smallest doc_id with one of these.
+    """
+    prints = save(documents.withColumn("fp", fingerprint_column(F.col("text"), shingle_words)).drop("text"), "fingerprints")
+    first = save(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    linked = connected_components(near_fingerprints(first.select("fp"), radius)).withColumnRenamed("node", "fp")
+    linked = save(linked, "components")
+    smallest = linked.join(first, "fp").groupBy("component").agg(F.min("first").alias("smallest"))
+    classes = first.join(linked.join(smallest, "component"), "fp", "left")
+    classes = classes.select("fp", F.coalesce("component", "fp").alias("component"), F.coalesce("smallest", "first").alias("component_id"))
+    return prints.join(classes, "fp")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -116,11 +133,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     linked like any other. Repeated rows and ids stay as they are. A row
     without an id gets the smallest id of its component, null if there is none.
     """
-    prints = save(documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    first = save(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    linked = connected_components(near_fingerprints(first.select("fp"), radius)).withColumnRenamed("node", "fp")
-    linked = save(linked, "components")
-    smallest = linked.join(first, "fp").groupBy("component").agg(F.min("first").alias("smallest"))
-    classes = first.join(linked.join(smallest, "component").select("fp", "smallest"), "fp", "left")
-    classes = classes.select("fp", F.coalesce("smallest", "first").alias("component_id"))
-    return prints.join(classes, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    rows = with_components(documents.select("doc_id", "text"), shingle_words, radius)
+    return rows.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_per_component(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of ``documents`` for each near-duplicate component: the one with the smallest doc_id, rows without an id last.
+
+    Ids may be missing or repeat, so a row is known by its id and a digest of its text.
+    """
+    digest = F.md5("text")
+    rows = with_components(documents.select("doc_id", "text", digest.alias("digest")), shingle_words, radius)
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest")
+    kept = rows.groupBy("component").agg(F.min(order).alias("kept")).select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.digest").alias("kept_digest"))
+    found = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    found = found.join(kept, F.expr("id <=> kept_id and digest <=> kept_digest"), "left_semi")
+    return found.groupBy("id", "digest").agg(F.min("row").alias("row")).select("row.*")

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import xxhash
 
-from statframe.llm.simhash import fingerprint, near_duplicates, near_fingerprints
+from statframe.llm.simhash import fingerprint, keep_one_per_component, near_duplicates, near_fingerprints
 
 from .rows import documents, texts
 
@@ -57,3 +57,13 @@ def test_null_ids_and_empty_table(spark):
     rows = spark.createDataFrame([(None, "a"), (3, "a"), (3, "a"), (None, "other words here")], "doc_id long, text string")
     assert sorted(((r.doc_id, r.component_id) for r in near_duplicates(rows).collect()), key=str) == [(3, 3), (3, 3), (None, 3), (None, None)]
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_stays_of_each_component(spark):
+    given = [(None, "a b c"), (None, "other words here"), (None, "other words here"), (3, "a b c"), (3, "and yet another text"), (3, "and yet another text"), (4, "A b c"), (5, None), (None, "")]
+    rows = keep_one_per_component(spark.createDataFrame(given, "doc_id long, text string"))
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([(3, "a b c"), (3, "and yet another text"), (5, None), (None, "other words here")], key=str)
+    table = documents(spark)
+    kept = keep_one_per_component(table)
+    assert kept.schema == table.schema
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in near_duplicates(table).collect()})
