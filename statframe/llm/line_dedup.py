@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components, joined, local_union
@@ -202,6 +202,17 @@ def line_table(documents: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.xxhash64("content"))
 
 
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """(band, line, first) for the lines of ``bands`` (band, line) that share a band with others; ``first`` is the smallest of them.
+
+    A bucket can hold a large part of all lines, so its ends are partial
+    aggregates and come back by a join, which Spark splits where one is large.
+    """
+    bands = save(bands, "line-bands")
+    ends = bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    return bands.join(save(ends.where("first <> last").drop("last"), "bucket-ends"), "band")
+
+
 def similar_lines(documents: DataFrame, tile_rows: int = 4096) -> DataFrame:
     """(node, component) for all lines that have a near-duplicate of other wording.
 
@@ -210,10 +221,7 @@ def similar_lines(documents: DataFrame, tile_rows: int = 4096) -> DataFrame:
     lines are compared with each other, in tiles of a bounded size. Only links
     that join classes are returned from there, so a large bucket gives few rows.
     """
-    whole_bucket = Window.partitionBy("band")
-    bands = documents.select("text").mapInArrow(_banded, "band long, line long")
-    buckets = bands.select("band", "line", F.min("line").over(whole_bucket).alias("first"), F.max("line").over(whole_bucket).alias("last"))
-    buckets = save(buckets.where("first <> last").drop("last"), "line-buckets")
+    buckets = save(shared_buckets(documents.select("text").mapInArrow(_banded, "band long, line long")), "line-buckets")
     wanted = buckets.select("line").distinct()
     texts = line_table(documents).select("line", "content").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
     texts = save(texts, "line-texts")

@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from statframe.llm.line_dedup import SHINGLE, THRESHOLD, line_key, remove_repeated_lines, signatures, similar_lines
+from statframe.llm.line_dedup import SHINGLE, THRESHOLD, line_key, remove_repeated_lines, shared_buckets, signatures, similar_lines
 
 from .rows import documents, sentence, texts
 
@@ -47,6 +48,13 @@ def test_large_group_of_variants_in_small_tiles(spark):
     assert [r.text for r in remove_repeated_lines(documents(spark, given)).orderBy("doc_id").collect()] == expected(given)
 
 
+def test_large_bucket_is_spread_over_tasks(spark):
+    rows = spark.range(0, 80_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, -1) band", "id line")
+    buckets = shared_buckets(rows)
+    assert buckets.agg(F.count("*"), F.min("band"), F.max("band"), F.min("first"), F.max("first"), F.countDistinct("line")).first() == (60_000, -1, -1, 1, 1, 60_000)
+    assert buckets.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 30_000
+
+
 def test_signatures_agree_as_often_as_shingles():
     rng = random.Random(2)
     errors = []
