@@ -57,12 +57,42 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, rank: int = 4, steps: int = 500, batch: int = 1000, rate: float = 0.03, decay: float = 1e-4, least_z: float = 3.0) -> FactorizationMachine:
+def telling_partners(doc: np.ndarray, term: np.ndarray, y: np.ndarray, names: np.ndarray, buckets: int, least_z: float) -> np.ndarray:
+    """Those of the terms ``names`` that differ between the classes together with another of them.
+
+    ``doc`` and ``term`` list the terms of each row, by row. Pairs are counted
+    for a block of terms and a block of rows at a time, to bound the memory.
+    """
+    n, n1, found = len(y), y.sum(), np.zeros(len(names), dtype=bool)
+    place = np.full(buckets, -1, dtype=np.int32)
+    place[names] = np.arange(len(names))
+    at = place[term]
+    doc, at = doc[at >= 0], at[at >= 0]
+    for left in range(0, len(names), 1024):
+        both = np.zeros((2, min(1024, len(names) - left), len(names) - left), dtype=np.float32)
+        for first in range(0, n, 1000):
+            start, end = np.searchsorted(doc, [first, first + 1000])
+            x = np.zeros((min(1000, n - first), len(names)), dtype=np.float32)
+            x[doc[start:end] - first, at[start:end]] = 1
+            for c in (0, 1):
+                mine = x[y[first : first + 1000] == c, left:]
+                both[c] += mine[:, :1024].T @ mine
+        share = both.sum(axis=0) / n
+        error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / (n - n1))) + 1e-9
+        telling = (share * n >= 10) & (np.abs(both[1] / n1 - both[0] / (n - n1)) > least_z * error)
+        found[left : left + 1024] |= telling.any(axis=1)
+        found[left:] |= telling.any(axis=0)
+    return names[found]
+
+
+def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, rank: int = 4, steps: int = 500, batch: int = 1000, rate: float = 0.03, decay: float = 1e-4, least_z: float = 3.0, least_pair_z: float = 7.0) -> FactorizationMachine:
     """Fit by Adam, ``batch`` rows a step.
 
     Terms whose share among toxic rows differs from the others by under
     ``least_z`` standard errors get no weight: they would only add noise to
-    long texts. With one class only, every score is that class's share.
+    long texts. Exempt are those in a hundredth of the rows or more that differ
+    by ``least_pair_z`` together with another such term; there are many more
+    pairs than terms, so chance alone reaches higher values. With one class only, every score is that class's share.
     """
     order = np.random.default_rng(0).permutation(len(rows))
     rows, y = [rows[i] for i in order], np.asarray(toxic, dtype=np.float64)[order]
@@ -75,7 +105,9 @@ def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, rank: i
         seen, seen1 = np.bincount(term, minlength=buckets), np.bincount(term, weights=y[doc], minlength=buckets)
         share = seen / n
         error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / (n - n1))) + 1e-9
-        chosen = np.flatnonzero((seen >= 3) & (np.abs(seen1 / n1 - (seen - seen1) / (n - n1)) > least_z * error))
+        telling = np.abs(seen1 / n1 - (seen - seen1) / (n - n1)) > least_z * error
+        partners = telling_partners(doc, term, y, np.flatnonzero(~telling & (seen >= max(3, n / 100))), buckets, least_pair_z)
+        chosen = np.union1d(np.flatnonzero(telling & (seen >= 3)), partners)
         place[chosen] = np.arange(1, len(chosen) + 1)
     at = place[term]
     doc, at = doc[at > 0], at[at > 0]

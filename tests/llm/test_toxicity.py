@@ -31,3 +31,15 @@ def test_held_out_documents_are_told_apart(spark):
 def test_one_class_only():
     machine = fit_machine([np.array([1, 2]), np.array([], dtype=int)], np.array([0, 0]), 8)
     assert machine.score(np.array([1])) < 0.5
+
+
+def test_pairs_of_terms_that_tell_nothing_alone():
+    """Invented rows: each of four terms is as frequent in both classes, and only the pairs (1, 3) and (2, 4) are toxic."""
+    rng = random.Random(1)
+    rows, toxic = [], []
+    for i in range(2400):
+        a, b = i % 2, i // 2 % 2
+        rows.append(np.array(sorted({1 + a, 3 + b, *(rng.randrange(10, 400) for _ in range(rng.randint(5, 80)))})))
+        toxic.append(int(a == b))
+    machine = fit_machine(rows[:2000], np.array(toxic[:2000]), 512)
+    assert np.mean([(machine.score(r) >= 0.5) == t for r, t in zip(rows[2000:], toxic[2000:])]) > 0.97
