@@ -17,6 +17,7 @@ import struct
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,21 +51,26 @@ class PieceIds:
     For byte-level tokenizers that split text by the usual pattern, in which a
     blank belongs to the word behind it. Pieces of Latin words and marks go
     part by part to the tokenizer's model, others through the whole tokenizer.
-    Texts that hold a special token are tokenized whole. A memory of over
-    ``limit`` pieces starts anew.
+    Texts that hold a special token are tokenized whole. Beyond ``limit`` new
+    pieces or parts, those not met since the last time it was reached are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 800_000):
+    def __init__(self, tokenizer_file: str, limit: int = 250_000):
         with open(tokenizer_file, encoding="utf-8") as f:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.model, self.limit, self.known, self.parts = self.tokenizer.model, limit, {}, {"": b"", None: b""}
+        self.model, self.limit = self.tokenizer.model, limit
+        self.known, self.parts = {}, {"": b"", None: b""}
+        self.older, self.older_parts = {}, self.parts
 
     def part(self, text: str | None) -> bytes:
         """The ids of what the pattern leaves whole."""
         if text not in self.parts:
-            letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
-            self.parts[text] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            ids = self.older_parts.get(text)
+            if ids is None:
+                letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            self.parts[text] = ids
         return self.parts[text]
 
     def learn(self, pieces: set[str]) -> None:
@@ -83,19 +89,30 @@ class PieceIds:
     def of(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > self.limit:
-            self.known, self.parts = {}, {"": b"", None: b""}
+            self.known, self.older = {}, self.known
+        if len(self.parts) > self.limit:
+            self.parts, self.older_parts = {"": b"", None: b""}, self.parts
         whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
         pieces = [CUT.split(t) for t in texts]
         for i in whole:
             pieces[i] = [""]
         first = self.encode([p[0] for p in pieces])
-        self.learn({piece for p in pieces for piece in p[1:]}.difference(self.known))
+        new = {piece for p in pieces for piece in p[1:]}.difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        self.learn(new - again)
         out = [head + b"".join(map(self.known.__getitem__, p[1:])) for head, p in zip(first, pieces)]
         for i, ids in zip(whole, self.encode([texts[i] for i in whole])):
             out[i] = ids
         return out
 
 
+@cache
+def piece_ids(tokenizer_file: str) -> PieceIds:
+    """One memory for all tasks that a Python process runs."""
+    return PieceIds(tokenizer_file)
+
+
 def encode_block(doc_ids: list[int | None], documents: list[bytes]) -> bytes:
     """One block of documents, each given by its ids as little-endian unsigned 32-bit numbers."""
     ids = np.frombuffer(b"".join(documents), dtype="<u4")
@@ -154,7 +171,7 @@ def write_ids(documents: DataFrame, folder: str, tokenizer_file: str, end_id: in
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, task = PieceIds(tokenizer_file), TaskContext.get().partitionId()
+        pieces, task = piece_ids(tokenizer_file), TaskContext.get().partitionId()
         store, root = file_system(folder)
         store.create_dir(root)
         name, at, out = f"{uuid.uuid4().hex}.ids", 0, None

@@ -16,20 +16,21 @@ from .algebra import (
 )
 from .analytic import analytic, lag, lead, rank, ratio_to_report
 from .clauses import calc, drop, filter_rows, keep, keep_drop_rename, member, pivot, rename, subspace, unpivot
-from .joins import cross_join, exists_in, full_join, inner_join, left_join
-from .order_stats import group_median, null_safe_join, positions, rank_within
-from .sets import intersect, setdiff, symdiff, union
-from .timeseries import fill_time_series, flow_to_stock, period_indicator, stock_to_flow, time_agg, timeshift
-from .validation import (
-    DatapointRule,
+from .hierarchies import (
     HierarchyRule,
-    check,
-    check_datapoint,
     check_hierarchy,
     hierarchy,
     load_hierarchy,
+    rebuild_aggregates,
     rule_levels,
+    ruleset_closure,
+    ruleset_codes,
 )
+from .joins import cross_join, exists_in, full_join, inner_join, left_join
+from .order_stats import group_median, null_safe_join, positions, rank_within
+from .sets import intersect, setdiff, symdiff, union
+from .timeseries import fill_time_series, flow_to_stock, period_indicator, stock_to_flow, time_agg, timeshift
+from .validation import DatapointRule, check, check_datapoint
 
 __all__ = [
     "DatapointRule",
@@ -76,8 +77,11 @@ __all__ = [
     "rank",
     "rank_within",
     "ratio_to_report",
+    "rebuild_aggregates",
     "rename",
     "rule_levels",
+    "ruleset_closure",
+    "ruleset_codes",
     "setdiff",
     "stock_to_flow",
     "subspace",

@@ -1,14 +1,10 @@
-"""Validation: boolean checks, data-point rulesets and code hierarchies.
+"""Validation: boolean checks and data-point rulesets.
 
 ``errorcode`` and ``errorlevel`` are set only where ``bool_var`` is false; a
 null outcome is not a failure. Ruleset operators add ``ruleid`` as an
 identifier and offer three outputs: ``invalid`` (failing rows with their
 measures), ``all`` (every row with ``bool_var``) and ``all_measures``
-(every row with both).
-
-Hierarchy rules (``parent = sum(sign * child)``) are a small definition, like
-a code list. They are read once into an edge table, and every check or
-roll-up level is then one join with it and one partial aggregation: no row meets more than the rules its own code is in.
+(every row with both). Rules between codes are in ``hierarchies``.
 """
 
 from __future__ import annotations
@@ -16,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalar import when_then
 from ..roles import IDENTIFIER, MEASURE, StructureError, as_role, col, identifiers, measures
-from .lineage import cut_lineage
+
 
 @dataclass(frozen=True)
 class DatapointRule:
@@ -107,242 +103,3 @@ def check(
     ]
     out = src if output == "all" else src.where(err)
     return out.select(*cols)
-
-
-# --------------------------------------------------------------------------- hierarchies
-
-
-@dataclass(frozen=True)
-class HierarchyRule:
-    ruleid: str
-    parent: str
-    children: tuple[tuple[str, int], ...]
-
-
-def load_hierarchy(rules: DataFrame, ruleset: str | None = None) -> list[HierarchyRule]:
-    """Read a ruleset (``ruleset, rule_id, parent_code, child_code, sign``).
-
-    It is a definition, as large as its code list whatever the data's size.
-    """
-    src = rules if ruleset is None else rules.where(F.col("ruleset") == ruleset)
-    rows = src.select("rule_id", "parent_code", "child_code", "sign").distinct().collect()
-    by_rule: dict[str, tuple[str, list]] = {}
-    for r in rows:
-        parent, kids = by_rule.setdefault(r["rule_id"], (r["parent_code"], []))
-        if parent != r["parent_code"]:
-            raise StructureError(f"rule {r['rule_id']} has two parents")
-        kids.append((r["child_code"], int(r["sign"])))
-    return [HierarchyRule(k, p, tuple(sorted(c))) for k, (p, c) in sorted(by_rule.items())]
-
-
-def _edges(spark: SparkSession, rules: Sequence[HierarchyRule]) -> DataFrame:
-    rows = []
-    for r in rules:
-        rows.append((r.ruleid, r.parent, 1, True, len(r.children)))
-        for child, sign in r.children:
-            rows.append((r.ruleid, child, sign, False, len(r.children)))
-    schema = "_rule string, _code string, _sign int, _is_parent boolean, _n_children int"
-    return spark.createDataFrame(rows, schema)
-
-
-def _rule_sums(ds: DataFrame, component: str, value: str, groups: list[str], edges: DataFrame) -> DataFrame:
-    """Per (group, rule): parent value/presence and signed child sums and counts."""
-    j = ds.select(*[col(g) for g in groups], col(component).alias("_code"), col(value).alias("_v")).join(edges, "_code")
-    child = ~F.col("_is_parent")
-    v = F.col("_v")
-    return j.groupBy(*[col(g) for g in groups], F.col("_rule")).agg(
-        F.max(F.col("_is_parent")).alias("_p_present"),
-        F.max(F.when(F.col("_is_parent"), v)).alias("_p_value"),
-        F.max(F.col("_is_parent") & v.isNull()).alias("_p_null"),
-        F.sum(F.when(child, 1).otherwise(0)).alias("_c_rows"),
-        F.count(F.when(child, v)).alias("_c_nonnull"),
-        F.sum(F.when(child, v * F.col("_sign"))).alias("_c_sum"),
-        F.count(v).alias("_nonnull"),
-        F.max(F.coalesce(v != 0, F.lit(False))).alias("_nonzero"),
-        F.max("_n_children").alias("_n_children"),
-    )
-
-
-def check_hierarchy(
-    ds: DataFrame,
-    rules: Sequence[HierarchyRule],
-    component: str,
-    mode: str = "non_null",
-    output: str = "invalid",
-    tolerance: float = 0.0,
-    value: str | None = None,
-) -> DataFrame:
-    """Test ``parent = sum(sign * child)`` for every group of the other identifiers.
-
-    ``imbalance`` is parent minus the signed sum of children; ``bool_var`` is
-    ``|imbalance| <= tolerance``. Modes: ``non_null`` evaluates a rule only when
-    the parent and every child have a non-null value; ``partial_null`` and
-    ``partial_zero`` when some code has a non-null value (a missing code counts
-    as null or 0); ``non_zero`` when some value is non-zero (missing as 0);
-    ``always_null``/``always_zero`` for every group present in ``ds``.
-    """
-    value = value or measures(ds)[0]
-    groups = [i for i in identifiers(ds) if i != component]
-    spark = ds.sparkSession
-    if mode.startswith("always"):
-        # the input feeds both the sums and the list of groups: write it once
-        ds = cut_lineage(ds.select(*[col(g) for g in groups], col(component), col(value)), "hierarchy-check-input")
-    sums = _rule_sums(ds, component, value, groups, _edges(spark, rules))
-    if mode.startswith("always"):
-        all_rules = F.array(*[F.lit(r.ruleid) for r in rules])
-        frame = ds.select(*[col(g) for g in groups]).distinct().select(*[col(g) for g in groups], F.explode(all_rules).alias("_rule"))
-        sums = frame.join(sums, [*groups, "_rule"], "left")
-    n_kids = F.create_map(*[x for r in rules for x in (F.lit(r.ruleid), F.lit(len(r.children)))])[F.col("_rule")]
-    p_present = F.coalesce(F.col("_p_present"), F.lit(False))
-    c_rows = F.coalesce(F.col("_c_rows"), F.lit(0))
-    c_nonnull = F.coalesce(F.col("_c_nonnull"), F.lit(0))
-    p_null = F.coalesce(F.col("_p_null"), F.lit(False))
-    any_null_row = p_null | (c_rows > c_nonnull)
-    all_present = p_present & (c_rows == n_kids)
-    c_sum_zero = F.coalesce(F.col("_c_sum"), F.lit(0))
-    p_zero = F.coalesce(F.col("_p_value"), F.lit(0))
-    zero_imb = F.when(any_null_row, F.lit(None)).otherwise(p_zero - c_sum_zero)
-    null_imb = F.when(any_null_row | ~all_present, F.lit(None)).otherwise(F.col("_p_value") - F.col("_c_sum"))
-    if mode == "non_null":
-        evaluated = p_present & ~p_null & (c_nonnull == n_kids)
-        imb = F.col("_p_value") - F.col("_c_sum")
-    elif mode == "partial_zero":
-        evaluated, imb = F.coalesce(F.col("_nonnull"), F.lit(0)) > 0, zero_imb
-    elif mode == "partial_null":
-        evaluated, imb = F.coalesce(F.col("_nonnull"), F.lit(0)) > 0, null_imb
-    elif mode == "non_zero":
-        evaluated, imb = F.coalesce(F.col("_nonzero"), F.lit(False)), zero_imb
-    elif mode == "always_zero":
-        evaluated, imb = F.lit(True), zero_imb
-    elif mode == "always_null":
-        evaluated, imb = F.lit(True), null_imb
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
-    res = sums.where(evaluated).select(
-        *[col(g) for g in groups],
-        F.col("_rule").alias("ruleid"),
-        F.col("_p_value").alias("_parent"),
-        imb.cast("double").alias("imbalance"),
-    )
-    ok = F.abs(F.col("imbalance")) <= F.lit(tolerance)
-    err = ~ok
-    head = [as_role(col(g), g, IDENTIFIER) for g in groups] + [as_role(F.col("ruleid"), "ruleid", IDENTIFIER)]
-    tail = [
-        as_role(F.when(err, F.col("ruleid")), "errorcode", "attribute"),
-        as_role(F.when(err, F.lit(1)).cast("int"), "errorlevel", "attribute"),
-    ]
-    if output == "invalid":
-        return res.where(err).select(*head, as_role(F.col("imbalance"), "imbalance", MEASURE), *tail)
-    if output == "all":
-        return res.select(*head, as_role(ok, "bool_var", MEASURE), as_role(F.col("imbalance"), "imbalance", MEASURE), *tail)
-    if output == "all_measures":
-        return res.select(*head, as_role(F.col("_parent"), value, MEASURE), as_role(ok, "bool_var", MEASURE),
-                          as_role(F.col("imbalance"), "imbalance", MEASURE), *tail)
-    raise ValueError("output must be 'invalid', 'all' or 'all_measures'")
-
-
-def rule_levels(rules: Sequence[HierarchyRule]) -> list[list[HierarchyRule]]:
-    """Order rules so each level only needs codes given or computed before it."""
-    parents = {r.parent: r for r in rules}
-    if len(parents) < len(rules):
-        raise StructureError("two rules compute the same code")
-    level: dict[str, int] = {}
-
-    def depth(r: HierarchyRule, seen: frozenset) -> int:
-        if r.ruleid in level:
-            return level[r.ruleid]
-        if r.parent in seen:
-            raise StructureError(f"hierarchy has a cycle through {r.parent!r}")
-        d = 0
-        for child, _ in r.children:
-            if child in parents:
-                d = max(d, depth(parents[child], seen | {r.parent}) + 1)
-        level[r.ruleid] = d
-        return d
-
-    for r in rules:
-        depth(r, frozenset())
-    out: list[list[HierarchyRule]] = [[] for _ in range(max(level.values(), default=-1) + 1)]
-    for r in rules:
-        out[level[r.ruleid]].append(r)
-    return out
-
-
-def hierarchy(
-    ds: DataFrame,
-    rules: Sequence[HierarchyRule],
-    component: str,
-    mode: str = "non_null",
-    output: str = "computed",
-    value: str | None = None,
-) -> DataFrame:
-    """Compute parent codes from their children, level by level.
-
-    Computed parents feed higher rules and take precedence over an input row
-    for the same code. ``non_null`` produces a parent only when every child
-    is present with a non-null value; ``non_zero`` when the result is not
-    zero (missing children count as 0); ``partial_null`` and
-    ``partial_zero`` when at least one child is present (missing as null or
-    0). ``output="all"`` adds the input rows that were not recomputed.
-
-    Input rows of codes no rule computes are used as they are; only input
-    rows of computed codes are checked against the computed ones, so the
-    bulk of the data is never joined twice. The prepared input and each
-    level's parents are written once to the checkpoint folder (when one is
-    configured), so no level recomputes the levels or the input before it.
-    """
-    value = value or measures(ds)[0]
-    groups = [i for i in identifiers(ds) if i != component]
-    spark = ds.sparkSession
-    keyed = cut_lineage(ds.select(*[col(g) for g in groups], col(component), col(value)), "hierarchy-input")
-    value_type = keyed.schema[value].dataType.simpleString()
-    parent_codes = sorted({r.parent for r in rules})
-    is_parent = col(component).isin(*parent_codes)
-    leaves = keyed.where(~is_parent)
-    given_parents = keyed.where(is_parent)
-    computed: DataFrame | None = None
-    keys = [*groups, component]
-
-    def current() -> DataFrame:
-        if computed is None:
-            return keyed
-        kept = given_parents.join(computed.select(*[col(k) for k in keys]), keys, "left_anti")
-        return leaves.unionByName(kept).unionByName(computed)
-
-    for level in rule_levels(rules):
-        sums = _rule_sums(current(), component, value, groups, _edges(spark, level))
-        parent_of = F.create_map(*[x for r in level for x in (F.lit(r.ruleid), F.lit(r.parent))])[F.col("_rule")]
-        n_kids = F.create_map(*[x for r in level for x in (F.lit(r.ruleid), F.lit(len(r.children)))])[F.col("_rule")]
-        c_rows = F.col("_c_rows")
-        any_null = c_rows > F.col("_c_nonnull")
-        if mode == "non_null":
-            keep_row = F.col("_c_nonnull") == n_kids
-            v = F.col("_c_sum")
-        elif mode in ("partial_zero", "partial_null"):
-            keep_row = c_rows > 0
-            v = F.when(any_null, F.lit(None)).otherwise(F.col("_c_sum"))
-            if mode == "partial_null":
-                v = F.when(c_rows < n_kids, F.lit(None)).otherwise(v)
-        elif mode == "non_zero":
-            v = F.when(any_null, F.lit(None)).otherwise(F.col("_c_sum"))
-            keep_row = F.coalesce(v != 0, F.lit(False))
-        else:
-            raise ValueError(f"unknown mode {mode!r}")
-        new = sums.where(keep_row).select(
-            *[col(g) for g in groups], parent_of.alias(component), v.cast(value_type).alias(value)
-        )
-        new = cut_lineage(new, "hierarchy-level")
-        computed = new if computed is None else computed.unionByName(new)
-    if computed is None:
-        computed = keyed.where(F.lit(False))
-    if output == "all":
-        result = current()
-    elif output == "computed":
-        result = computed
-    else:
-        raise ValueError("output must be 'computed' or 'all'")
-    return result.select(
-        *[as_role(col(g), g, IDENTIFIER) for g in groups],
-        as_role(col(component), component, IDENTIFIER),
-        as_role(col(value), value, MEASURE),
-    )

@@ -33,7 +33,9 @@ from ..operators import (
     member,
     pivot,
     ratio_to_report,
+    rebuild_aggregates,
     rename,
+    ruleset_codes,
     stock_to_flow,
     subspace,
     time_agg,
@@ -480,11 +482,6 @@ def obs_ratio_to_report(spark: SparkSession, base: str) -> DataFrame:
 _HIER_COLUMNS = ("dataflow", "ref_area", "activity", "indicator", "obs_value")
 
 
-def _codes(rules) -> list[str]:
-    """Every code a ruleset mentions, as parent or child."""
-    return sorted({r.parent for r in rules} | {c for r in rules for c, _ in r.children})
-
-
 def _hier_input(latest: DataFrame) -> DataFrame:
     return set_roles(latest.select(*OBS_IDENTIFIERS, "obs_value"), identifiers=OBS_IDENTIFIERS, measures=["obs_value"])
 
@@ -492,7 +489,7 @@ def _hier_input(latest: DataFrame) -> DataFrame:
 def obs_area_hierarchy_check(spark: SparkSession, base: str) -> DataFrame:
     """Area hierarchy check, non_null mode, every evaluated rule with its outcome."""
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_AREA")
-    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("ref_area").isin(*_codes(rules)))
+    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("ref_area").isin(*ruleset_codes(rules)))
     out = check_hierarchy(_hier_input(latest), rules, "ref_area", mode="non_null", output="all",
                           tolerance=BALANCE_TOLERANCE)
     return out.select("dataflow", "activity", "indicator", "time_period", "ruleid", "bool_var", "imbalance",
@@ -512,7 +509,7 @@ def obs_area_hierarchy_always_zero(spark: SparkSession, base: str) -> DataFrame:
 def obs_activity_hierarchy_invalid(spark: SparkSession, base: str) -> DataFrame:
     """Activity hierarchy check, partial_zero mode, failing rules only."""
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_ACTIVITY")
-    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("activity").isin(*_codes(rules)))
+    latest = latest_from(spark, base, _HIER_COLUMNS, F.col("activity").isin(*ruleset_codes(rules)))
     out = check_hierarchy(_hier_input(latest), rules, "activity", mode="partial_zero",
                           output="invalid", tolerance=BALANCE_TOLERANCE)
     return out.select("dataflow", "ref_area", "indicator", "time_period", "ruleid", "imbalance", "errorcode", "errorlevel")
@@ -525,3 +522,12 @@ def obs_area_rollup(spark: SparkSession, base: str) -> DataFrame:
     out = hierarchy(_hier_input(latest), rules, "ref_area", mode="non_null")
     return out.select("dataflow", "ref_area", "activity", "indicator", "time_period", "obs_value")
 
+
+
+def obs_rebuild_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    """Every area and activity aggregate rebuilt from the lowest-level cells, beside the published value."""
+    rules = load(spark, base, "hierarchy_rules")
+    rulesets = {"ref_area": load_hierarchy(rules, "HR_AREA"), "activity": load_hierarchy(rules, "HR_ACTIVITY")}
+    known = F.col("ref_area").isin(*ruleset_codes(rulesets["ref_area"])) & F.col("activity").isin(*ruleset_codes(rulesets["activity"]))
+    out = rebuild_aggregates(_hier_input(latest_from(spark, base, _HIER_COLUMNS, known)), rulesets)
+    return out.select(*OBS_IDENTIFIERS, "value_zero", "value_null", "published")

@@ -50,8 +50,9 @@ def sql_for(name: str, dirs: Sequence[Path] = (SQL_DIR,)) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{d} AS (\n{bodies[d]}\n)" for d in order)
-    if body.upper().startswith("WITH "):
-        return f"WITH {ctes},\n{body[5:]}"
+    for start in ("WITH RECURSIVE ", "WITH "):
+        if body.upper().startswith(start):
+            return f"{start}{ctes},\n{body[len(start):]}"
     return f"WITH {ctes}\n{body}"
 
 
