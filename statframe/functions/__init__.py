@@ -20,10 +20,12 @@ from .scalar import (
     cast_number,
     cast_string,
     cast_timestamp,
+    checked,
     completed_years,
     divide,
     exp,
     instr,
+    is_bad,
     ln,
     log,
     match_characters,
@@ -48,12 +50,14 @@ __all__ = [
     "cast_number",
     "cast_string",
     "cast_timestamp",
+    "checked",
     "completed_years",
     "divide",
     "exp",
     "format_period",
     "index_start",
     "instr",
+    "is_bad",
     "ln",
     "log",
     "match_characters",

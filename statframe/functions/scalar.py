@@ -36,46 +36,63 @@ def null_if_empty(x: Column | str) -> Column:
     return F.when(c != "", c)
 
 
-def cast_integer(x: Column | str, pattern: str = INTEGER_TEXT) -> Column:
-    """Text to bigint when it is an optional minus and digits only, else null."""
+def is_bad(text: Column | str, value: Column) -> Column:
+    """Does ``text`` hold more than white space, though its cast ``value`` is null? Missing text is not bad."""
+    return F.coalesce(strip(text) != "", F.lit(False)) & value.isNull()
+
+
+def checked(text: Column | str, value: Column, kind: str, strict: bool = True) -> Column:
+    """``value``; with ``strict``, text that was lost in the cast fails the job."""
+    if not strict:
+        return value
+    refused = F.raise_error(F.concat(F.lit(f"not a valid {kind}: "), _c(text)))
+    return F.when(is_bad(text, value), refused).otherwise(value)
+
+
+# The casts below give null for text that doesn't fit. With ``strict`` only
+# missing text gives null, and text that doesn't fit fails the job.
+
+
+def cast_integer(x: Column | str, pattern: str = INTEGER_TEXT, strict: bool = False) -> Column:
+    """Text to bigint when it is an optional minus and digits only."""
     s = strip(x)
-    return F.when(s.rlike(pattern), s.try_cast("bigint"))
+    return checked(x, F.when(s.rlike(pattern), s.try_cast("bigint")), "integer", strict)
 
 
-def cast_decimal(x: Column | str, precision: int = 20, scale: int = 2, pattern: str = DECIMAL2_TEXT) -> Column:
-    """Text to decimal when it matches ``pattern`` (a point decimal), else null."""
+def cast_decimal(x: Column | str, precision: int = 20, scale: int = 2, pattern: str = DECIMAL2_TEXT, strict: bool = False) -> Column:
+    """Text to decimal when it matches ``pattern`` (a point decimal)."""
     s = strip(x)
-    return F.when(s.rlike(pattern), s.try_cast(f"decimal({precision},{scale})"))
+    return checked(x, F.when(s.rlike(pattern), s.try_cast(f"decimal({precision},{scale})")), "decimal", strict)
 
 
 NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def cast_number(x: Column | str) -> Column:
-    """Text to double when it is a plain or scientific decimal number, else null."""
+def cast_number(x: Column | str, strict: bool = False) -> Column:
+    """Text to double when it is a plain or scientific decimal number."""
     s = strip(x)
-    return F.when(s.rlike(NUMBER_TEXT), s.try_cast("double"))
+    return checked(x, F.when(s.rlike(NUMBER_TEXT), s.try_cast("double")), "number", strict)
 
 
 def cast_string(x: Column | str) -> Column:
     return _c(x).cast("string")
 
 
-def cast_boolean(x: Column | str) -> Column:
-    """'true'/'1' to true and 'false'/'0' to false, any case; anything else null."""
+def cast_boolean(x: Column | str, strict: bool = False) -> Column:
+    """'true'/'1' to true and 'false'/'0' to false, any case."""
     s = F.lower(strip(x))
-    return F.when(s.isin(*BOOLEAN_TRUE), F.lit(True)).when(s.isin(*BOOLEAN_FALSE), F.lit(False))
+    return checked(x, F.when(s.isin(*BOOLEAN_TRUE), F.lit(True)).when(s.isin(*BOOLEAN_FALSE), F.lit(False)), "boolean", strict)
 
 
-def cast_timestamp(x: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' (space or 'T') to timestamp_ntz; impossible dates give null."""
+def cast_timestamp(x: Column | str, strict: bool = False) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' (space or 'T') to timestamp_ntz; impossible dates don't fit."""
     s = strip(x)
-    return F.when(s.rlike(TIMESTAMP_TEXT), F.translate(s, "T", " ").try_cast("timestamp_ntz"))
+    return checked(x, F.when(s.rlike(TIMESTAMP_TEXT), F.translate(s, "T", " ").try_cast("timestamp_ntz")), "timestamp", strict)
 
 
-def cast_date(x: Column | str, mask: str = "yyyy-MM-dd") -> Column:
-    """Text to date by a mask such as 'dd/MM/yyyy'; text that doesn't fit gives null."""
-    return F.try_to_timestamp(_c(x), F.lit(mask)).cast("date")
+def cast_date(x: Column | str, mask: str = "yyyy-MM-dd", strict: bool = False) -> Column:
+    """Text to date by a mask such as 'dd/MM/yyyy'."""
+    return checked(x, F.try_to_timestamp(_c(x), F.lit(mask)).cast("date"), "date", strict)
 
 
 def nvl(x: Column | str, default) -> Column:

@@ -27,7 +27,7 @@ from .hierarchies import (
     ruleset_codes,
 )
 from .joins import cross_join, exists_in, full_join, inner_join, left_join
-from .order_stats import group_median, null_safe_join, positions, rank_within
+from .order_stats import group_median, group_quantiles, null_safe_join, rank_within, value_counts
 from .sets import intersect, setdiff, symdiff, union
 from .timeseries import fill_time_series, flow_to_stock, period_indicator, stock_to_flow, time_agg, timeshift
 from .validation import DatapointRule, check, check_datapoint
@@ -56,6 +56,7 @@ __all__ = [
     "flow_to_stock",
     "full_join",
     "group_median",
+    "group_quantiles",
     "hierarchy",
     "if_then_else",
     "inner_join",
@@ -73,7 +74,6 @@ __all__ = [
     "null_safe_join",
     "period_indicator",
     "pivot",
-    "positions",
     "rank",
     "rank_within",
     "ratio_to_report",
@@ -91,4 +91,5 @@ __all__ = [
     "timeshift",
     "union",
     "unpivot",
+    "value_counts",
 ]

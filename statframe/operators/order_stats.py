@@ -1,27 +1,28 @@
-"""Exact order statistics (rank, row position, median) that survive hot groups.
-
-A window partitioned by the group puts each group in one task, so a group
-holding a third of the data would be sorted by a single core. Here the rows
-are range-partitioned on (group, value) instead: a large group is cut into
-consecutive slices that sort in parallel, equal (group, value) pairs always
-land in the same slice, and each slice learns how many rows of its group come
-before it from a small per-(slice, group) count table. Positions are then
-local position plus that offset, exactly as a global sort would give them.
-The sliced rows are written once to the checkpoint folder so that every use
-sees the same slices.
+"""Exact order statistics (rank, median, any quantile) that survive hot groups.
+
+A window over a whole group would sort the group in one task. Here equal
+values are counted first, which Spark does before the shuffle, so a frequent
+value is one row. The counts of a group are then added up in bands of
+neighbouring values: a small table tells how many values lie below each band,
+and only the values of one band are put in order together. Nothing is written
+or sampled on the way.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from ..roles import col
-from .lineage import write_checkpoint
+
+# Bands per doubling of a number, and the size from which on bands grow with it.
+BANDS_PER_DOUBLING = 64
+SMALLEST = 2.0**-20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,68 +42,66 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*keep_left, *keep_right)
 
 
-def positions(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    descending: bool = False,
-    slices: int | None = None,
-) -> DataFrame:
-    """Add ``_rank`` (1 + rows strictly before), ``_row`` (1..n), ``_n`` (group size)
-    and ``_nn`` (non-null values in the group).
+def value_band(value: Column, kind: DataType) -> Column:
+    """A whole number that never falls as the value rises; null for null."""
+    if isinstance(kind, NumericType):
+        size = F.least(F.abs(value.cast("double")), F.lit(1e300))
+        band = F.floor(F.log2(1 + size / F.lit(SMALLEST)) * BANDS_PER_DOUBLING)
+        return F.when(value < 0, -band).when(value.isNotNull(), band)
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        return F.unix_date(value.cast("date")).cast("long")
+    if isinstance(kind, StringType):
+        return F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 4)), 8, "0"), 16, 10).cast("long")
+    return F.when(value.isNotNull(), F.lit(0).cast("long"))
+
 
-    Rows are ordered by ``value`` within each group; null values order last,
-    so the non-null values hold positions 1 to ``_nn``. Without a checkpoint folder
-    the positions come from a plain window per group instead (same result,
-    but a group is then sorted by one task).
+def value_counts(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group and different value, with ``_n`` rows, ``_below`` non-null values under it and ``_nn`` in all.
+
+    Counts of parts of the data add up to those of the whole. A null value
+    keeps its row, so that groups without any value are not lost.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    v = col(value)
-    order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     keys = [col(g) for g in group]
-    out_cols = [col(c) for c in df.columns]
-    # range partitioning samples its input in a separate pass: let that pass read a written copy
-    src = write_checkpoint(df, "order-stats-input")
-    if src is None:
-        w = Window.partitionBy(*keys).orderBy(order)
-        return df.select(
-            *out_cols,
-            F.rank().over(w).alias("_rank"),
-            F.row_number().over(w).alias("_row"),
-            F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
-            F.count(v).over(Window.partitionBy(*keys)).alias("_nn"),
-        )
-    sliced = src.repartitionByRange(n, *keys, order).withColumn("_slice", F.spark_partition_id())
-    local_w = Window.partitionBy(F.col("_slice"), *keys).orderBy(order)
-    local = sliced.select(
-        *out_cols, "_slice",
-        F.rank().over(local_w).alias("_lrank"),
-        F.row_number().over(local_w).alias("_lrow"),
-    )
-    local = write_checkpoint(local, "order-stats-slices")
-    counts = local.groupBy(F.col("_slice"), *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.count(v).alias("_cntv"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_slice",
-        *keys,
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"),
-        F.sum("_cntv").over(Window.partitionBy(*keys)).alias("_nn"),
-    )
-    joined = null_safe_join(local, offsets, ["_slice", *group])
-    return joined.select(
-        *out_cols,
-        (F.col("_off") + F.col("_lrank")).cast("int").alias("_rank"),
-        (F.col("_off") + F.col("_lrow")).alias("_row"),
-        F.col("_n"),
-        F.col("_nn"),
-    )
+    counts = df.groupBy(*keys, col(value)).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_band", value_band(col(value), df.schema[value].dataType))
+    filled = F.when(F.col("_band").isNotNull(), F.col("_n")).otherwise(0)
+    bands = counts.groupBy(*keys, "_band").agg(F.sum(filled).alias("_m"))
+    # a group has a bounded number of bands, whatever its size
+    own = Window.partitionBy(*keys)
+    under = F.sum("_m").over(own.orderBy(F.col("_band").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1))
+    bands = bands.select(*keys, "_band", F.coalesce(under, F.lit(0)).alias("_under"), F.sum("_m").over(own).alias("_nn"))
+    placed = null_safe_join(counts, bands, [*group, "_band"])
+    inside = Window.partitionBy(*keys, "_band").orderBy(col(value)).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_under") + F.coalesce(F.sum("_n").over(inside), F.lit(0))
+    return placed.select(*keys, col(value), "_n", below.alias("_below"), "_nn")
 
 
 def rank_within(df: DataFrame, group: Sequence[str], value: str, name: str = "rank", descending: bool = True) -> DataFrame:
-    """Rank with gaps: 1 plus the number of rows of the group strictly ahead."""
-    ranked = positions(df, group, value, descending=descending)
-    return ranked.select(*[col(c) for c in df.columns], F.col("_rank").alias(name))
+    """Rank with gaps: 1 plus the number of rows of the group strictly ahead; nulls come last."""
+    ahead = F.col("_nn") - F.col("_below") - F.col("_n") if descending else F.col("_below")
+    place = F.when(col(value).isNull(), F.col("_nn")).otherwise(ahead) + 1
+    ranked = null_safe_join(df, value_counts(df, group, value), [*group, value])
+    return ranked.select(*[col(c) for c in df.columns], place.cast("int").alias(name))
+
+
+def group_quantiles(ds: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of the non-null values of each group, as doubles named by ``quantiles``.
+
+    Of ``n`` values in order, numbered from 0, the quantile ``q`` lies at place
+    ``q * (n - 1)``, between neighbours in proportion. Groups without a value
+    have null quantiles.
+    """
+    counts = value_counts(ds, group, value)
+    first, behind = F.col("_below"), F.col("_below") + F.col("_n")
+    held = lambda place: (place >= first) & (place < behind) & col(value).isNotNull()
+    picks, out = [], []
+    for i, (name, q) in enumerate(quantiles.items()):
+        place = F.lit(float(q)) * (F.col("_nn") - 1)
+        picks += [F.max(F.when(held(F.floor(place)), col(value))).alias(f"_low{i}"), F.max(F.when(held(F.ceil(place)), col(value))).alias(f"_high{i}")]
+        picks.append(F.max(place - F.floor(place)).alias(f"_share{i}"))
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        out.append((low.cast("double") + (high - low).cast("double") * F.col(f"_share{i}")).alias(name))
+    return counts.groupBy(*[col(g) for g in group]).agg(*picks).select(*[col(g) for g in group], *out)
 
 
 def group_median(
@@ -114,18 +113,9 @@ def group_median(
 ) -> DataFrame:
     """Exact median of non-null ``value`` per group; null for a group with none.
 
-    The middle value, or the mean of the two middle values (computed in the
-    input's own type, then cast), for each group of ``ds``. Every group keeps
-    its first row through the final aggregation, so groups whose values are
-    all null still appear.
+    ``keys`` are expressions to group by in place of the columns ``group``.
     """
     key_cols = list(keys) if keys is not None else [col(g) for g in group]
-    base = ds.select(*[k.alias(g) if isinstance(k, Column) else col(k) for k, g in zip(key_cols, group)], col(value).alias("_v"))
-    ranked = positions(base, list(group), "_v")
-    lo = F.floor((F.col("_nn") + 1) / 2)
-    hi = F.floor(F.col("_nn") / 2) + 1
-    middle = (F.col("_row") == lo) | (F.col("_row") == hi)
-    picked = ranked.where(middle | (F.col("_row") == 1))
-    return picked.groupBy(*[col(g) for g in group]).agg(
-        F.avg(F.when(middle & (F.col("_nn") > 0), F.col("_v"))).cast(result_type).alias("median")
-    )
+    base = ds.select(*[k.alias(g) for k, g in zip(key_cols, group)], col(value).alias("_v"))
+    medians = group_quantiles(base, list(group), "_v", {"median": 0.5})
+    return medians.withColumn("median", F.col("median").cast(result_type))

@@ -12,7 +12,7 @@ DataFrames, so they can be reused inside jobs and tested on small inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -39,7 +39,9 @@ from ..operators import (
     check_datapoint,
     exists_in,
     group_median,
+    group_quantiles,
     intersect,
+    null_safe_join,
     rank_within,
     setdiff,
     symdiff,
@@ -64,8 +66,8 @@ LATEST_COLUMNS = ("return_id", "unit_id", "period", "turnover", "exports", "empl
 # --------------------------------------------------------------------------- typing
 
 
-def type_returns(raw: DataFrame) -> DataFrame:
-    """Cast raw text returns to typed components; unparseable values become null.
+def typed_components() -> list[Column]:
+    """The typed components of raw text returns; unparseable values become null.
 
     Outer white space is removed first. Periods are normalised to 'yyyyQn'
     (upper case, without '-' or spaces) and kept only if valid; decimals need
@@ -86,7 +88,12 @@ def type_returns(raw: DataFrame) -> DataFrame:
         "received_at": (cast_timestamp("received_at"), ATTRIBUTE),
         "comment": (F.col("comment"), ATTRIBUTE),
     }
-    return raw.select(*[as_role(e, n, r) for n, (e, r) in roles_.items()])
+    return [as_role(e, n, r) for n, (e, r) in roles_.items()]
+
+
+def type_returns(raw: DataFrame) -> DataFrame:
+    """Cast raw text returns to ``typed_components``, one row per input row."""
+    return raw.select(*typed_components())
 
 
 PAYLOAD = ("turnover", "exports", "employees", "active")
@@ -601,3 +608,21 @@ def returns_year_to_date(spark: SparkSession, base: str) -> DataFrame:
     )
     return latest.select("unit_id", "period", F.sum("turnover").over(w).cast("decimal(38,2)").alias("ytd_turnover"))
 
+
+
+def returns_outlier_review(spark: SparkSession, base: str, fences: float = 3.0) -> DataFrame:
+    """Current returns whose turnover changed far more than is usual in their activity section and quarter.
+
+    A change is the logarithm of turnover over that of the unit's quarter before
+    with any; the usual range is that between the quartiles, widened by
+    ``fences`` times its width on either side.
+    """
+    rows = inner_from(spark, base).where(F.col("turnover") > 0)
+    earlier = F.lag("turnover").over(Window.partitionBy("unit_id").orderBy("period"))
+    section = F.upper(F.substring("activity_code", 1, 1)).alias("section")
+    rows = rows.select("unit_id", "period", section, "turnover", earlier.alias("previous")).where(F.col("previous").isNotNull())
+    rows = rows.withColumn("change", ln(F.col("turnover").cast("double") / F.col("previous").cast("double")))
+    usual = group_quantiles(rows, ["section", "period"], "change", {"q1": 0.25, "q3": 0.75})
+    margin = F.lit(fences) * (F.col("q3") - F.col("q1"))
+    far = (F.col("change") < F.col("q1") - margin) | (F.col("change") > F.col("q3") + margin)
+    return null_safe_join(rows, usual, ["section", "period"]).where(far).select(*rows.columns)

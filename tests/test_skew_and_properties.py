@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from statframe import set_roles
-from statframe.operators import flow_to_stock, group_median, rank_within, stock_to_flow, union
+from statframe.operators import flow_to_stock, group_median, group_quantiles, rank_within, stock_to_flow, union
 
 
 def skewed_rows(seed: int = 5):
@@ -52,6 +52,27 @@ def test_median_on_a_hot_group_matches_brute_force(spark):
         assert got[g] == (statistics.median(values) if values else None), g
 
 
+def test_quantiles_match_brute_force(spark):
+    """Values over many magnitudes, both signs, ties, infinite ones, and a group of one."""
+    rnd = random.Random(3)
+    rows = [("a", rnd.choice([-1, 1]) * 10 ** rnd.uniform(-9, 9)) for _ in range(500)] + [("a", 0.0)] * 40 + [("b", 7.0), ("b", None), ("c", float("inf")), ("c", 1.0), ("c", 2.0)]
+    got = group_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"low": 0.25, "mid": 0.5, "high": 0.9})
+    for r in got.collect():
+        values = sorted(v for g, v in rows if g == r.g and v is not None)
+        for q, found in ((0.25, r.low), (0.5, r.mid)) + (((0.9, r.high),) if r.g != "c" else ()):
+            at = q * (len(values) - 1)
+            low, high = values[int(at)], values[min(int(at) + 1, len(values) - 1)]
+            wanted = low + (high - low) * (at - int(at)) if at > int(at) else low
+            assert abs(found - wanted) <= 1e-9 * abs(found), (r.g, q)
+
+
+def test_rank_orders_text_and_dates(spark):
+    rows = [("ab", "2021-01-02"), ("abcde", "1969-12-31"), ("abcd", "2021-01-02"), ("é", None), (None, "2022-01-01"), ("", "1970-01-01")]
+    df = spark.createDataFrame(rows, "s string, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    assert {r.s: r.rank for r in rank_within(df, [], "s", descending=False).collect()} == {"": 1, "ab": 2, "abcd": 3, "abcde": 4, "é": 5, None: 6}
+    assert {r.s: r.rank for r in rank_within(df, [], "t").collect()} == {None: 1, "ab": 2, "abcd": 2, "": 4, "abcde": 5, "é": 6}
+
+
 keys = st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 5)), min_size=1, max_size=12, unique=True)
 
 
