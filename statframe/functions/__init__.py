@@ -1,14 +1,18 @@
 """Column functions: casts, arithmetic with null semantics, strings and periods."""
 
 from .periods import (
+    FREQUENCIES,
     MONTHS_PER_PERIOD,
     format_period,
     index_start,
     months_per_period,
     period_end,
     period_freq,
+    period_in,
     period_index,
+    period_number,
     period_start,
+    period_text,
     quarter_code,
     shift_period,
 )
@@ -42,6 +46,7 @@ from .scalar import (
 )
 
 __all__ = [
+    "FREQUENCIES",
     "MONTHS_PER_PERIOD",
     "cast_boolean",
     "cast_date",
@@ -67,8 +72,11 @@ __all__ = [
     "nvl",
     "period_end",
     "period_freq",
+    "period_in",
     "period_index",
+    "period_number",
     "period_start",
+    "period_text",
     "power",
     "quarter_code",
     "round_half_up",

@@ -29,7 +29,7 @@ from .hierarchies import (
 from .joins import cross_join, exists_in, full_join, inner_join, left_join
 from .order_stats import group_median, group_quantiles, null_safe_join, rank_within, value_counts
 from .sets import intersect, setdiff, symdiff, union
-from .timeseries import fill_time_series, flow_to_stock, period_indicator, stock_to_flow, time_agg, timeshift
+from .timeseries import fill_time_series, flow_to_stock, period_indicator, seasonal_adjustment, stock_to_flow, time_agg, timeshift
 from .validation import DatapointRule, check, check_datapoint
 
 __all__ = [
@@ -82,6 +82,7 @@ __all__ = [
     "rule_levels",
     "ruleset_closure",
     "ruleset_codes",
+    "seasonal_adjustment",
     "setdiff",
     "stock_to_flow",
     "subspace",

@@ -1,29 +1,22 @@
 """Time-series operators on datasets with one period identifier.
 
 ``time`` names the period component (text in its published notation); the
-remaining identifiers, or an explicit ``series`` list, define the series.
-Ordering and gaps use the month index of :mod:`statframe.functions.periods`,
-so every window is partitioned by series and bounded by the number of periods
-in one series, never by the size of the data.
+remaining identifiers, or an explicit ``series`` list, define the series. One
+dataset may hold years, half-years, quarters, months, weeks and days: periods
+of different frequency never meet, even in the same series. Windows are bounded
+by the number of periods in one series, never by the size of the data.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.periods import (
-    format_period,
-    months_per_period,
-    period_freq,
-    period_index,
-    shift_period,
-)
-from ..roles import IDENTIFIER, StructureError, as_role, col, identifiers, measures, roles
+from ..functions.periods import FREQUENCIES, MONTHS_PER_PERIOD, period_freq, period_in, period_number, period_text, shift_period
+from ..roles import IDENTIFIER, MEASURE, StructureError, as_role, col, identifiers, measures, roles
+from .aggregates import aggregate_function
 
 
 def _series(ds: DataFrame, time: str, series: Sequence[str] | None) -> list[str]:
@@ -41,8 +34,9 @@ def _apply(ds: DataFrame, exprs) -> DataFrame:
 
 
 def series_window(ds: DataFrame, time: str, series: Sequence[str] | None = None):
+    """The periods of one series and frequency in order; text that is not a period comes in a window of its own."""
     keys = _series(ds, time, series)
-    return Window.partitionBy(*[col(k) for k in keys]).orderBy(period_index(col(time)))
+    return Window.partitionBy(*[col(k) for k in keys], period_freq(col(time))).orderBy(period_number(col(time)), col(time))
 
 
 def flow_to_stock(ds: DataFrame, time: str, series: Sequence[str] | None = None) -> DataFrame:
@@ -63,74 +57,101 @@ def timeshift(ds: DataFrame, time: str, n: int) -> DataFrame:
     return _apply(ds, {time: shift_period(col(time), n)})
 
 
-def _grid(spans: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """One row per series and period between ``_lo`` and ``_hi`` (month indexes)."""
-    idx = F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.col("_step"))).alias("_idx")
-    g = spans.select(*[col(k) for k in keys], "_freq", "_dash", idx)
-    text = F.when(F.col("_dash"), format_period(F.col("_idx"), F.col("_freq"), True)).otherwise(
-        format_period(F.col("_idx"), F.col("_freq"), False)
-    )
-    return g.select(*[col(k) for k in keys], text.alias(time))
-
-
 def fill_time_series(ds: DataFrame, time: str, limits: str = "all", series: Sequence[str] | None = None) -> DataFrame:
     """Add rows with null measures for missing periods.
 
     ``single``: each series from its own first to last period. ``all``: every
     series over the whole span seen for its frequency. Added periods use the
-    series' notation. Every input row is kept unchanged, also where its period
-    can't be read.
+    notation of the row before them. Every input row is kept unchanged, also
+    where its period can't be read.
     """
     keys = _series(ds, time, series)
-    t = col(time)
-    base = ds.select(
-        *[col(k) for k in keys],
-        period_index(t).alias("_i"),
-        period_freq(t).alias("_freq"),
-        t.contains("-").alias("_dash"),
-    )
-    per_series = base.groupBy(*[col(k) for k in keys]).agg(
-        F.min("_i").alias("_lo"), F.max("_i").alias("_hi"), F.first("_freq").alias("_freq"), F.max("_dash").alias("_dash")
-    )
+    rr = roles(ds)
+    rows = ds.select(F.struct(*[col(c) for c in rr]).alias("_row"), *[col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                     period_freq(col(time)).alias("_freq"), period_number(col(time)).alias("_n"))
+    w = Window.partitionBy(*[f"_k{i}" for i in range(len(keys))], "_freq").orderBy("_n")
+    n, none = F.col("_n"), F.array().cast("array<bigint>")
+    between = lambda low, high: F.when(low <= high, F.sequence(low, high))
     if limits == "single":
-        spans = per_series
+        early, late = none, between(n + 1, F.lead("_n").over(w) - 1)
     elif limits == "all":
         # one row per frequency code: bounded by the codes, not by the data
-        span = base.groupBy("_freq").agg(F.min("_i").alias("_lo"), F.max("_i").alias("_hi"))
-        spans = per_series.drop("_lo", "_hi").join(F.broadcast(span), "_freq")  # drops series without a readable period, which have no gaps
+        span = ds.groupBy(period_freq(col(time)).alias("_of")).agg(F.min(period_number(col(time))).alias("_low"), F.max(period_number(col(time))).alias("_high"))
+        rows = rows.join(F.broadcast(span), F.expr("_freq = _of"), "left")
+        early = F.when(F.lag("_n").over(w).isNull(), between(F.col("_low"), n - 1))
+        late = between(n + 1, F.coalesce(F.lead("_n").over(w) - 1, F.col("_high")))
     else:
         raise ValueError("limits must be 'single' or 'all'")
-    spans = spans.withColumn("_step", months_per_period(F.col("_freq")))
-    grid = _grid(spans.where("_lo is not null and _step is not null"), keys, time).alias("g")
-    there = ds.select(*[col(k) for k in [*keys, time]]).distinct().alias("d")
-    same = reduce(operator.and_, [F.col(f"g.`{k}`").eqNullSafe(F.col(f"d.`{k}`")) for k in [*keys, time]])
-    filled = ds.unionByName(grid.join(there, same, "left_anti"), allowMissingColumns=True)
-    rr = roles(ds)
-    return filled.select(*[as_role(col(n), n, r) for n, r in rr.items()])
+    # the row itself stands for null, and each missing period next to it for its number
+    filled = rows.withColumn("_new", F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce(early, none), F.coalesce(late, none)))
+    filled = filled.select("_row", "_freq", F.explode("_new").alias("_new"))
+    own, is_input = F.col(f"_row.`{time}`"), F.col("_new").isNull()
+    text = F.when(own.contains("-"), period_text(F.col("_new"), "_freq")).otherwise(period_text(F.col("_new"), "_freq", False))
+
+    def component(name: str) -> Column:
+        value = F.col(f"_row.`{name}`")
+        if name == time:
+            return F.when(is_input, value).otherwise(text)
+        return value if name in keys else F.when(is_input, value)
+
+    return filled.select(*[as_role(component(c), c, r) for c, r in rr.items()])
 
 
 def time_agg(
     ds: DataFrame, time: str, to_freq: str, fn: str = "sum", series: Sequence[str] | None = None
 ) -> DataFrame:
-    """Aggregate each measure to a coarser frequency ('A', 'S' or 'Q').
+    """Aggregate each measure to a coarser frequency ('A', 'S', 'Q', 'M' or 'W').
 
-    Rows of a finer target than their own frequency can't be split up: the job
-    fails at the first one.
+    Rows of a coarser frequency than the target can't be split up: the job fails
+    at the first one. A week counts where its Thursday is. Text that is not a
+    period is a period of its own.
     """
-    from .aggregates import aggregate_function
-
     keys = _series(ds, time, series)
-    step = {"A": 12, "S": 6, "Q": 3, "M": 1}[to_freq]
-    finer = months_per_period(period_freq(col(time))) > step
-    refused = F.raise_error(F.concat(F.lit(f"can't aggregate to {to_freq!r}: "), col(time))).cast("int")
-    idx = F.when(finer, refused).otherwise((F.floor(period_index(col(time)) / step) * step).cast("int"))
-    new_time = format_period(idx, F.lit(to_freq), True).alias(time)
+    coarser = period_freq(col(time)).isin(*FREQUENCIES[: FREQUENCIES.index(to_freq)])
+    refused = F.raise_error(F.concat(F.lit(f"can't aggregate to {to_freq!r}: "), col(time))).cast("string")
+    new_time = F.when(coarser, refused).otherwise(F.coalesce(period_in(col(time), to_freq), col(time))).alias(time)
     f = aggregate_function(fn)
     out = ds.groupBy(*[col(k) for k in keys], new_time).agg(*[f(col(m)).alias(m) for m in measures(ds)])
     return out.select(
         *[as_role(col(k), k, IDENTIFIER) for k in keys],
         as_role(col(time), time, IDENTIFIER),
-        *[as_role(col(m), m, "measure") for m in measures(ds)],
+        *[as_role(col(m), m, MEASURE) for m in measures(ds)],
+    )
+
+
+def seasonal_adjustment(ds: DataFrame, time: str, value: str | None = None, series: Sequence[str] | None = None) -> DataFrame:
+    """Classical multiplicative factors of half-yearly, quarterly and monthly series, and the values without them.
+
+    The trend of a period is the mean over a year centred on it, in which the
+    two outermost periods count half; it needs all of their values. A season's
+    raw factor is the mean ratio of value to trend, and factors are scaled to a
+    mean of 1. A series in which a season has no ratio has no factors. The
+    result has the series, ``time``, ``factor`` and ``adjusted``.
+    """
+    value = value or measures(ds)[0]
+    keys = _series(ds, time, series)
+    names = [f"_k{i}" for i in range(len(keys))]
+    rows = ds.select(*[col(k).alias(n) for k, n in zip(keys, names)], col(time).alias("_time"), col(value).cast("double").alias("_v"),
+                     period_freq(col(time)).alias("_freq"), period_number(col(time)).alias("_n"))
+    whole = Window.partitionBy(*names, "_freq")
+    v, trend, seasons = F.col("_v"), None, None
+    for freq in ("S", "Q", "M"):
+        s = 12 // MONTHS_PER_PERIOD[freq]
+        year, inner = (whole.orderBy("_n").rangeBetween(-h, h) for h in (s // 2, s // 2 - 1))
+        centred = F.when(F.count(v).over(year) == s + 1, (F.sum(v).over(year) + F.sum(v).over(inner)) / (2 * s))
+        hit = F.col("_freq") == freq
+        trend = F.when(hit, centred) if trend is None else trend.when(hit, centred)
+        seasons = F.when(hit, F.lit(s)) if seasons is None else seasons.when(hit, F.lit(s))
+    rows = rows.select("*", F.try_divide(v, trend).alias("_ratio"), seasons.alias("_seasons")).withColumn("_season", F.col("_n") % F.col("_seasons"))
+    own = Window.partitionBy(*names, "_freq", "_season")
+    rows = rows.select("*", F.avg("_ratio").over(own).alias("_raw"), F.count(F.lit(1)).over(own).alias("_rows"))
+    # every season counts once, however many rows it has
+    complete = F.size(F.collect_set(F.when(F.col("_raw").isNotNull(), F.col("_season"))).over(whole)) == F.col("_seasons")
+    mean = F.sum(F.col("_raw") / F.col("_rows")).over(whole) / F.col("_seasons")
+    factor = F.when(complete, F.try_divide("_raw", mean))
+    return rows.select(
+        *[as_role(F.col(n), k, IDENTIFIER) for k, n in zip(keys, names)], as_role(F.col("_time"), time, IDENTIFIER),
+        as_role(factor, "factor", MEASURE), as_role(F.try_divide(v, factor), "adjusted", MEASURE),
     )
 
 

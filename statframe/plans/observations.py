@@ -36,6 +36,7 @@ from ..operators import (
     rebuild_aggregates,
     rename,
     ruleset_codes,
+    seasonal_adjustment,
     stock_to_flow,
     subspace,
     time_agg,
@@ -461,6 +462,11 @@ def obs_flow_to_stock(spark: SparkSession, base: str) -> DataFrame:
     return out.select("series_key", "time_period", F.col("obs_value").alias("stock"))
 
 
+def obs_seasonal_adjustment(spark: SparkSession, base: str) -> DataFrame:
+    """Seasonal factor and seasonally adjusted value of every quarterly and monthly observation."""
+    return seasonal_adjustment(_series_from(spark, base, ["Q", "M"]), "time_period")
+
+
 def obs_stock_to_flow(spark: SparkSession, base: str) -> DataFrame:
     """Change from the previous observation; the first keeps its value."""
     out = stock_to_flow(_series_from(spark, base), "time_period")
