@@ -16,6 +16,7 @@ from .algebra import (
 )
 from .analytic import analytic, lag, lead, rank, ratio_to_report
 from .clauses import calc, drop, filter_rows, keep, keep_drop_rename, member, pivot, rename, subspace, unpivot
+from .estimation import estimate_totals, protect_cells
 from .hierarchies import (
     HierarchyRule,
     check_hierarchy,
@@ -50,6 +51,7 @@ __all__ = [
     "cross_join",
     "divide",
     "drop",
+    "estimate_totals",
     "exists_in",
     "fill_time_series",
     "filter_rows",
@@ -74,6 +76,7 @@ __all__ = [
     "null_safe_join",
     "period_indicator",
     "pivot",
+    "protect_cells",
     "rank",
     "rank_within",
     "ratio_to_report",

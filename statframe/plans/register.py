@@ -10,7 +10,7 @@ gathered into one task) and one outer join with the snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import completed_years
@@ -126,3 +126,40 @@ def register_changes_key_check(spark: SparkSession, base: str) -> DataFrame:
 def register_apply_changes(spark: SparkSession, base: str) -> DataFrame:
     """The register after merging its change feed."""
     return apply_changes(load(spark, base, "business_register"), load(spark, base, "register_changes"))
+
+
+def register_versions(register: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of each unit with the time span in which it held.
+
+    Changes apply as in ``apply_changes``. A unit of the snapshot starts with
+    version 1, which has no ``valid_from``; a unit that the feed creates starts
+    at its creation. Each moment with an applied change starts the next version:
+    the state after all changes of that moment. The last versions are the
+    register after ``apply_changes``.
+
+    The changes of a moment are reduced to one row before they are put in
+    order, so the windows hold one row per moment of a unit.
+    """
+    fields = [F.col(f) for f in CHANGE_FIELDS]
+    start = register.select("unit_id", F.lit("S").alias("op"), F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"), *fields)
+    events = start.unionByName(changes.select("unit_id", "op", "changed_at", "change_id", *fields))
+    unit = Window.partitionBy("unit_id")
+    # the snapshot has no time, which comes before any other
+    created = F.min(F.when(F.col("op").isin("S", "I"), _order())).over(unit)
+    applied = events.withColumn("_created", created).where(_order() >= F.col("_created"))
+    moments = applied.groupBy("unit_id", "changed_at").agg(
+        *[F.max(F.when(F.col(f).isNotNull() & _may_set(f), F.struct("change_id", F.col(f).alias("v"))))["v"].alias(f) for f in CHANGE_FIELDS]
+    )
+    ordered = unit.orderBy(F.col("changed_at").asc_nulls_first())
+    return moments.select(
+        "unit_id",
+        F.row_number().over(ordered).alias("version"),
+        F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(ordered).alias("valid_to"),
+        *[F.last(f, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias(f) for f in CHANGE_FIELDS],
+    )
+
+
+def register_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every register unit, for looking up the register at any time."""
+    return register_versions(load(spark, base, "business_register"), load(spark, base, "register_changes"))

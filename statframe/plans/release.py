@@ -1,7 +1,10 @@
-"""The release gate: published tables are held back while their figures contradict each other."""
+"""Jobs before a release: the gate that holds back contradictory tables, and the productivity index."""
 
 from __future__ import annotations
 
+from pathlib import Path
+from string import Template
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +69,12 @@ def run_release_gate(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Run the gate over the observations under ``base``; return the written outcomes."""
     run_job(spark, release_gate_job(table_path(base, "series_obs"), out_dir), profile_inputs=False)
     return spark.read.parquet(f"{out_dir.rstrip('/')}/outcomes")
+
+
+def run_productivity_index(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Turnover, employment and productivity as indexes (2021 = 100), by the job file beside this module."""
+    out = out_dir.rstrip("/")
+    text = Path(__file__).with_name("productivity_index.json").read_text()
+    job = Job.from_json(Template(text).substitute(observations=table_path(base, "series_obs"), productivity=f"{out}/productivity"))
+    run_job(spark, job, audit_location=f"{out}/audit")
+    return spark.read.parquet(f"{out}/productivity")

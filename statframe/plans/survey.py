@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import hierarchy, load_hierarchy
+from ..operators import estimate_totals, hierarchy, load_hierarchy, protect_cells
 from ..roles import set_roles
+from ..sources import write_parquet
 from .returns import EXTRA_REGIO, REGIONS, inner_from, latest_from
 from .tables import load
 
@@ -147,3 +148,28 @@ def returns_area_rollup(spark: SparkSession, base: str) -> DataFrame:
     rules = load_hierarchy(load(spark, base, "hierarchy_rules"), "HR_AREA")
     out = hierarchy(regional, rules, "region_code", mode="partial_zero")
     return out.select("region_code", "period", F.col("turnover").cast("decimal(38,2)").alias("turnover"))
+
+
+def turnover_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Turnover grossed up to the survey frame per activity section and quarter, stratified by size class."""
+    section = F.upper(F.substring("activity_code", 1, 1))
+    units = load(spark, base, "business_register").withColumn("section", section)
+    reported = latest_from(spark, base, ("turnover",)).select("unit_id", "period", "turnover")
+    frame = frame_units(units, carry=("section", "size_class")).join(reported, ["unit_id", "period"], "left")
+    return estimate_totals(frame, "turnover", ["section", "period"], ["size_class"])
+
+
+def run_turnover_estimation(spark: SparkSession, base: str, location: str) -> DataFrame:
+    """Write the turnover estimates to ``location``, replacing earlier ones; return them as written."""
+    write_parquet(turnover_estimates(spark, base), location)
+    return spark.read.parquet(location)
+
+
+def turnover_disclosure_control(spark: SparkSession, base: str) -> DataFrame:
+    """Turnover per region, activity section and quarter, with cells hidden that would tell about one enterprise."""
+    rows = inner_from(spark, base).where(F.col("turnover").isNotNull())
+    rows = rows.select("region_code", F.upper(F.substring("activity_code", 1, 1)).alias("section"), "period", "enterprise_id", "turnover")
+    # regions that share their first two characters are published with the total of their macro-region
+    block = [F.col("section"), F.col("period"), F.substring("region_code", 1, 2)]
+    cells = protect_cells(rows, "turnover", "enterprise_id", ["region_code", "section", "period"], block, "region_code", MIN_CELL_UNITS)
+    return cells.withColumnRenamed("n_contributors", "n_enterprises")

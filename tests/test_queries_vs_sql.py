@@ -28,7 +28,7 @@ def test_plan_matches_sql(spark, tables, name, folder):
 
 
 # only the largest tables hold monthly series
-MONTHLY = ["obs_range_window", "obs_half_year_totals", "obs_year_on_year", "obs_fill_all"]
+MONTHLY = ["obs_range_window", "obs_half_year_totals", "obs_year_on_year", "obs_fill_all", "obs_seasonal_adjustment"]
 
 
 @pytest.mark.parametrize("name", MONTHLY)
