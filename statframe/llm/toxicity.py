@@ -57,82 +57,88 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def telling_partners(doc: np.ndarray, term: np.ndarray, y: np.ndarray, names: np.ndarray, buckets: int, least_z: float) -> np.ndarray:
-    """Those of the terms ``names`` that differ between the classes together with another of them.
-
-    ``doc`` and ``term`` list the terms of each row, by row. Pairs are counted
-    for a block of terms and a block of rows at a time, to bound the memory.
-    """
-    n, n1, found = len(y), y.sum(), np.zeros(len(names), dtype=bool)
-    place = np.full(buckets, -1, dtype=np.int32)
-    place[names] = np.arange(len(names))
-    at = place[term]
-    doc, at = doc[at >= 0], at[at >= 0]
-    for left in range(0, len(names), 1024):
-        both = np.zeros((2, min(1024, len(names) - left), len(names) - left), dtype=np.float32)
-        for first in range(0, n, 1000):
-            start, end = np.searchsorted(doc, [first, first + 1000])
-            x = np.zeros((min(1000, n - first), len(names)), dtype=np.float32)
-            x[doc[start:end] - first, at[start:end]] = 1
-            for c in (0, 1):
-                mine = x[y[first : first + 1000] == c, left:]
-                both[c] += mine[:, :1024].T @ mine
-        share = both.sum(axis=0) / n
-        error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / (n - n1))) + 1e-9
-        telling = (share * n >= 10) & (np.abs(both[1] / n1 - both[0] / (n - n1)) > least_z * error)
-        found[left : left + 1024] |= telling.any(axis=1)
-        found[left:] |= telling.any(axis=0)
-    return names[found]
-
-
-def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, rank: int = 4, steps: int = 500, batch: int = 1000, rate: float = 0.03, decay: float = 1e-4, least_z: float = 3.0, least_pair_z: float = 7.0) -> FactorizationMachine:
+def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, pairing: np.ndarray | None = None, rank: int = 4, steps: int = 500, batch: int = 1000, rate: float = 0.03, decay: float = 1e-4, least_z: float = 3.0) -> FactorizationMachine:
     """Fit by Adam, ``batch`` rows a step.
 
-    Terms whose share among toxic rows differs from the others by under
-    ``least_z`` standard errors get no weight: they would only add noise to
-    long texts. Exempt are those in a hundredth of the rows or more that differ
-    by ``least_pair_z`` together with another such term; there are many more
-    pairs than terms, so chance alone reaches higher values. With one class only, every score is that class's share.
+    A term whose share among toxic rows differs from the others by under
+    ``least_z`` standard errors has no weight of its own. Such terms are left
+    out, since they would only add noise to long texts, but for those of
+    ``pairing``, which take part in pairs. With one class only, every score is
+    that class's share.
     """
     order = np.random.default_rng(0).permutation(len(rows))
-    rows, y = [rows[i] for i in order], np.asarray(toxic, dtype=np.float64)[order]
-    n, n1 = len(y), y.sum()
+    rows, y = [rows[i] for i in order], np.asarray(toxic, dtype=np.float32)[order]
+    n, n1 = len(y), float(y.sum())
     bias = float(np.log((n1 + 0.5) / (n - n1 + 0.5)))
-    doc = np.repeat(np.arange(n), [len(r) for r in rows])
-    term = np.concatenate([np.empty(0, np.int32), *rows])
     place = np.zeros(buckets, dtype=np.int32)
-    if 0 < n1 < n:
-        seen, seen1 = np.bincount(term, minlength=buckets), np.bincount(term, weights=y[doc], minlength=buckets)
-        share = seen / n
-        error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / (n - n1))) + 1e-9
-        telling = np.abs(seen1 / n1 - (seen - seen1) / (n - n1)) > least_z * error
-        partners = telling_partners(doc, term, y, np.flatnonzero(~telling & (seen >= max(3, n / 100))), buckets, least_pair_z)
-        chosen = np.union1d(np.flatnonzero(telling & (seen >= 3)), partners)
-        place[chosen] = np.arange(1, len(chosen) + 1)
-    at = place[term]
-    doc, at = doc[at > 0], at[at > 0]
-    size = int(place.max()) + 1
-    theta = np.random.default_rng(0).normal(0, 0.01, (size, rank + 1))
+    if not 0 < n1 < n:
+        return FactorizationMachine(bias, place, np.zeros(1), np.zeros((1, rank)))
+    seen, seen1 = np.zeros(buckets, dtype=np.int64), np.zeros(buckets, dtype=np.int64)
+    for terms, t in zip(rows, y):
+        seen[terms] += 1
+        if t:
+            seen1[terms] += 1
+    share = seen / n
+    error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / (n - n1))) + 1e-9
+    telling = (np.abs(seen1 / n1 - (seen - seen1) / (n - n1)) > least_z * error) & (seen >= 3)
+    chosen = np.union1d(np.flatnonzero(telling), [] if pairing is None else pairing).astype(np.int64)
+    place[chosen] = np.arange(1, len(chosen) + 1)
+    theta = np.random.default_rng(0).normal(0, 0.01, (len(chosen) + 1, rank + 1)).astype(np.float32)
     theta[:, 0] = 0
     theta[0] = 0
+    free = np.ones_like(theta)  # what may move
+    free[1:, 0] = telling[chosen]
+    free[0] = 0
     m, s = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, steps + 1 if size > 1 else 1):
-        first = (step - 1) * batch % n
-        start, end = np.searchsorted(doc, [first, first + batch])  # rows are shuffled, and their terms lie in order
-        own, used, target = doc[start:end] - first, at[start:end], y[first : first + batch]
-        by_doc = lambda x: np.stack([np.bincount(own, weights=c, minlength=len(target)) for c in x.T], axis=1)
+    for step in range(1, steps + 1 if len(chosen) else 1):
+        first = (step - 1) * batch % (-(-n // batch) * batch)
+        own = [np.append(at[at > 0], 0) for at in (place[terms] for terms in rows[first : first + batch])]  # place 0 keeps rows from being empty
+        used, sizes, target = np.concatenate(own), np.array([len(o) for o in own]), y[first : first + batch]
+        starts = np.cumsum(sizes) - sizes
         x = theta[used]
-        sums, squares = by_doc(x), by_doc(x[:, 1:] ** 2)
+        sums, squares = np.add.reduceat(x, starts), np.add.reduceat(x[:, 1:] ** 2, starts)
         z = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2 - squares).sum(axis=1)
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - target) / len(target)
-        pull = np.concatenate([np.ones((len(used), 1)), sums[own, 1:] - x[:, 1:]], axis=1) * error[own, None]
-        gradient = np.stack([np.bincount(used, weights=c, minlength=size) for c in pull.T], axis=1) + decay * theta
+        error = ((1 / (1 + np.exp(-np.clip(z, -30, 30))) - target) / len(target)).astype(np.float32)
+        sums[:, 0] = 1
+        x[:, 0] = 0
+        pull = np.repeat(sums * error[:, None], sizes, axis=0) - x * np.repeat(error, sizes)[:, None]
+        by_term = np.argsort(used, kind="stable")
+        cuts = np.flatnonzero(np.diff(used[by_term], prepend=-1))
+        gradient = decay * theta
+        gradient[used[by_term][cuts]] += np.add.reduceat(pull[by_term], cuts)
+        gradient *= free
         m, s = 0.9 * m + 0.1 * gradient, 0.999 * s + 0.001 * gradient**2
         theta -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
         bias -= rate * float(error.sum())
     return FactorizationMachine(bias, place, theta[:, 0], theta[:, 1:])
 
 
+def learn_machine(rows: list[np.ndarray], toxic: np.ndarray, buckets: int, tolerated: float = 0.01) -> FactorizationMachine:
+    """The machine that errs least on a fifth of the rows, which it isn't fitted on.
+
+    First only terms that tell something alone take part. If more than the
+    share ``tolerated`` is judged wrongly, all terms in five rows or more may
+    take part in pairs, then the quarter of them with the longest factors, and
+    so on. That finds pairs of terms that tell nothing alone, however rare,
+    such as an insult with one of many names.
+    """
+    judging = np.random.default_rng(1).permutation(len(rows)) % 5 == 4
+    judged, taught = np.flatnonzero(judging), np.flatnonzero(~judging)
+    errs = lambda machine: np.mean([(machine.score(rows[i]) >= 0.5) != (toxic[i] == 1) for i in judged]) if len(judged) else 0.0
+    fit = lambda **options: fit_machine([rows[i] for i in taught], np.asarray(toxic)[taught], buckets, **options)
+    machines = [fit()]
+    if errs(machines[0]) > tolerated:
+        seen = np.zeros(buckets, dtype=np.int64)
+        for i in taught:
+            seen[rows[i]] += 1
+        pairing = np.flatnonzero(seen >= 5)
+        while len(pairing) > 3:
+            machines.append(fit(pairing=pairing, steps=300))
+            lengths = np.linalg.norm(machines[-1].factors[machines[-1].place[pairing]], axis=1)
+            pairing = pairing[np.argsort(-lengths, kind="stable")[: len(pairing) // 4]]
+    return min(machines, key=errs)
+
+
 def terms_column(text: Column, buckets: int) -> Column:
     @F.arrow_udf("array<int>")
     def terms(texts: pa.Array) -> pa.Array:
@@ -143,13 +149,17 @@ def terms_column(text: Column, buckets: int) -> Column:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = 20_000, buckets: int = 2**18) -> FactorizationMachine:
-    """Learn ``toxic`` from at most ``fit_rows`` rows of ``labels``, chosen by a hash of their id."""
+    """Learn ``toxic`` from at most ``fit_rows`` rows of ``labels``, chosen by a hash of their id.
+
+    Of each of these documents the driver holds at most ``buckets`` different
+    terms, however long the text. Repeated rows teach as often as they occur.
+    """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(fit_rows)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by fit_rows
     found = rows.select("doc_id", "toxic", terms_column(F.col("text"), buckets).alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     terms = [x.values.to_numpy() for x in found["terms"]]
-    return fit_machine(terms, found["toxic"].to_numpy(), buckets)
+    return learn_machine(terms, found["toxic"].to_numpy(), buckets)
 
 
 def score_documents(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:

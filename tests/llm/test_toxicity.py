@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from statframe.llm.toxicity import fit_machine, learn_toxicity, score_documents
+from statframe.llm.toxicity import FactorizationMachine, fit_machine, learn_machine, learn_toxicity, score_documents
 
 from .rows import documents, sentence
 
@@ -41,5 +41,36 @@ def test_pairs_of_terms_that_tell_nothing_alone():
         a, b = i % 2, i // 2 % 2
         rows.append(np.array(sorted({1 + a, 3 + b, *(rng.randrange(10, 400) for _ in range(rng.randint(5, 80)))})))
         toxic.append(int(a == b))
-    machine = fit_machine(rows[:2000], np.array(toxic[:2000]), 512)
+    machine = learn_machine(rows[:2000], np.array(toxic[:2000]), 512)
     assert np.mean([(machine.score(r) >= 0.5) == t for r, t in zip(rows[2000:], toxic[2000:])]) > 0.97
+
+
+def test_an_insult_with_one_of_many_rare_names():
+    """Invented rows: which of two words beside a name is toxic depends on the name; each of 200 names is in 0.5 % of the rows."""
+    rng = random.Random(4)
+    rows, toxic = [], []
+    for _ in range(6000):
+        word, name = rng.randrange(2), rng.randrange(200)
+        rows.append(np.array(sorted({1 + word, 1000 + name, *(rng.randrange(10, 400) for _ in range(rng.randint(5, 80)))})))
+        toxic.append(int(word == name % 2))
+    machine = learn_machine(rows[:5000], np.array(toxic[:5000]), 2048)
+    assert np.mean([(machine.score(r) >= 0.5) == t for r, t in zip(rows[5000:], toxic[5000:])]) > 0.9
+
+
+def test_score_is_the_sum_over_all_pairs():
+    rng = np.random.default_rng(0)
+    machine = FactorizationMachine(0.1, np.array([0, 3, 1, 0, 2]), np.array([0, *rng.normal(size=3)]), np.vstack([np.zeros(2), rng.normal(size=(3, 2))]))
+    for terms in ([], [0], [1, 2, 3, 4], [2, 4]):
+        at = [machine.place[t] for t in terms]
+        pairs = sum(machine.factors[i] @ machine.factors[j] for k, i in enumerate(at) for j in at[:k])
+        total = 0.1 + sum(machine.weights[i] for i in at) + pairs
+        assert abs(machine.score(np.array(terms, dtype=int)) - 1 / (1 + np.exp(-total))) < 1e-12
+
+
+def test_repeated_rows_and_a_very_long_text(spark):
+    """Made-up rows; a long text full of other words stays as it was judged without them."""
+    given = ["grumpish fellow"] * 20 + ["kind fellow"] * 20 + ["kind " + " ".join(f"w{i}x" for i in range(50_000))]
+    table = documents(spark, given)
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(40)] * 2, "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_documents(table.unionByName(table), learn_toxicity(table, labels)).collect()}
+    assert scores[0] > 0.5 > scores[20] and scores[40] < 0.5
