@@ -19,6 +19,8 @@ SENTENCES = {
     "released under the mit license": "mit-notice",
     "licensed under the mit license": "mit-notice",
     "this project is licensed under the mit license": "mit-notice",
+    "distributed under the mit license": "mit-notice",
+    "available under the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-condition",
     "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "as-is",
@@ -74,6 +76,12 @@ RULES = [
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
 ]
+#: Standard tags ("SPDX-License-Identifier: MIT") state a licence by its name.
+for _name in dict(RULES):
+    SENTENCES[f"spdx license identifier {' '.join(_name.lower().split('-'))}"] = f"spdx-{_name}"
+    RULES.append((_name, (f"spdx-{_name}",)))
+#: The organisation in "Neither the name of Example, Inc. nor the names of its contributors", which may have stops inside.
+ORGANISATION = re.compile(r"\b(neither\W+the\W+name\W+of)\b.{1,300}?\b(nor\W+the\W+names\W+of\W+its\W+contributors)\b", re.I | re.S)
 #: Every known sentence has one of these, so other texts need no closer look.
 HINTS = re.compile(r"licen[sc]|permission|copyright|free software|redistribut|public domain|without warranty|creative commons", re.I)
 STOP = re.compile(r"[.;:!?]+(?=\s|$)")
@@ -95,6 +103,7 @@ def sentence_identifiers(text: str) -> tuple[list[str], int]:
     breaks and have stops inside ("Foundation; either version 2", "v. 2.0").
     """
     found, unknown = [], 0
+    text = ORGANISATION.sub(r"\1 the copyright holder \2", text)
     pieces = [piece for block in STOP.split(text) for piece in map(normalised, block.split("\n")) if piece]
     at = 0
     while at < len(pieces):
@@ -140,6 +149,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     ``licenses`` are distinct SPDX identifiers in order of appearance,
     ``sentences`` the licence sentences found, and ``unknown_sentences`` counts
-    others that mention a licence, for review. Null and empty texts have none.
+    others that mention a licence, for review. Null and empty texts have none;
+    repeated rows are scanned each.
     """
     return documents.select("doc_id", scan_column(F.col("text")).alias("s")).select("doc_id", "s.*")

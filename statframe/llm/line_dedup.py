@@ -222,7 +222,8 @@ def similar_lines(documents: DataFrame, tile_rows: int = 4096) -> DataFrame:
     that join classes are returned from there, so a large bucket gives few rows.
     """
     buckets = save(shared_buckets(documents.select("text").mapInArrow(_banded, "band long, line long")), "line-buckets")
-    wanted = buckets.select("line").distinct()
+    # once written its size is known, and as long as it is small the texts of other lines are dropped without a shuffle
+    wanted = save(buckets.select("line").distinct(), "wanted-lines")
     texts = line_table(documents).select("line", "content").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
     texts = save(texts, "line-texts")
 

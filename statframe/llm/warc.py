@@ -27,6 +27,7 @@ INDEX = "page_id long, url string, payload_digest string, file string, offset lo
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GAP, MOST = 64 * 1024, 8 * 1024 * 1024
+TASK_BYTES = 128 * 1024 * 1024
 
 
 def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -143,5 +144,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     arrow_schema = pa.schema([(f.split()[0], kinds[f.split()[1]]) for f in RECORDS.split(", ")])
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # the index is tiny beside the archives, so the bytes to read decide on the number of tasks
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORDS)

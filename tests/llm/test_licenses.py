@@ -95,3 +95,15 @@ def test_sentences_are_normalised_and_hinted(sentence):
 def test_rules_name_known_sentences():
     known = set(SENTENCES.values())
     assert all(set(rule) <= known for _, rule in RULES)
+
+
+@pytest.mark.parametrize("owner", ["the University of Example", "Example, Inc.", "ACME\n# e.V.", "the copyright holder"])
+def test_name_clause_with_any_organisation(owner):
+    """Made-up organisations, with stops and line breaks inside."""
+    notice = PUBLISHED["BSD-3-Clause"].replace("the copyright holder", owner)
+    assert licences(sentence_identifiers(notice)[0]) == ["BSD-3-Clause"]
+
+
+def test_standard_tags():
+    text = "// SPDX-License-Identifier: MIT\nint x;\n# SPDX-License-Identifier: GPL-2.0-or-later\nDistributed under the MIT License."
+    assert licences(sentence_identifiers(text)[0]) == ["MIT", "GPL-2.0-or-later", "MIT"]

@@ -3,6 +3,9 @@ import gzip
 import hashlib
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from statframe.llm import warc
 from statframe.llm.warc import joined_ranges, read_records, write_archives
 
 DATE = "2024-01-01T00:00:00Z"
@@ -41,3 +44,13 @@ def test_selection_and_empty_table(spark, scratch_dir):
 def test_reads_join_neighbours_only():
     places = [("a", 0, 10), ("a", 20, 10), ("a", 10_000_000, 5), ("b", 10_000_005, 5)]
     assert list(joined_ranges(places)) == [("a", [(0, 10), (20, 10)]), ("a", [(10_000_000, 5)]), ("b", [(10_000_005, 5)])]
+
+
+def test_archives_are_read_by_several_tasks(spark, scratch_dir, monkeypatch):
+    pages = spark.range(400).selectExpr("id page_id", "null url", "repeat(cast(id as string), 50) html").repartition(4)
+    index = warc.write_archives(pages, f"{scratch_dir}/a", date="2024-01-01T00:00:00Z")
+    tasks = lambda: warc.read_records(index).groupBy(F.spark_partition_id()).count().count()
+    several = tasks()
+    assert several > 1
+    monkeypatch.setattr(warc, "TASK_BYTES", 1000)
+    assert tasks() > several
