@@ -52,33 +52,42 @@ class PieceIds:
     blank belongs to the word behind it. Pieces of Latin words and marks go
     part by part to the tokenizer's model, others through the whole tokenizer.
     Texts that hold a special token are tokenized whole. Beyond ``limit`` new
-    pieces or parts, those not met since the last time it was reached are forgotten.
+    pieces, those not met since the last time it was reached are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 250_000):
+    def __init__(self, tokenizer_file: str, limit: int = 400_000):
         with open(tokenizer_file, encoding="utf-8") as f:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.limit = self.tokenizer.model, limit
         self.known, self.parts = {}, {"": b"", None: b""}
-        self.older, self.older_parts = {}, self.parts
+        self.older = {}
 
-    def part(self, text: str | None) -> bytes:
+    def model_ids(self, text: str) -> bytes:
         """The ids of what the pattern leaves whole."""
+        letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """The ids of a word behind a blank."""
+        ids = self.known.get(word) or self.older.get(word) or self.model_ids(f" {word}")
+        self.known[word] = ids
+        return ids
+
+    def part(self, text: str | None) -> bytes:
+        """The ids of marks, or of the first word of a line."""
         if text not in self.parts:
-            ids = self.older_parts.get(text)
-            if ids is None:
-                letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
-                ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
-            self.parts[text] = ids
+            self.parts[text] = self.model_ids(text)
         return self.parts[text]
 
     def learn(self, pieces: set[str]) -> None:
         rest = []
         for piece in pieces:
-            if found := WORDS.fullmatch(piece):
+            if piece.isascii() and piece.isalpha():
+                self.word(piece)
+            elif found := WORDS.fullmatch(piece):
                 word, *others = found.groups()
-                self.known[piece] = self.part(f" {word}") + b"".join(map(self.part, others))
+                self.known[piece] = self.word(word) + b"".join(map(self.part, others))
             else:
                 rest.append(piece)
         self.known.update(zip(rest, self.encode([f" {piece}" for piece in rest])))
@@ -91,7 +100,7 @@ class PieceIds:
         if len(self.known) > self.limit:
             self.known, self.older = {}, self.known
         if len(self.parts) > self.limit:
-            self.parts, self.older_parts = {"": b"", None: b""}, self.parts
+            self.parts = {"": b"", None: b""}
         whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
         pieces = [CUT.split(t) for t in texts]
         for i in whole:
