@@ -75,5 +75,5 @@ def strict_delivery_job(returns_location: str, out_dir: str) -> Job:
 
 def run_strict_delivery(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Load the returns under ``base`` delivery by delivery into ``out_dir``; return the written deliveries."""
-    run_job(spark, strict_delivery_job(table_path(base, "unit_returns"), out_dir), profile_inputs=False)
+    run_job(spark, strict_delivery_job(table_path(base, "unit_returns"), out_dir))
     return spark.read.parquet(f"{out_dir.rstrip('/')}/deliveries")

@@ -117,5 +117,5 @@ def run_validation_quarantine(
         table_path(base, "unit_returns"), table_path(base, "business_register"),
         f"{out}/valid", f"{out}/quarantine", f"{out}/summary",
     )
-    run_job(spark, job, audit_location=audit_location, profile_inputs=audit_location is not None)
+    run_job(spark, job, audit_location=audit_location)
     return spark.read.parquet(f"{out}/quarantine")

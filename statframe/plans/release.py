@@ -67,7 +67,7 @@ def release_gate_job(observations_location: str, out_dir: str) -> Job:
 
 def run_release_gate(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Run the gate over the observations under ``base``; return the written outcomes."""
-    run_job(spark, release_gate_job(table_path(base, "series_obs"), out_dir), profile_inputs=False)
+    run_job(spark, release_gate_job(table_path(base, "series_obs"), out_dir))
     return spark.read.parquet(f"{out_dir.rstrip('/')}/outcomes")
 
 

@@ -1,19 +1,16 @@
-"""Sources and sinks: CSV, Parquet, JDBC and SAS readers, Parquet writers."""
+"""Sources and sinks: CSV, Parquet and JDBC readers, Parquet writers."""
 
 from .jdbc import DIALECTS, jdbc_options, read_jdbc
 from .readers import read_csv, read_parquet, write_csv, write_parquet
-from .sas import pandas_sas_decoder, read_sas
 from .versions import committed_versions, read_version, write_version
 
 __all__ = [
     "DIALECTS",
     "committed_versions",
     "jdbc_options",
-    "pandas_sas_decoder",
     "read_csv",
     "read_jdbc",
     "read_parquet",
-    "read_sas",
     "read_version",
     "write_csv",
     "write_parquet",

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import json
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from statframe.sources import (
     jdbc_options,
     read_csv,
     read_jdbc,
-    read_sas,
     read_version,
     write_csv,
     write_version,
@@ -67,16 +64,12 @@ def test_jdbc_query_against_in_process_database(spark):
     assert [tuple(r) for r in out.collect()] == [(1, "a")]
 
 
-def test_sas_files_read_in_parallel_with_a_decoder(spark, scratch_dir):
-    # stand-in decoder: the files hold CSV text, decoded in chunks like SAS7BDAT would be
-    for i in range(3):
-        write_text(f"{scratch_dir}/sas/part{i}.sas7bdat", f"unit_id,name\n{i},u{i}\n{i + 10},v{i}\n")
-
-    def decode(content: bytes):
-        yield from pd.read_csv(io.BytesIO(content), chunksize=1)
-
-    out = read_sas(spark, f"{scratch_dir}/sas", "unit_id long, name string", decoder=decode)
-    assert sorted(tuple(r) for r in out.collect()) == [(0, "u0"), (1, "u1"), (2, "u2"), (10, "v0"), (11, "v1"), (12, "v2")]
+def test_jdbc_result_read_in_parts(spark):
+    url = "jdbc:derby:memory:jdbc_parts;create=true"
+    spark.range(100).selectExpr("id", "id % 3 k").write.format("jdbc").option("url", url).option("dbtable", "t").option("driver", DERBY).mode("overwrite").save()
+    parts = {"partitionColumn": "id", "lowerBound": 0, "upperBound": 99, "numPartitions": 4}
+    out = read_jdbc(spark, url, None, 'SELECT "id" FROM t WHERE "k" = 0', driver=DERBY, **parts)
+    assert out.count() == 34 and out.groupBy(F.spark_partition_id()).count().count() == 4
 
 
 def test_versions(spark, scratch_dir):
