@@ -135,9 +135,26 @@ def _literal_rules(rules: Sequence[HierarchyRule]) -> Column:
     ])
 
 
-def _signed_sum(cells: Column, signs: Column, kind: str) -> Column:
-    """Null if one of the cells has no value."""
-    return F.aggregate(cells, F.lit(0).cast(kind), lambda total, c: (total + c["v"] * F.element_at(signs, c["code"])).cast(kind))
+def _sum(values: Column, kind: str) -> Column:
+    """The sum of an array; null if a value is.
+
+    For doubles, what each addition rounds off is added up as well and put back
+    at the end, so that the order of the cells doesn't show in small imbalances.
+    """
+    if kind != "double":
+        return F.aggregate(values, F.lit(0).cast(kind), lambda total, v: (total + v).cast(kind))
+
+    def add(x: Column, v: Column) -> Column:
+        total = x["total"] + v
+        lost = F.when(F.abs(x["total"]) >= F.abs(v), x["total"] - total + v).otherwise(v - total + x["total"])
+        return F.struct(total.alias("total"), (x["lost"] + lost).alias("lost"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("lost"))
+    return F.aggregate(values, start, add, lambda x: x["total"] + x["lost"])
+
+
+def _signed(cells: Column, signs: Column, factor: int = 1) -> Column:
+    return F.transform(cells, lambda c: c["v"] * F.element_at(signs, c["code"]) * factor)
 
 
 def _of_rule(cells: Column, rule: Column) -> Column:
@@ -180,7 +197,7 @@ def check_hierarchy(
         complete = (F.size(parents) > 0) & (F.size(kids) == F.size(rule["signs"]))
         no_nulls = ~F.exists(involved, lambda c: c["v"].isNull())
         parent = F.get(parents, F.lit(0))["v"]
-        gap = F.when(no_nulls, F.coalesce(parent, F.lit(0)) - _signed_sum(kids, rule["signs"], kind))
+        gap = F.when(no_nulls, _sum(F.concat(F.transform(parents, lambda c: c["v"] * 1), _signed(kids, rule["signs"], -1)), kind))
         if mode.endswith("null"):
             gap = F.when(complete, gap)
         evaluated = {
@@ -246,7 +263,7 @@ def hierarchy(
     def apply(cells: Column, rule: Column) -> Column:
         kids = _of_rule(cells, rule)
         complete = F.size(kids) == F.size(rule["signs"])
-        v = _signed_sum(kids, rule["signs"], kind)
+        v = _sum(_signed(kids, rule["signs"]), kind)
         if mode.endswith("null"):
             v = F.when(complete, v)
         produced = {
