@@ -41,6 +41,8 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 TASK_BYTES = 128 * 1024 * 1024
 #: A blank before anything but white space, where byte-level tokenizers with the usual pattern always cut.
 CUT = re.compile(" (?![\\s\x85]|\\Z)")
+#: How byte-level tokenizers write a blank.
+BLANK = chr(BYTE_LETTERS[32])
 #: A word of Latin letters and ASCII marks but for the apostrophe, and perhaps the first word of the next line.
 WORDS = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@]*)(?:(\n)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@]*))?")
 
@@ -64,8 +66,11 @@ class PieceIds:
         self.older = {}
 
     def model_ids(self, text: str) -> bytes:
-        """The ids of what the pattern leaves whole."""
-        letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+        """The ids of what the pattern leaves whole, perhaps with a blank before it."""
+        if text.isascii() and text[1:].isalpha() and text[0] == " ":
+            letters = BLANK + text[1:]
+        else:
+            letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
     def word(self, word: str) -> bytes:
