@@ -1,6 +1,6 @@
 """Structured Streaming pipelines that keep tables current as files arrive."""
 
-from .register import CHANGES_SCHEMA, compact_register_summaries, merge_register_changes, read_register
+from .register import CHANGES_SCHEMA, merge_register_changes, publish_register, published_registers, read_register
 from .returns import (
     RAW_RETURNS_SCHEMA,
     StreamGroup,
@@ -22,8 +22,9 @@ __all__ = [
     "daily_return_counts",
     "ingest_returns",
     "merge_latest",
-    "compact_register_summaries",
     "merge_register_changes",
+    "publish_register",
+    "published_registers",
     "read_register",
     "read_daily_counts",
     "read_latest_returns",

@@ -11,6 +11,7 @@ from statframe.streaming import (
     daily_return_counts,
     ingest_returns,
     merge_register_changes,
+    published_registers,
     read_daily_counts,
     read_latest_returns,
     read_register,
@@ -74,22 +75,49 @@ def test_daily_counts_include_late_files(spark, scratch_dir):
     assert got == [(dt.date(2021, 4, 1), 1, 1), (dt.date(2021, 4, 2), 2, 2), (dt.date(2021, 5, 1), 1, 1)]
 
 
-def test_register_merge_is_order_free(spark, scratch_dir):
+REGISTER = (
+    "unit_id long, enterprise_id long, unit_name string, region_code string, activity_code string, "
+    "size_class string, employees int, legal_form string, birth_date date, death_date date, updated_at timestamp_ntz"
+)
+
+
+def test_register_is_published_whole_and_survives_a_replay(spark, scratch_dir):
     t = dt.datetime
-    snapshot = f"{scratch_dir}/snapshot"
-    spark.createDataFrame(
-        [(1, 10, "One", "M1A", "A1", "0-9", 3, "SA", dt.date(2000, 1, 1), None, t(2025, 1, 1))],
-        "unit_id long, enterprise_id long, unit_name string, region_code string, activity_code string, "
-        "size_class string, employees int, legal_form string, birth_date date, death_date date, updated_at timestamp_ntz",
-    ).write.parquet(snapshot)
-    later = [(2, 1, "U", t(2025, 3, 1), "New", None, None, None, None, None)]
-    earlier = [(1, 1, "U", t(2025, 2, 1), "Old", "M2A", None, None, None, None),
-               (2, 1, "U", t(2025, 3, 1), "New", None, None, None, None, None)]
+    snapshot, table = f"{scratch_dir}/snapshot", f"{scratch_dir}/register"
+    # made-up units and changes; the last round brings the insert of unit 7 after its update, and an older insert after that
+    rows = [(1, 10, "One", "M1A", "A1", "0-9", 3, "SA", dt.date(2000, 1, 1), None, t(2025, 1, 1)),
+            (2, 10, "Two", "M1B", "A1", "0-9", 3, "SA", dt.date(2000, 1, 1), None, t(2025, 1, 1))]
+    spark.createDataFrame(rows, REGISTER).write.parquet(snapshot)
+    rounds = [
+        [(2, 1, "U", t(2025, 3, 1), "New", None, None, None, None, None), (5, 7, "U", t(2025, 3, 5), None, "M3A", None, None, None, None)],
+        [(1, 1, "U", t(2025, 2, 1), "Old", "M2A", None, None, None, None), (2, 1, "U", t(2025, 3, 1), "New", None, None, None, None, None),
+         (6, 7, "I", t(2025, 3, 6), "Seven", None, None, None, 5, None)],
+        [(3, 7, "I", t(2025, 3, 2), "Early", None, None, None, None, None), (4, 2, "D", t(2025, 3, 3), None, None, None, None, None, dt.date(2025, 3, 3))],
+    ]
 
     def start():
-        return merge_register_changes(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/register", f"{scratch_dir}/ckpt",
-                                      compact_every=1)
+        return merge_register_changes(spark, snapshot, f"{scratch_dir}/inbox", table, f"{scratch_dir}/ckpt", publish_every=1)
 
-    run_rounds(spark, scratch_dir, start, [later, earlier], CHANGES_SCHEMA)
-    row = read_register(spark, snapshot, f"{scratch_dir}/register").collect()[0]
-    assert (row.unit_name, row.region_code, row.updated_at) == ("New", "M2A", t(2025, 3, 1))
+    def state():
+        return sorted((r.unit_id, r.unit_name, r.region_code, r.death_date, r.updated_at) for r in read_register(spark, table).collect())
+
+    run_rounds(spark, scratch_dir, start, rounds[:2], CHANGES_SCHEMA)
+    # unit 7 exists from its insert on, so the update before it doesn't count yet
+    assert state() == [(1, "New", "M2A", None, t(2025, 3, 1)), (2, "Two", "M1B", None, t(2025, 1, 1)), (7, "Seven", None, None, t(2025, 3, 6))]
+    deliver(spark, scratch_dir, "last", rounds[2], CHANGES_SCHEMA)
+    start().awaitTermination()
+    expected = [(1, "New", "M2A", None, t(2025, 3, 1)), (2, "Two", "M1B", dt.date(2025, 3, 3), t(2025, 3, 3)), (7, "Seven", "M3A", None, t(2025, 3, 6))]
+    assert state() == expected
+
+    # as if the last run had stopped after publishing, before its batch was marked as done
+    commits = f"{scratch_dir}/ckpt/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    start().awaitTermination()
+    assert state() == expected
+    published = published_registers(spark, table)
+    assert published == [0, 1, 2, 3]
+    whole = spark.read.parquet(f"{table}/register/batches=3")
+    assert sorted((r.unit_id, r.unit_name) for r in whole.collect()) == [(1, "New"), (2, "Two"), (7, "Seven")]
