@@ -16,7 +16,7 @@ from .algebra import (
 )
 from .analytic import analytic, lag, lead, rank, ratio_to_report
 from .clauses import calc, drop, filter_rows, keep, keep_drop_rename, member, pivot, rename, subspace, unpivot
-from .estimation import estimate_totals, protect_cells
+from .estimation import calibrate, draw_sample, estimate_totals, protect_cells, unit_rates
 from .hierarchies import (
     HierarchyRule,
     check_hierarchy,
@@ -51,6 +51,8 @@ __all__ = [
     "cross_join",
     "divide",
     "drop",
+    "calibrate",
+    "draw_sample",
     "estimate_totals",
     "exists_in",
     "fill_time_series",
@@ -96,4 +98,5 @@ __all__ = [
     "union",
     "unpivot",
     "value_counts",
+    "unit_rates",
 ]

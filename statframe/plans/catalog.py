@@ -5,11 +5,11 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from . import observations, quality, register, returns, survey
+from . import observations, quality, register, returns, sales, survey
 
-MODULES = (returns, observations, register, survey, quality)
+MODULES = (returns, observations, register, survey, sales, quality)
 # building blocks with the same signature that are not analyses of their own
-HELPERS = {"latest_from", "typed_from", "inner_from", "cell_table"}
+HELPERS = {"latest_from", "typed_from", "inner_from", "cell_table", "part_prices"}
 
 
 def analyses() -> dict[str, Callable]:

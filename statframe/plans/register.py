@@ -163,3 +163,33 @@ def register_versions(register: DataFrame, changes: DataFrame) -> DataFrame:
 def register_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every register unit, for looking up the register at any time."""
     return register_versions(load(spark, base, "business_register"), load(spark, base, "register_changes"))
+
+
+def business_demography(spark: SparkSession, base: str, last_year: int = 2024) -> DataFrame:
+    """Active, new, closed and surviving enterprises per activity section and year.
+
+    An enterprise lives from the first birth of its units to the last death, and
+    has the section of its largest unit. Enterprises are counted by section,
+    birth year and death year first; every figure follows from these counts.
+    """
+    units = load(spark, base, "business_register")
+    open_units = F.count_if(F.col("death_date").isNull())
+    enterprises = units.groupBy("enterprise_id").agg(
+        F.min("birth_date").alias("born"),
+        F.when(open_units == 0, F.max("death_date")).alias("died"),
+        F.max_by("activity_code", F.struct("employees", -F.col("unit_id"))).alias("activity_code"),
+    )
+    lived = enterprises.where("died is null or died >= born")
+    section = F.upper(F.substring("activity_code", 1, 1)).alias("section")
+    counts = lived.groupBy(section, F.year("born").alias("born"), F.year("died").alias("died")).agg(F.count(F.lit(1)).alias("n"))
+    until = F.least(F.lit(last_year), F.col("died"))
+    years = counts.where(F.col("born") <= last_year).select("*", F.explode(F.sequence("born", until)).alias("year"))
+    total = lambda hit: F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0))
+    age = F.col("year") - F.col("born")
+    return years.groupBy("section", "year").agg(
+        F.sum("n").alias("n_active"),
+        total(age == 0).alias("n_born"),
+        total(F.col("year") == F.col("died")).alias("n_died"),
+        total(age == 1).alias("survived_1"),
+        total(age == 5).alias("survived_5"),
+    )

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import estimate_totals, hierarchy, load_hierarchy, protect_cells
+from ..operators import calibrate, draw_sample, estimate_totals, hierarchy, load_hierarchy, protect_cells, unit_rates
 from ..roles import set_roles
-from ..sources import write_parquet
+from ..sources import publish_parquet
 from .returns import EXTRA_REGIO, REGIONS, inner_from, latest_from
 from .tables import load
 
@@ -161,8 +161,43 @@ def turnover_estimates(spark: SparkSession, base: str) -> DataFrame:
 
 def run_turnover_estimation(spark: SparkSession, base: str, location: str) -> DataFrame:
     """Write the turnover estimates to ``location``, replacing earlier ones; return them as written."""
-    write_parquet(turnover_estimates(spark, base), location)
-    return spark.read.parquet(location)
+    return publish_parquet(turnover_estimates(spark, base), location)
+
+
+def survey_sample(spark: SparkSession, base: str, quarter: str = LAST_QUARTER, share: int = 10) -> DataFrame:
+    """Sample of the frame units of a quarter: one in ``share`` units, allocated to activity sections and size classes."""
+    section = F.upper(F.substring("activity_code", 1, 1))
+    units = load(spark, base, "business_register").withColumn("section", section)
+    frame = frame_units(units, quarter, quarter, carry=("section", "size_class", "employees"))
+    return draw_sample(frame, "unit_id", "employees", ["section", "size_class"], share)
+
+
+def calibration_frame(register: DataFrame, reported: DataFrame) -> DataFrame:
+    """Frame rows with region, section and size class, and whether a turnover was ``reported`` (unit_id, period, turnover)."""
+    units = register.withColumn("section", F.upper(F.substring("activity_code", 1, 1)))
+    frame = frame_units(units, carry=("region_code", "section", "size_class"))
+    known = reported.where(F.col("turnover").isNotNull()).select("unit_id", "period", F.lit(True).alias("responded"))
+    return frame.join(known, ["unit_id", "period"], "left").withColumn("responded", F.coalesce("responded", F.lit(False)))
+
+
+def response_propensity(spark: SparkSession, base: str, first: str = "2024Q1") -> DataFrame:
+    """How likely each frame unit is to respond in the quarters from ``first`` on, learned from those before.
+
+    What decides is how often the unit itself responded: size, section and
+    region hardly tell anything beyond that.
+    """
+    reported = latest_from(spark, base, ("turnover",)).where(F.col("period") < first)
+    frame = calibration_frame(load(spark, base, "business_register"), reported)
+    rates = unit_rates(frame.withColumn("past", F.col("period") < first), "unit_id", "responded", "past")
+    coming = frame_units(load(spark, base, "business_register"), first)
+    return coming.join(rates, "unit_id").select("unit_id", "period", F.col("rate").alias("probability"))
+
+
+def run_survey_calibration(spark: SparkSession, base: str, location: str) -> DataFrame:
+    """Write the calibrated weight of every responding frame row to ``location``, replacing earlier ones."""
+    frame = calibration_frame(load(spark, base, "business_register"), latest_from(spark, base, ("turnover",)))
+    weights = calibrate(frame, "responded", ["period"], ["region_code", "section", "size_class"])
+    return publish_parquet(weights.select("unit_id", "period", "weight"), location)
 
 
 def turnover_disclosure_control(spark: SparkSession, base: str) -> DataFrame:

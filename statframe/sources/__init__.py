@@ -1,13 +1,14 @@
 """Sources and sinks: CSV, Parquet and JDBC readers, Parquet writers."""
 
 from .jdbc import DIALECTS, jdbc_options, read_jdbc
-from .readers import read_csv, read_parquet, write_csv, write_parquet
+from .readers import publish_parquet, read_csv, read_parquet, write_csv, write_parquet
 from .versions import committed_versions, read_version, write_version
 
 __all__ = [
     "DIALECTS",
     "committed_versions",
     "jdbc_options",
+    "publish_parquet",
     "read_csv",
     "read_jdbc",
     "read_parquet",

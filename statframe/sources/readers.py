@@ -42,6 +42,12 @@ def write_parquet(ds: DataFrame, location: str, **options) -> None:
     ds.write.mode("overwrite").options(**options).parquet(location)
 
 
+def publish_parquet(ds: DataFrame, location: str) -> DataFrame:
+    """Write ``ds`` to ``location`` as ``write_parquet`` does, and return the table as written."""
+    write_parquet(ds, location)
+    return ds.sparkSession.read.parquet(location)
+
+
 def write_csv(ds: DataFrame, location: str, **options) -> None:
     """Write ``ds`` as ';'-separated text with a header, quoting where needed."""
     opts = {

@@ -11,6 +11,7 @@ import duckdb
 
 SOURCE_TABLES = (
     "unit_returns", "business_register", "register_changes", "series_obs", "code_items", "hierarchy_rules",
+    "orders", "lineitem", "part",
 )
 
 
