@@ -102,17 +102,22 @@ def rank(ds: DataFrame, partition_by: Sequence[str], value: str, name: str = "ra
     return out.select(*[as_role(col(c), c, rr[c]) for c in ds.columns], as_role(col(name), name, MEASURE))
 
 
-def ratio_to_report(ds: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def ratio_to_report(ds: DataFrame, partition_by: Sequence[str], small: bool = False) -> DataFrame:
     """Each measure's share of its partition's total; null for a zero or null total.
 
     Totals come from a grouping (reduced map-side) joined back on the
     partition keys, null keys matching null keys, so a very large partition
     is never gathered into one task; adaptive execution broadcasts the totals
     when they are small and splits skewed join partitions when they are not.
+    With ``small``, for partitions of a few rows each, a window adds them up,
+    and ``ds`` is computed once.
     """
     ms = measures(ds)
     totals = [F.sum(col(m).cast("double")).alias(f"_total{i}") for i, m in enumerate(ms)]
-    if partition_by:
+    if small:
+        w = Window.partitionBy(*[col(p) for p in partition_by])
+        joined = ds.select("*", *[F.sum(col(m).cast("double")).over(w).alias(f"_total{i}") for i, m in enumerate(ms)])
+    elif partition_by:
         sums = ds.groupBy(*[col(p) for p in partition_by]).agg(*totals)
         joined = null_safe_join(ds, sums, list(partition_by))
     else:

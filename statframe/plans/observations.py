@@ -478,7 +478,7 @@ def obs_ratio_to_report(spark: SparkSession, base: str) -> DataFrame:
     cols = ("dataflow", "ref_area", "activity", "indicator", "obs_value")
     rows = latest_from(spark, base, cols, F.col("ref_area").isin(*REGIONS)).select(*OBS_IDENTIFIERS, "obs_value")
     ds = set_roles(rows, identifiers=OBS_IDENTIFIERS, measures=["obs_value"])
-    out = ratio_to_report(ds, ["dataflow", "activity", "indicator", "time_period"])
+    out = ratio_to_report(ds, ["dataflow", "activity", "indicator", "time_period"], small=True)  # a row per region
     return out.select(*OBS_IDENTIFIERS, F.col("obs_value").alias("share"))
 
 

@@ -40,12 +40,8 @@ from ..operators import (
     exists_in,
     group_median,
     group_quantiles,
-    intersect,
     null_safe_join,
     rank_within,
-    setdiff,
-    symdiff,
-    union,
     unpivot,
 )
 from ..roles import ATTRIBUTE, IDENTIFIER, MEASURE, as_role, set_roles
@@ -391,34 +387,36 @@ def returns_unpivot_measures(spark: SparkSession, base: str) -> DataFrame:
     return unpivot(cast, "measure", "value")
 
 
-def _panel(latest: DataFrame, period: str) -> DataFrame:
-    one = latest.where(F.col("period") == period).select("unit_id", "turnover", "employees")
-    return set_roles(one, identifiers=["unit_id"], measures=["turnover", "employees"])
+def _panel(spark: SparkSession, base: str, first: str, second: str, hit: Column) -> DataFrame:
+    """Units whose returns for two quarters (``early``, ``late``; null without one) are a ``hit``; the earlier one counts.
 
-
-def _panels(spark: SparkSession, base: str, first: str, second: str):
-    latest = latest_from(spark, base, ("turnover", "employees"))
-    return _panel(latest, first), _panel(latest, second)
+    Both quarters come from one scan, and a unit is one row by then, so no two sets have to be joined.
+    """
+    latest = latest_from(spark, base, ("turnover", "employees")).where(F.col("period").isin(first, second))
+    of = lambda period: F.max(F.when(F.col("period") == period, F.struct("turnover", "employees")))
+    units = latest.groupBy("unit_id").agg(of(first).alias("early"), of(second).alias("late")).where(hit)
+    rows = units.select("unit_id", F.coalesce("early", "late").alias("_row")).select("unit_id", "_row.turnover", "_row.employees")
+    return set_roles(rows, identifiers=["unit_id"], measures=["turnover", "employees"])
 
 
 def returns_panel_union(spark: SparkSession, base: str, first: str = "2023Q4", second: str = "2024Q1") -> DataFrame:
     """Units reporting in either quarter; the earlier quarter wins a conflict."""
-    return union(*_panels(spark, base, first, second))
+    return _panel(spark, base, first, second, F.lit(True))
 
 
 def returns_panel_intersect(spark: SparkSession, base: str, first: str = "2023Q4", second: str = "2024Q1") -> DataFrame:
     """Units reporting in both quarters, with the earlier quarter's values."""
-    return intersect(*_panels(spark, base, first, second))
+    return _panel(spark, base, first, second, F.expr("early is not null and late is not null"))
 
 
 def returns_panel_diff(spark: SparkSession, base: str, first: str = "2023Q4", second: str = "2024Q1") -> DataFrame:
     """Units reporting in the first quarter but not the second."""
-    return setdiff(*_panels(spark, base, first, second))
+    return _panel(spark, base, first, second, F.expr("late is null"))
 
 
 def returns_panel_symdiff(spark: SparkSession, base: str, first: str = "2023Q4", second: str = "2024Q1") -> DataFrame:
     """Units reporting in exactly one of the two quarters."""
-    return symdiff(*_panels(spark, base, first, second))
+    return _panel(spark, base, first, second, F.expr("early is null or late is null"))
 
 
 def returns_code_list_check(spark: SparkSession, base: str) -> DataFrame:

@@ -384,7 +384,8 @@ def test_row_frames_break_ties_by_identifiers(spark):
 def test_ratio_to_report_with_null_keys_and_grand_total(spark):
     df = set_roles(spark.createDataFrame([("a", 1, 1.0), ("a", 2, 3.0), (None, 3, 2.0), (None, 4, 0.0)],
                                          "g string, id long, v double"), identifiers=["g", "id"])
-    assert rows(ratio_to_report(df, ["g"])) == [("a", 1, 0.25), ("a", 2, 0.75), (None, 3, 1.0), (None, 4, 0.0)]
+    for small in (False, True):
+        assert rows(ratio_to_report(df, ["g"], small)) == [("a", 1, 0.25), ("a", 2, 0.75), (None, 3, 1.0), (None, 4, 0.0)]
     assert rows(ratio_to_report(df, []), ["id", "v"]) == [(1, 1 / 6), (2, 0.5), (3, 1 / 3), (4, 0.0)]
 
 

@@ -31,7 +31,8 @@ def test_datapoint_validation_scans_once(spark, tables):
     assert text.count("Relation [") == 1
 
 
-@pytest.mark.parametrize("name", ["obs_export_share", "obs_join_apply_outer", "obs_flows_full_join", "returns_weekly_intake"])
+@pytest.mark.parametrize("name", ["obs_export_share", "obs_join_apply_outer", "obs_flows_full_join", "returns_weekly_intake", "obs_ratio_to_report",
+                                  "returns_panel_union", "returns_panel_symdiff", "order_series", "business_demography"])
 def test_table_is_read_once(spark, tables, name):
     df = PLANS[name](spark, os.path.join(tables, "sf0.01"))
     assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
