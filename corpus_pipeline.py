@@ -20,8 +20,14 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, base: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, base: str) -> DataFrame:
-    """Keep one of each group of similar lines; drop documents of which no line is left."""
+    """Keep one of each group of similar lines; drop documents of which no line is left.
+
+    So documents without a text, or with an empty one, go too. ``n_chars`` is
+    counted anew where the table has it.
+    """
     rest = line_dedup.remove_repeated_lines(documents).where(F.btrim("text", F.lit(line_dedup.SPACES)) != "")
+    if "n_chars" not in documents.columns:
+        return rest
     return rest.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 
