@@ -28,6 +28,7 @@ from .hierarchies import (
     ruleset_codes,
 )
 from .joins import cross_join, exists_in, full_join, inner_join, left_join
+from .matching import near_names, plain_name, smallest_reachable
 from .order_stats import group_median, group_quantiles, null_safe_join, rank_within, value_counts
 from .sets import intersect, setdiff, symdiff, union
 from .timeseries import fill_time_series, flow_to_stock, period_indicator, seasonal_adjustment, stock_to_flow, time_agg, timeshift
@@ -99,4 +100,7 @@ __all__ = [
     "unpivot",
     "value_counts",
     "unit_rates",
+    "near_names",
+    "plain_name",
+    "smallest_reachable",
 ]

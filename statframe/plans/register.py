@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import completed_years
-from ..operators import keep, rename
+from ..operators import keep, near_names, plain_name, rename, smallest_reachable
 from ..roles import key_violations, set_roles
+from ..sources import publish_parquet
 from .tables import load
 
 REGISTER_COLUMNS = (
@@ -193,3 +194,26 @@ def business_demography(spark: SparkSession, base: str, last_year: int = 2024) -
         total(age == 1).alias("survived_1"),
         total(age == 5).alias("survived_5"),
     )
+
+
+def duplicate_units(register: DataFrame) -> DataFrame:
+    """Units that are probably registered more than once, as (unit_id, group_id, n_units).
+
+    Units match when they have the same region and their names differ by at most
+    one character, apart from case, accents and white space. A group is all
+    units connected by matches. Units without a name or region match nothing.
+    Equal names become one row first, so a very common name costs no more than
+    others.
+    """
+    units = register.select("unit_id", F.upper(F.trim(F.regexp_replace("region_code", r"(?U)\s+", " "))).alias("part"), plain_name(F.col("unit_name")).alias("name"))
+    units = units.where("part <> '' and name is not null")
+    names = units.groupBy("part", "name").agg(F.min("unit_id").alias("id"), F.count(F.lit(1)).alias("n")).checkpoint()
+    groups = names.join(smallest_reachable(names, near_names(names)), "id")
+    sizes = groups.groupBy("group").agg(F.sum("n").alias("n_units")).where("n_units > 1")
+    members = groups.join(sizes, "group").select("part", "name", F.col("group").alias("group_id"), "n_units")
+    return units.join(members, ["part", "name"]).select("unit_id", "group_id", "n_units")
+
+
+def run_register_duplicates(spark: SparkSession, base: str, location: str) -> DataFrame:
+    """Write the groups of probable duplicates to ``location``, replacing earlier ones; return them as written."""
+    return publish_parquet(duplicate_units(load(spark, base, "business_register")), location)
