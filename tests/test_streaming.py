@@ -45,6 +45,11 @@ def run_rounds(spark, folder, start, rounds, schema=RAW_RETURNS_SCHEMA):
     start().awaitTermination()
 
 
+def remembers_on_disk(checkpoint: str) -> bool:
+    with open(f"{checkpoint}/offsets/0") as log:
+        return "RocksDBStateStoreProvider" in log.read()
+
+
 def test_ingest_writes_each_return_once(spark, scratch_dir):
     def start():
         return ingest_returns(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/typed", f"{scratch_dir}/ckpt")
@@ -73,6 +78,7 @@ def test_daily_counts_include_late_files(spark, scratch_dir):
     run_rounds(spark, scratch_dir, start, [ROUND_1, ROUND_2])
     got = sorted(tuple(r) for r in read_daily_counts(spark, f"{scratch_dir}/daily").collect())
     assert got == [(dt.date(2021, 4, 1), 1, 1), (dt.date(2021, 4, 2), 2, 2), (dt.date(2021, 5, 1), 1, 1)]
+    assert all(remembers_on_disk(f"{scratch_dir}/ckpt/{name}") for name in ("returns_per_day", "units_per_day"))
 
 
 REGISTER = (
