@@ -69,6 +69,8 @@ def test_upsert_keeps_newest_return(spark, scratch_dir):
     run_rounds(spark, scratch_dir, start, [ROUND_1, ROUND_2, late])
     got = sorted((r.unit_id, r.return_id) for r in read_latest_returns(spark, f"{scratch_dir}/latest").collect())
     assert got == [(1, "R3"), (2, "R2")]
+    # a batch costs its own size only: nothing is remembered between batches
+    assert not os.path.exists(f"{scratch_dir}/ckpt/state")
 
 
 def test_daily_counts_include_late_files(spark, scratch_dir):
