@@ -59,6 +59,15 @@ def test_ingest_writes_each_return_once(spark, scratch_dir):
     assert ids == ["R0", "R1", "R2", "R3"]
 
 
+def test_ids_seen_so_far_may_exceed_memory(spark, scratch_dir):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    deliver(spark, scratch_dir, "only", ROUND_1, RAW_RETURNS_SCHEMA)
+    ingest_returns(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/typed", f"{scratch_dir}/ckpt").awaitTermination()
+    assert remembers_on_disk(f"{scratch_dir}/ckpt")
+    assert spark.conf.get(provider, None) == before
+
+
 def test_upsert_keeps_newest_return(spark, scratch_dir):
     def start():
         return upsert_latest_returns(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/latest", f"{scratch_dir}/ckpt",
