@@ -81,7 +81,10 @@ def fold_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def apply_summary(register: DataFrame, summary: DataFrame) -> DataFrame:
-    """The register with a change summary applied (see ``apply_changes``)."""
+    """The register with a change summary applied (see ``apply_changes``).
+
+    ``from_feed`` marks the units that only the changes brought.
+    """
     marked = register.select(*REGISTER_COLUMNS, F.lit(True).alias("_in_snapshot"))
     merged = marked.alias("r").join(summary.alias("c"), "unit_id", "full")
     in_snapshot = F.coalesce(F.col("r._in_snapshot"), F.lit(False))
@@ -100,7 +103,7 @@ def apply_summary(register: DataFrame, summary: DataFrame) -> DataFrame:
         return F.col(f"r.{f}").alias(f)
 
     kept = merged.where(in_snapshot | inserted)
-    return kept.select(F.col("unit_id"), *[pick(f) for f in REGISTER_COLUMNS if f != "unit_id"])
+    return kept.select(F.col("unit_id"), *[pick(f) for f in REGISTER_COLUMNS if f != "unit_id"], (~in_snapshot).alias("from_feed"))
 
 
 def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
     that condition holds for it, and earlier changes never matter: one
     grouping per unit (reduced map-side) and one join with the snapshot.
     """
-    return apply_summary(register, change_summary(changes))
+    return apply_summary(register, change_summary(changes)).select(*REGISTER_COLUMNS)
 
 
 def register_changes_key_check(spark: SparkSession, base: str) -> DataFrame:

@@ -74,10 +74,7 @@ def _merged(spark: SparkSession, root: str, batches: int | None = None) -> tuple
         summary = summary.unionByName(spark.read.parquet(f"{root}/summary/batches={last}"))
     summary = fold_summaries(summary)
     # units that the feed created are built anew, since an earlier insert may have arrived late
-    held = register.where(~F.col("from_feed"))
-    known = held.select("unit_id", F.lit(False).alias("from_feed"))
-    merged = apply_summary(held, summary).join(known, "unit_id", "left")
-    return merged.withColumn("from_feed", F.coalesce("from_feed", F.lit(True))), summary
+    return apply_summary(register.where(~F.col("from_feed")), summary), summary
 
 
 def publish_register(spark: SparkSession, table_root: str, batches: int) -> None:

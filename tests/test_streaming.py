@@ -136,5 +136,8 @@ def test_register_is_published_whole_and_survives_a_replay(spark, scratch_dir):
     assert state() == expected
     published = published_registers(spark, table)
     assert published == [0, 1, 2, 3]
+    # the register is joined with its changes only, and never sent to the driver for a join with itself
+    plan = read_register(spark, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 1
     whole = spark.read.parquet(f"{table}/register/batches=3")
     assert sorted((r.unit_id, r.unit_name) for r in whole.collect()) == [(1, "New"), (2, "Two"), (7, "Seven")]
