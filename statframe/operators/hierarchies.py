@@ -309,6 +309,13 @@ def rebuild_aggregates(ds: DataFrame, rulesets: Mapping[str, Sequence[HierarchyR
     rows = ds.where(reduce(operator.and_, [col(c).isin(*closures[c]) for c in closures]))
     rows = rows.select(*[col(g) for g in groups], *[col(c) for c in closures], col(value).cast("double").alias("_v"), is_lowest.alias("_lowest"))
 
+    # The cells of a group meet before they multiply, so each sum is made once and not once per task.
+    # They go to as many more tasks as a cell has aggregates, or else a task would hold that many more rows.
+    if groups:
+        pairs = reduce(operator.mul, [sum(map(len, closure.values())) for closure in closures.values()])
+        cells = reduce(operator.mul, map(len, lowest.values()))
+        tasks = int(ds.sparkSession.conf.get("spark.sql.shuffle.partitions")) * -(-pairs // max(1, cells))
+        rows = rows.repartition(tasks, *[col(g) for g in groups])
     # each lowest-level cell goes to the aggregates it is part of, any other row to its own combination
     weight = F.lit(1)
     for n, (c, closure) in enumerate(closures.items()):

@@ -52,6 +52,13 @@ def test_rebuilt_aggregates_match_a_computation_rule_by_rule(spark):
     assert {(r.year, r.area, r.sector): (r.value_zero, r.value_null, r.published) for r in rows} == wanted
 
 
+def test_groups_meet_before_their_cells_multiply(spark):
+    table = dataset(spark, [("2020", "N", "P", 1.0)], "year string, area string, sector string, v double", ["year", "area", "sector"])
+    plan = rebuild_aggregates(table, {"area": AREAS, "sector": SECTORS})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(year") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(year")  # plans are read from the bottom
+
+
 def test_rules_with_relation_condition_code_and_level(spark):
     table = dataset(spark, [("N", "A", 5.0), ("N", "B", 7.04), ("X", "A", 5.0), ("X", "B", 7.0), ("S", "A", 1.0)], "area string, k string, v double", ["area", "k"])
     rules = [HierarchyRule("r1", "A", (("B", 1),), ">=", "E_LESS", 1), HierarchyRule("r2", "A", (("B", 1),), ">", "W_LESS", 2, F.col("area") != "X"), HierarchyRule("r3", "A", (("B", 1),))]
