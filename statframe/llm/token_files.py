@@ -21,6 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,85 +40,107 @@ BLOCK_IDS = 2_000_000
 #: Bytes of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 TASK_BYTES = 128 * 1024 * 1024
-#: A blank before anything but white space, where byte-level tokenizers with the usual pattern always cut.
-CUT = re.compile(" (?![\\s\x85]|\\Z)")
+#: Characters whose ids are looked up at a time.
+SHARE = 8_000_000
 #: How byte-level tokenizers write a blank.
-BLANK = chr(BYTE_LETTERS[32])
-#: A word of Latin letters and ASCII marks but for the apostrophe, and perhaps the first word of the next line.
-WORDS = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@]*)(?:(\n)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@]*))?")
+BLANK_LETTER = chr(BYTE_LETTERS[32])
+#: Kinds of bytes in UTF-8. BOUND is never white space, but may go with its neighbours; 0 may be anything.
+WHITE, BLANK, BOUND, LETTER, DIGIT, SIGN = range(1, 7)
+#: What the pattern leaves whole: Latin letters or ASCII marks but for the apostrophe.
+WHOLE = re.compile(" ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@]+)")
+
+
+def kind(byte: int) -> int:
+    letter = chr(byte)
+    if byte > 127:  # white space beyond ASCII begins with C2, E1, E2 or E3
+        return BOUND if byte > 0xC2 and byte not in (0xE1, 0xE2, 0xE3) else 0
+    if letter.isalnum():
+        return LETTER if letter.isalpha() else DIGIT
+    if letter in " \t\n\v\f\r":
+        return BLANK if letter == " " else WHITE
+    return 0 if not letter.isprintable() else BOUND if letter == "'" else SIGN
+
+
+KINDS = bytes(map(kind, range(256)))
+
+
+def cut(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """All pieces of the texts in order, and how many of them lie before each text and before the end.
+
+    Cuts only where byte-level tokenizers with the usual pattern always do: where
+    ASCII letters, digits or marks end, before a blank that belongs to what
+    follows, and behind a single line end or tab.
+    """
+    parts = [text.encode() for text in texts]
+    data, ends = b"".join(parts), np.cumsum([0, *map(len, parts)])
+    kinds = np.frombuffer(data.translate(KINDS), dtype=np.uint8)
+    cuts = np.zeros(len(data) + 1, dtype=bool)
+    here, after = kinds[:-1], kinds[1:]
+    cuts[:-2] = (here == BLANK) & (after > BLANK)
+    cuts[ends - 1] = False  # a blank at the end of a text does not belong to the next text
+    cuts[1:-1] |= (here > BOUND) & (after != here) & (after != BOUND) & (after != 0)
+    cuts[2:-1] |= (here[:-1] > BLANK) & (here[1:] == WHITE) & (after[1:] > BLANK)
+    cuts[ends] = True
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return pieces, np.searchsorted(offsets, ends).astype(np.int32)
 
 
 class PieceIds:
-    """Token ids of texts, by a memory of the pieces between single blanks.
+    """Token ids of texts, by a memory of their pieces.
 
     For byte-level tokenizers that split text by the usual pattern, in which a
-    blank belongs to the word behind it. Pieces of Latin words and marks go
-    part by part to the tokenizer's model, others through the whole tokenizer.
-    Texts that hold a special token are tokenized whole. Beyond ``limit`` new
-    pieces, those not met since the last time it was reached are forgotten.
+    blank belongs to the word behind it. Arrow finds the different pieces of
+    many texts at once, so only these are looked up. New words and marks go to
+    the tokenizer's model, other pieces through the whole tokenizer. Texts that
+    hold a special token are tokenized whole. When the memory takes more than
+    ``limit`` bytes, only the pieces of the latest texts are kept.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 48_000_000):
         with open(tokenizer_file, encoding="utf-8") as f:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.limit = self.tokenizer.model, limit
-        self.known, self.parts = {}, {"": b"", None: b""}
-        self.older = {}
+        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def model_ids(self, text: str) -> bytes:
         """The ids of what the pattern leaves whole, perhaps with a blank before it."""
         if text.isascii() and text[1:].isalpha() and text[0] == " ":
-            letters = BLANK + text[1:]
+            letters = BLANK_LETTER + text[1:]
         else:
             letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
-    def word(self, word: str) -> bytes:
-        """The ids of a word behind a blank."""
-        ids = self.known.get(word) or self.older.get(word) or self.model_ids(f" {word}")
-        self.known[word] = ids
-        return ids
-
-    def part(self, text: str | None) -> bytes:
-        """The ids of marks, or of the first word of a line."""
-        if text not in self.parts:
-            self.parts[text] = self.model_ids(text)
-        return self.parts[text]
-
-    def learn(self, pieces: set[str]) -> None:
-        rest = []
-        for piece in pieces:
-            if piece.isascii() and piece.isalpha():
-                self.word(piece)
-            elif found := WORDS.fullmatch(piece):
-                word, *others = found.groups()
-                self.known[piece] = self.word(word) + b"".join(map(self.part, others))
-            else:
-                rest.append(piece)
-        self.known.update(zip(rest, self.encode([f" {piece}" for piece in rest])))
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids by the whole tokenizer, in small lots, for its results take far more memory than the ids."""
+        lots = (texts[i : i + 200] for i in range(0, len(texts), 200))
+        return [np.array(e.ids, dtype="<u4").tobytes() for lot in lots for e in self.tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
+
+    def learn(self, pieces: pa.Array) -> None:
+        texts = pieces.to_pylist()
+        ids = [self.model_ids(text) if WHOLE.fullmatch(text) else None for text in texts]
+        rest = [i for i, known in enumerate(ids) if known is None]
+        for i, found in zip(rest, self.encode([texts[i] for i in rest])):
+            ids[i] = found
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
+        self.ids = pa.concat_arrays([self.ids, pa.array(ids, pa.binary())])
 
     def of(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > self.limit:
-            self.known, self.older = {}, self.known
-        if len(self.parts) > self.limit:
-            self.parts = {"": b"", None: b""}
-        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        pieces = [CUT.split(t) for t in texts]
-        for i in whole:
-            pieces[i] = [""]
-        first = self.encode([p[0] for p in pieces])
-        new = {piece for p in pieces for piece in p[1:]}.difference(self.known)
-        again = new & self.older.keys()
-        self.known.update((piece, self.older[piece]) for piece in again)
-        self.learn(new - again)
-        out = [head + b"".join(map(self.known.__getitem__, p[1:])) for head, p in zip(first, pieces)]
-        for i, ids in zip(whole, self.encode([texts[i] for i in whole])):
-            out[i] = ids
+        whole = {i: t for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        pieces, firsts = cut(["" if i in whole else t for i, t in enumerate(texts)])
+        found = pieces.dictionary_encode()
+        places = pc.index_in(found.dictionary, value_set=self.pieces)
+        new, known = places.is_null(), len(self.pieces)
+        self.learn(found.dictionary.filter(new))
+        places = pc.replace_with_mask(places, new, pa.array(range(known, len(self.pieces)), pa.int32()))
+        ids = self.ids.take(places.take(found.indices))
+        out = pc.binary_join(pa.ListArray.from_arrays(firsts, ids), b"").to_pylist()
+        for i, own in zip(whole, self.encode(list(whole.values()))):
+            out[i] = own
+        if self.pieces.nbytes + self.ids.nbytes > self.limit:
+            self.pieces, self.ids = found.dictionary, self.ids.take(places)
         return out
 
 
@@ -169,6 +192,21 @@ def decode_block(block: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray
     return [i if k else None for i, k in zip(doc_ids.tolist(), known.tolist())], lengths.astype(np.int64), ranked[ranks]
 
 
+def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+    """The rows of all batches, in lists of about ``SHARE`` characters. A row counts as 100 more, so empty texts don't pile up."""
+    doc_ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            doc_ids.append(doc_id)
+            texts.append(text or "")
+            size += len(texts[-1]) + 100
+            if size >= SHARE:
+                yield doc_ids, texts
+                doc_ids, texts, size = [], [], 0
+    if doc_ids:
+        yield doc_ids, texts
+
+
 def write_ids(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Tokenize ``documents`` (doc_id, text) into files in ``folder``.
 
@@ -190,23 +228,23 @@ def write_ids(documents: DataFrame, folder: str, tokenizer_file: str, end_id: in
         store.create_dir(root)
         name, at, out = f"{uuid.uuid4().hex}.ids", 0, None
         end = np.uint32(end_id).astype("<u4").tobytes()
-        held: tuple[list, list] = ([], [])
+        held, n_bytes = ([], []), 0
 
         def block() -> tuple:
-            nonlocal at, out, held
+            nonlocal at, out, held, n_bytes
             out = out or store.open_output_stream(f"{root}/{name}", compression=None)
             data = encode_block(*held)
             out.write(data)
-            row = (f"{folder}/{name}", task, at, len(data), len(held[0]), sum(map(len, held[1])) // 4)
-            at, held = at + len(data), ([], [])
+            row = (f"{folder}/{name}", task, at, len(data), len(held[0]), n_bytes // 4)
+            at, held, n_bytes = at + len(data), ([], []), 0
             return row
 
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                doc_ids, texts = (c.to_pylist() for c in batch.slice(first, 500).columns)
-                held[0].extend(doc_ids)
-                held[1].extend(ids + end for ids in pieces.of([t or "" for t in texts]))
-                if sum(map(len, held[1])) >= 4 * BLOCK_IDS:
+        for doc_ids, texts in shares(batches):
+            for doc_id, ids in zip(doc_ids, pieces.of(texts)):
+                held[0].append(doc_id)
+                held[1].append(ids + end)
+                n_bytes += len(held[1][-1])
+                if n_bytes >= 4 * BLOCK_IDS:
                     yield block_rows([block()])
         if held[0]:
             yield block_rows([block()])

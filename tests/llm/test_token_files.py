@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,6 +51,27 @@ def test_words_and_marks_tokenize_as_in_the_whole_tokenizer():
         assert PIECES.of([text]) == [little(PIECES.tokenizer.encode(text, add_special_tokens=False).ids)], text
 
 
+def test_equal_words_are_one_piece_whatever_stands_beside_them():
+    pieces, firsts = token_files.cut(["a word, a word.\nWord  ", "", " word's  word\n\nWord1"])
+    assert pieces.to_pylist() == ["a", " word", ",", " a", " word", ".", "\n", "Word", "  ", " word's", " ", " word", "\n\nWord", "1"]
+    assert firsts.tolist() == [0, 9, 9, 14]
+
+
+def test_memory_of_pieces_is_bounded_in_bytes():
+    small = token_files.PieceIds(FILE, limit=20_000)
+    for first in range(0, 5000, 100):
+        given = [f"number {i} again {'é' * i}" for i in range(first, first + 100, 20)]
+        assert small.of(given) == small.encode(given)
+        assert small.pieces.nbytes + small.ids.nbytes <= 20_000 + 12 * sum(map(len, given))
+
+
+def test_rows_are_shared_out_by_the_length_of_their_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "SHARE", 210)
+    batch = lambda *rows: pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.string()))], names=["doc_id", "text"])
+    batches = [batch((1, "four"), (None, None)), batch((3, "sixsix"), (4, "x" * 200), (5, ""))]
+    assert list(token_files.shares(iter(batches))) == [([1, None, 3], ["four", "", "sixsix"]), ([4], ["x" * 200]), ([5], [""])]
+
+
 PIECES = token_files.PieceIds(FILE)
 
 
